@@ -1,0 +1,243 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant reads the raw input tables, registered as views under their
+table names, and computes the same result as the Spark job of the same
+name, written independently as plain SQL.  The session time zone is UTC.
+Tests run both and compare.
+"""
+
+TYPED_FLOWS = r"""
+typed_flows AS (
+  SELECT try_strptime(replace(Datetime, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') AS ts,
+         AT_CH_MWh, DE_CH_MWh, FR_CH_MWh, IT_CH_MWh, CH_AT_MWh, CH_DE_MWh, CH_FR_MWh, CH_IT_MWh, Nettoimport
+  FROM (SELECT DISTINCT * FROM flow_hourly)
+  WHERE regexp_full_match(Datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})')
+),
+flows AS (SELECT * FROM typed_flows WHERE ts IS NOT NULL)"""
+
+_DAILY = TYPED_FLOWS + r""",
+daily AS (
+  SELECT CAST(timezone('Europe/Zurich', ts) AS DATE) AS day,
+         count(*) AS hours,
+         sum(AT_CH_MWh) AS AT_CH_MWh, sum(DE_CH_MWh) AS DE_CH_MWh, sum(FR_CH_MWh) AS FR_CH_MWh, sum(IT_CH_MWh) AS IT_CH_MWh,
+         sum(CH_AT_MWh) AS CH_AT_MWh, sum(CH_DE_MWh) AS CH_DE_MWh, sum(CH_FR_MWh) AS CH_FR_MWh, sum(CH_IT_MWh) AS CH_IT_MWh,
+         sum(CASE WHEN coalesce(AT_CH_MWh, DE_CH_MWh, FR_CH_MWh, IT_CH_MWh) IS NOT NULL
+                  THEN coalesce(AT_CH_MWh, 0) + coalesce(DE_CH_MWh, 0) + coalesce(FR_CH_MWh, 0) + coalesce(IT_CH_MWh, 0) END) AS imports_mwh,
+         sum(CASE WHEN coalesce(CH_AT_MWh, CH_DE_MWh, CH_FR_MWh, CH_IT_MWh) IS NOT NULL
+                  THEN coalesce(CH_AT_MWh, 0) + coalesce(CH_DE_MWh, 0) + coalesce(CH_FR_MWh, 0) + coalesce(CH_IT_MWh, 0) END) AS exports_mwh,
+         sum(Nettoimport) AS reported_mwh
+  FROM flows GROUP BY 1
+),
+net AS (
+  SELECT day, imports_mwh, exports_mwh, imports_mwh - exports_mwh AS net_mwh, reported_mwh,
+         reported_mwh - (imports_mwh - exports_mwh) AS difference
+  FROM daily
+)"""
+
+FLOW_DAILY_TOTALS = "WITH " + _DAILY + """
+SELECT day, hours, AT_CH_MWh, DE_CH_MWh, FR_CH_MWh, IT_CH_MWh, CH_AT_MWh, CH_DE_MWh, CH_FR_MWh, CH_IT_MWh, imports_mwh, exports_mwh
+FROM daily"""
+
+DAILY_NET_BALANCE = "WITH " + _DAILY + """
+SELECT * FROM net"""
+
+FLOW_ROLLUP = "WITH " + TYPED_FLOWS + """,
+d AS (
+  SELECT CAST(timezone('Europe/Zurich', ts) AS DATE) AS day,
+         sum(AT_CH_MWh) AS AT_CH_MWh, sum(DE_CH_MWh) AS DE_CH_MWh, sum(FR_CH_MWh) AS FR_CH_MWh, sum(IT_CH_MWh) AS IT_CH_MWh,
+         sum(CH_AT_MWh) AS CH_AT_MWh, sum(CH_DE_MWh) AS CH_DE_MWh, sum(CH_FR_MWh) AS CH_FR_MWh, sum(CH_IT_MWh) AS CH_IT_MWh,
+         sum(Nettoimport) AS Nettoimport
+  FROM flows GROUP BY 1
+),
+g AS (
+  SELECT 'day' AS grain, day AS period_start, * EXCLUDE (day) FROM d
+  UNION ALL SELECT 'week', CAST(date_trunc('week', day) AS DATE), * EXCLUDE (day) FROM d
+  UNION ALL SELECT 'month', CAST(date_trunc('month', day) AS DATE), * EXCLUDE (day) FROM d
+)
+SELECT grain, period_start,
+       sum(AT_CH_MWh) AS AT_CH_MWh, sum(DE_CH_MWh) AS DE_CH_MWh, sum(FR_CH_MWh) AS FR_CH_MWh, sum(IT_CH_MWh) AS IT_CH_MWh,
+       sum(CH_AT_MWh) AS CH_AT_MWh, sum(CH_DE_MWh) AS CH_DE_MWh, sum(CH_FR_MWh) AS CH_FR_MWh, sum(CH_IT_MWh) AS CH_IT_MWh,
+       sum(Nettoimport) AS Nettoimport
+FROM g GROUP BY 1, 2"""
+
+COUNTRY_CONTRIBUTION = "WITH " + TYPED_FLOWS + """,
+long AS (
+  SELECT 'AT' AS country, 'import' AS direction, sum(AT_CH_MWh) AS total_mwh FROM flows
+  UNION ALL SELECT 'DE', 'import', sum(DE_CH_MWh) FROM flows
+  UNION ALL SELECT 'FR', 'import', sum(FR_CH_MWh) FROM flows
+  UNION ALL SELECT 'IT', 'import', sum(IT_CH_MWh) FROM flows
+  UNION ALL SELECT 'AT', 'export', sum(CH_AT_MWh) FROM flows
+  UNION ALL SELECT 'DE', 'export', sum(CH_DE_MWh) FROM flows
+  UNION ALL SELECT 'FR', 'export', sum(CH_FR_MWh) FROM flows
+  UNION ALL SELECT 'IT', 'export', sum(CH_IT_MWh) FROM flows
+)
+SELECT country, direction, total_mwh,
+       total_mwh / sum(total_mwh) OVER (PARTITION BY direction) AS share,
+       CAST(rank() OVER (PARTITION BY direction ORDER BY total_mwh DESC) AS INTEGER) AS rank
+FROM long"""
+
+PEAK_DAYS = "WITH " + _DAILY + """,
+long AS (
+  SELECT 'import' AS direction, day, imports_mwh AS total_mwh FROM net WHERE imports_mwh IS NOT NULL
+  UNION ALL SELECT 'export', day, exports_mwh FROM net WHERE exports_mwh IS NOT NULL
+)
+SELECT direction, CAST(row_number() OVER (PARTITION BY direction ORDER BY total_mwh DESC, day) AS INTEGER) AS rank, day, total_mwh
+FROM long
+QUALIFY rank <= 10"""
+
+FLOW_TREND = "WITH " + _DAILY + """
+SELECT day, imports_mwh, exports_mwh,
+       avg(imports_mwh) OVER w AS imports_avg_7d,
+       avg(exports_mwh) OVER w AS exports_avg_7d
+FROM net
+WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+SEASONAL_PROFILE = "WITH " + _DAILY + """,
+s AS (
+  SELECT *, CAST(month(day) AS INTEGER) AS m,
+         CASE WHEN month(day) IN (12, 1, 2) THEN 'winter' WHEN month(day) IN (3, 4, 5) THEN 'spring'
+              WHEN month(day) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season
+  FROM net
+)
+SELECT 'month' AS level, season, m AS month, count(*) AS days,
+       avg(imports_mwh) AS mean_imports_mwh, avg(exports_mwh) AS mean_exports_mwh, avg(net_mwh) AS mean_net_mwh
+FROM s GROUP BY season, m
+UNION ALL
+SELECT 'season', season, CAST(NULL AS INTEGER), count(*), avg(imports_mwh), avg(exports_mwh), avg(net_mwh)
+FROM s GROUP BY season"""
+
+_TYPED_ASSETS = r"""
+typed_assets AS (
+  SELECT DISTINCT
+    CASE WHEN regexp_full_match(trim(AssetID), '[+-]?[0-9]+') THEN TRY_CAST(trim(AssetID) AS BIGINT) END AS asset_id,
+    CASE WHEN regexp_full_match(trim(Latitude), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(Latitude) AS DOUBLE) END AS latitude,
+    CASE WHEN regexp_full_match(trim(Longitude), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(Longitude) AS DOUBLE) END AS longitude,
+    descri AS description
+  FROM assets
+)"""
+
+LIST_ASSETS = "WITH " + _TYPED_ASSETS + """
+SELECT asset_id, latitude, longitude, description FROM typed_assets WHERE asset_id IS NOT NULL"""
+
+SIGNALS_FOR_ASSET = r"""
+WITH typed_signals AS (
+  SELECT DISTINCT
+    CASE WHEN regexp_full_match(trim(SignalId), '[+-]?[0-9]+') THEN TRY_CAST(trim(SignalId) AS BIGINT) END AS signal_id,
+    SignalGId AS signal_gid, SignalName AS signal_name,
+    CASE WHEN regexp_full_match(trim(AssetId), '[+-]?[0-9]+') THEN TRY_CAST(trim(AssetId) AS BIGINT) END AS asset_id,
+    Unit AS unit
+  FROM signals
+)
+SELECT signal_id, signal_gid, signal_name, asset_id, unit FROM typed_signals WHERE asset_id IN (1, 2)"""
+
+MEASUREMENTS_FOR_SIGNAL = """
+SELECT DISTINCT signal_id, ts, value FROM measurements
+WHERE signal_id = 1 AND ts >= TIMESTAMPTZ '2026-02-03 00:00:00+00' AND ts < TIMESTAMPTZ '2026-02-10 00:00:00+00'"""
+
+THRESHOLD_OUTLIERS = """
+SELECT ts, strftime(ts, '%d-%m-%Y') AS date, value, value - 112.0 AS error
+FROM (SELECT DISTINCT signal_id, ts, value FROM measurements WHERE signal_id = 1)
+WHERE value IS NOT NULL AND NOT isnan(value) AND value > 112.0"""
+
+SIGNAL_HOURLY_MEANS = """
+SELECT signal_id, date_trunc('hour', ts) AS hour_start, count(*) AS readings,
+       avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM (SELECT DISTINCT signal_id, ts, value FROM measurements)
+WHERE value IS NOT NULL AND NOT isnan(value)
+GROUP BY 1, 2"""
+
+SIGNAL_LATEST_VALUE = """
+SELECT signal_id, ts, value FROM measurements
+WHERE value IS NOT NULL AND NOT isnan(value)
+QUALIFY row_number() OVER (PARTITION BY signal_id ORDER BY ts DESC, value DESC) = 1"""
+
+POPULATION_AT_ASSETS = "WITH " + _TYPED_ASSETS + """,
+points AS (
+  SELECT DISTINCT asset_id, latitude, longitude FROM typed_assets
+  WHERE asset_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+),
+grid AS (SELECT DISTINCT ON (cell_x, cell_y) cell_x, cell_y, population FROM population_grid),
+keyed AS (
+  SELECT *, CAST(floor(longitude * 100.0) AS BIGINT) AS cell_x, CAST(floor(latitude * 100.0) AS BIGINT) AS cell_y FROM points
+)
+SELECT k.asset_id, k.latitude, k.longitude, k.cell_x, k.cell_y, g.population
+FROM keyed k LEFT JOIN grid g ON g.cell_x = k.cell_x AND g.cell_y = k.cell_y"""
+
+_MEMBERS = """
+m AS (SELECT DISTINCT community, lower(trim(user_key)) AS u FROM community_members)"""
+
+MEMBER_DIRECTORY = """
+WITH r AS (SELECT community, lower(trim(user_key)) AS u, NULLIF(trim(zip), '') AS z FROM community_members)
+SELECT community, u AS "user", count(*) AS rows,
+       coalesce(list_sort(list_distinct(list(z) FILTER (WHERE z IS NOT NULL))), []) AS zips
+FROM r GROUP BY 1, 2"""
+
+TOTAL_OVERLAP = "WITH " + _MEMBERS + """,
+c AS (SELECT count(DISTINCT community) AS n FROM m),
+pu AS (SELECT u, count(*) AS k FROM m GROUP BY u)
+SELECT c.n AS communities,
+       count(*) FILTER (WHERE pu.k = c.n) AS users_in_all,
+       count(*) AS users_total,
+       100.0 * count(*) FILTER (WHERE pu.k = c.n) / count(*) AS percent
+FROM pu CROSS JOIN c GROUP BY c.n"""
+
+PAIRWISE_OVERLAP = "WITH " + _MEMBERS + """,
+cs AS (SELECT community, count(*) AS n FROM m GROUP BY 1),
+sh AS (
+  SELECT x.community AS a, y.community AS b, count(*) AS s
+  FROM m x JOIN m y ON x.u = y.u AND x.community < y.community GROUP BY 1, 2
+)
+SELECT ca.community AS community_a, cb.community AS community_b,
+       coalesce(sh.s, 0) AS shared_users,
+       ca.n + cb.n - coalesce(sh.s, 0) AS union_users,
+       100.0 * coalesce(sh.s, 0) / (ca.n + cb.n - coalesce(sh.s, 0)) AS percent
+FROM cs ca JOIN cs cb ON ca.community < cb.community
+LEFT JOIN sh ON sh.a = ca.community AND sh.b = cb.community"""
+
+TOP_ZIP_CODES = """
+WITH z AS (
+  SELECT DISTINCT NULLIF(trim(zip), '') AS zip, lower(trim(user_key)) AS u FROM community_members
+  WHERE NULLIF(trim(zip), '') IS NOT NULL
+),
+c AS (SELECT zip, count(*) AS users FROM z GROUP BY zip)
+SELECT CAST(row_number() OVER (ORDER BY users DESC, zip) AS INTEGER) AS rank, zip, users
+FROM c QUALIFY rank <= 10"""
+
+_REPLAY = """
+p AS (
+  SELECT *, last_value(CASE WHEN method IN ('PUT', 'DELETE') THEN seq END IGNORE NULLS)
+              OVER (PARTITION BY bucket_key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_seq
+  FROM store_requests
+),
+replayed AS (
+  SELECT p.seq, p.ts, p.path, p.bucket_key, p.method, p.duration_s,
+         CAST(CASE WHEN p.bucket_key IS NULL THEN 200
+                   WHEN p.method = 'GET' THEN CASE WHEN q.method = 'PUT' THEN 200 ELSE 404 END
+                   WHEN p.method = 'PUT' THEN 200
+                   WHEN p.method = 'DELETE' THEN CASE WHEN q.method = 'PUT' THEN 500 ELSE 400 END END AS INTEGER) AS status,
+         CASE WHEN p.bucket_key IS NOT NULL AND p.method = 'GET' AND q.method = 'PUT' THEN coalesce(q.body, ''::BLOB) END AS response_body
+  FROM p LEFT JOIN store_requests q ON q.seq = p.prev_seq
+)"""
+
+KEYED_STORE_REPLAY = "WITH " + _REPLAY + """
+SELECT seq, bucket_key, method, status, response_body FROM replayed"""
+
+KEYED_STORE_SNAPSHOT = """
+SELECT bucket_key, coalesce(body, ''::BLOB) AS value, seq AS last_seq
+FROM store_requests
+WHERE bucket_key IS NOT NULL AND method IN ('PUT', 'DELETE')
+QUALIFY row_number() OVER (PARTITION BY bucket_key ORDER BY seq DESC) = 1 AND method = 'PUT'"""
+
+REQUEST_DURATION = "WITH " + _REPLAY + """
+SELECT make_timestamp(CAST(floor(epoch_us(ts) / 10000000) AS BIGINT) * 10000000) AS window_start, path, method, status,
+       count(*) AS requests, sum(duration_s) AS duration_sum, avg(duration_s) AS duration_mean
+FROM replayed GROUP BY 1, 2, 3, 4"""
+
+STATUS_COUNTS = "WITH " + _REPLAY + """
+SELECT make_timestamp(CAST(floor(epoch_us(ts) / 10000000) AS BIGINT) * 10000000) AS window_start, status, count(*) AS requests
+FROM replayed GROUP BY 1, 2"""
+
+ENDPOINT_ERROR_SHARE = "WITH " + _REPLAY + """
+SELECT path, method, count(*) AS requests, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors_5xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share
+FROM replayed GROUP BY 1, 2"""

@@ -40,9 +40,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read input table ``name`` as a stream of the files under its path."""
+    """Read input table ``name`` as a stream of the files under its path.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter, since a file stream watches folders.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
