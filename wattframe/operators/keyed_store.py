@@ -23,16 +23,13 @@ from wattframe.functions.timeparse import floor_to_seconds
 DEFAULT_SEQ_BUCKET = 100_000
 
 
-def _write(method: str = "method", body: str = "body"):
+def _write(method: str = "method"):
+    """The write a request leaves behind: presence after it and its seq (bodies stay out of the window)."""
     is_write = F.col(method).isin("PUT", "DELETE")
-    return F.when(is_write, F.struct(
-        (F.col(method) == F.lit("PUT")).alias("present"),
-        F.coalesce(F.col(body), F.lit(b"").cast("binary")).alias("stored"),
-    ))
+    return F.when(is_write, F.struct((F.col(method) == F.lit("PUT")).alias("present"), F.col("seq").alias("write_seq")))
 
 
-def replay(requests: DataFrame, delete_ok_status: int = 500, seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
-    """Every request with its response ``status`` and ``response_body``; other input columns are kept."""
+def _with_status(requests: DataFrame, delete_ok_status: int, seq_bucket: int) -> DataFrame:
     with_prev = last_non_null_before(
         requests, ["bucket_key"], "seq", _write(), F.floor(F.col("seq") / F.lit(seq_bucket)), "_prev"
     )
@@ -44,8 +41,34 @@ def replay(requests: DataFrame, delete_ok_status: int = 500, seq_bucket: int = D
         .when(m == "PUT", 200)
         .when(m == "DELETE", F.when(present, delete_ok_status).otherwise(400))
     )
-    body = F.when(F.col("bucket_key").isNotNull() & (m == "GET") & present, F.col("_prev.stored"))
-    return with_prev.withColumn("status", status.cast("int")).withColumn("response_body", body).drop("_prev")
+    needs_body = F.col("bucket_key").isNotNull() & (m == "GET") & present
+    keyed = with_prev.withColumns({
+        "status": status.cast("int"),
+        "_needs": needs_body,
+        "_body_key": F.when(needs_body, F.col("_prev.write_seq")).otherwise(F.col("seq")),
+    }).drop("_prev")
+    return keyed
+
+
+def statuses(requests: DataFrame, delete_ok_status: int = 500, seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
+    """Every request with its response ``status`` (no bodies); other input columns are kept."""
+    return _with_status(requests, delete_ok_status, seq_bucket).drop("_needs", "_body_key")
+
+
+def replay(requests: DataFrame, delete_ok_status: int = 500, seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
+    """Every request with its response ``status`` and ``response_body``; other input columns are kept.
+
+    The look-back carries only (present, seq of the last write).  The body of
+    a successful GET is then fetched from its PUT by an equi-join on the
+    unique ``seq``; rows that need no body join on their own seq with a flag
+    that never matches, so no join key is null or hot.
+    """
+    keyed = _with_status(requests, delete_ok_status, seq_bucket)
+    bodies = requests.where(F.col("method") == "PUT").select(
+        F.lit(True).alias("_needs"), F.col("seq").alias("_body_key"),
+        F.coalesce(F.col("body"), F.lit(b"").cast("binary")).alias("response_body"),
+    )
+    return keyed.join(bodies, ["_needs", "_body_key"], "left").drop("_needs", "_body_key")
 
 
 def snapshot(requests: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statuses(spark: SparkSession, folder: str) -> DataFrame:
-    return KS.replay(_requests(spark, folder).drop("body").withColumn("body", KS.F.lit(None).cast("binary")))
+    """Requests with their response status (bodies are not needed for the metrics)."""
+    return KS.statuses(_requests(spark, folder).drop("body"))
 
 
 def keyed_store_replay(spark: SparkSession, folder: str) -> DataFrame:
