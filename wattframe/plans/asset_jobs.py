@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattframe.operators import geo as G
 from wattframe.operators import grid_model as M
 from wattframe.session import ensure_utc
-from wattframe.sources.tables import read_table
+from wattframe.sources.tables import read_table, write_table
 
 # Daily-mean limits per signal unit used by the outlier job by default.
 UNIT_THRESHOLDS = {"kV": 112.0, "kW": 2600.0, "A": 415.0, "MW": 83.0, "Hz": 51.5, "MVAr": 15.5}
@@ -91,3 +92,19 @@ def asset_flight_report(spark: SparkSession, folder: str) -> DataFrame:
 def zone_results_flatten(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
     zones, _ = G.flatten_zone_results(_raw(spark, folder, "zone_responses"), lang)
     return zones
+
+
+def publish_grid_model(spark: SparkSession, folder: str, out: str) -> None:
+    """Write typed assets, signals and measurements and the integrity report under ``out``."""
+    raw_a, raw_s, raw_m = _raw(spark, folder, "assets"), _raw(spark, folder, "signals"), _raw(spark, folder, "measurements")
+    write_table(M.typed_assets(raw_a), f"{out}/assets")
+    write_table(M.typed_signals(raw_s), f"{out}/signals")
+    write_table(M.typed_measurements(raw_m).withColumn("date", F.to_date("ts")), f"{out}/measurements", partition_by="date")
+    write_table(M.import_report(raw_a, raw_s, raw_m), f"{out}/report")
+
+
+def publish_zone_results(spark: SparkSession, folder: str, out: str, lang: str = "en") -> None:
+    """Write flattened zone results and the quarantined response bodies under ``out``."""
+    zones, quarantine = G.flatten_zone_results(_raw(spark, folder, "zone_responses"), lang)
+    write_table(zones, f"{out}/zones")
+    write_table(quarantine, f"{out}/quarantine")

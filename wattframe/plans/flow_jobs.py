@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattframe.functions.sizing import spread_small_scan
 from wattframe.operators import flows as FL
 from wattframe.session import ensure_utc
-from wattframe.sources.tables import read_table
+from wattframe.sources.tables import read_flow_csv, read_table, write_table
 
 
 def typed_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +86,25 @@ def parse_flow_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_message_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return FL.hourly_sums(parsed_messages(spark, folder))
+
+
+def publish_flow_file(spark: SparkSession, raw: DataFrame, out: str) -> None:
+    """Write typed flows to ``out/flows`` and rows with an unreadable time to ``out/quarantine``."""
+    ensure_utc(spark)
+    typed, quarantine = FL.type_flows(raw)
+    write_table(typed, f"{out}/flows")
+    write_table(quarantine, f"{out}/quarantine")
+
+
+def load_flow_csv(spark: SparkSession, csv_path: str, out: str) -> None:
+    """Parse an hourly flow CSV file into typed and quarantine tables under ``out``."""
+    publish_flow_file(spark, read_flow_csv(spark, csv_path), out)
+
+
+def publish_flow_messages(spark: SparkSession, folder: str, out: str) -> None:
+    """Write parsed flow messages, their quarantine, and hourly sums partitioned by date under ``out``."""
+    ensure_utc(spark)
+    valid, invalid = FL.parse_flow_messages(read_table(spark, folder, "flow_messages"))
+    write_table(valid, f"{out}/flows")
+    write_table(invalid, f"{out}/quarantine")
+    write_table(FL.hourly_sums(valid).withColumn("date", F.to_date("hour_start")), f"{out}/hourly", partition_by="date")

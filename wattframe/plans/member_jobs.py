@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattframe.operators import members as MB
-from wattframe.sources.tables import read_table
+from wattframe.sources.tables import read_table, write_table
 
 
 def _members(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +26,8 @@ def pairwise_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_zip_codes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return MB.top_zip_codes(_members(spark, folder), k)
+
+
+def publish_member_directory(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the cleaned membership table, partitioned by community."""
+    write_table(MB.member_directory(_members(spark, folder)), out, partition_by="community")

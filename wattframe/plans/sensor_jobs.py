@@ -19,7 +19,7 @@ from wattframe.operators import readings as R
 from wattframe.operators import sensors as S
 from wattframe.functions.sizing import spread_small_scan
 from wattframe.session import ensure_utc
-from wattframe.sources.tables import read_table
+from wattframe.sources.tables import read_table, write_table
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,3 +157,15 @@ def sensor_latest_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return S.arrival_lag(classified(spark, folder))
+
+
+def publish_registry(spark: SparkSession, folder: str, out: str) -> None:
+    """Store the registry as received (``out/raw``) and typed (``out/typed``)."""
+    ensure_utc(spark)
+    write_table(read_table(spark, folder, "sensor_registry"), f"{out}/raw")
+    write_table(sensor_registry_load(spark, folder), f"{out}/typed")
+
+
+def publish_landing_rejects(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the landing files the bronze load rejects, with counts by reason, to a side table."""
+    write_table(landing_file_rejects(spark, folder), out)

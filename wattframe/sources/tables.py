@@ -61,3 +61,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+
+
+def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the hourly flow file as CSV with a header, using the flow table's fixed schema."""
+    return spark.read.schema(SCHEMAS["flow_hourly"]).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as Parquet, replacing what is at ``path``."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
