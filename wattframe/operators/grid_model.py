@@ -34,23 +34,31 @@ def decimal_text(text: Column) -> Column:
 
 def typed_assets(raw: DataFrame) -> DataFrame:
     """Distinct typed asset rows: asset_id, latitude, longitude, description."""
+    return _asset_rows(raw).distinct()
+
+
+def _asset_rows(raw: DataFrame) -> DataFrame:
     return raw.select(
         int_text(F.col("AssetID")).alias("asset_id"),
         decimal_text(F.col("Latitude")).alias("latitude"),
         decimal_text(F.col("Longitude")).alias("longitude"),
         F.col("descri").alias("description"),
-    ).distinct()
+    )
 
 
 def typed_signals(raw: DataFrame) -> DataFrame:
     """Distinct typed signal rows: signal_id, signal_gid, signal_name, asset_id, unit."""
+    return _signal_rows(raw).distinct()
+
+
+def _signal_rows(raw: DataFrame) -> DataFrame:
     return raw.select(
         int_text(F.col("SignalId")).alias("signal_id"),
         F.col("SignalGId").alias("signal_gid"),
         F.col("SignalName").alias("signal_name"),
         int_text(F.col("AssetId")).alias("asset_id"),
         F.col("Unit").alias("unit"),
-    ).distinct()
+    )
 
 
 def typed_measurements(raw: DataFrame) -> DataFrame:
@@ -63,15 +71,19 @@ def valid_values(measurements: DataFrame) -> DataFrame:
 
 
 def import_report(raw_assets: DataFrame, raw_signals: DataFrame, raw_measurements: DataFrame) -> DataFrame:
-    """Integrity report rows ``entity, issue, key, rows`` over the three dumps."""
+    """Integrity report rows ``entity, issue, key, rows`` over the three dumps; only issues found are listed.
+
+    Entities are ``asset``, ``signal`` and ``measurement``.  The id lists used
+    for orphan checks are broadcast after a size check.
+    """
     assets, signals, meas = typed_assets(raw_assets), typed_signals(raw_signals), typed_measurements(raw_measurements)
 
-    def repeated(entity: str, raw: DataFrame, typed: DataFrame) -> DataFrame:
-        raw_n = raw.agg(F.count(F.lit(1)).alias("_raw"))
-        typed_n = typed.agg(F.count(F.lit(1)).alias("_typed"))
-        return raw_n.join(typed_n, how="inner").select(
+    def repeated(entity: str, typed_rows: DataFrame) -> DataFrame:
+        """Input rows minus distinct typed rows, in one aggregation over the grouped rows."""
+        grouped = typed_rows.groupBy(*typed_rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+        return grouped.agg((F.sum("_n") - F.count(F.lit(1))).alias("rows")).select(
             F.lit(entity).alias("entity"), F.lit("repeated_rows").alias("issue"), F.lit(None).cast("string").alias("key"),
-            (F.col("_raw") - F.col("_typed")).alias("rows"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
         )
 
     def bad_key(entity: str, typed: DataFrame, id_col: str) -> DataFrame:
@@ -90,9 +102,9 @@ def import_report(raw_assets: DataFrame, raw_signals: DataFrame, raw_measurement
     orphan_signals = signals.join(asset_ids, "asset_id", "left_anti")
     orphan_meas = meas.join(signal_ids, "signal_id", "left_anti")
     parts = [
-        repeated("asset", raw_assets, assets),
-        repeated("signal", raw_signals, signals),
-        repeated("measurement", raw_measurements, meas),
+        repeated("asset", _asset_rows(raw_assets)),
+        repeated("signal", _signal_rows(raw_signals)),
+        repeated("measurement", raw_measurements.select("signal_id", "ts", "value")),
         bad_key("asset", assets, "asset_id"),
         bad_key("signal", signals, "signal_id"),
         bad_key("measurement", meas, "signal_id"),
@@ -106,7 +118,7 @@ def import_report(raw_assets: DataFrame, raw_signals: DataFrame, raw_measurement
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.where(F.col("rows") > 0)
 
 
 def list_assets(assets: DataFrame) -> DataFrame:
