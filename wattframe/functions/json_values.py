@@ -37,9 +37,29 @@ def utf8_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# Closing element of the wrapper array used by strict_parse_json (an escaped
+# control character, so it cannot be confused with message text).
+_END_TEXT = "\\u0001eod"
+_END_VALUE = "\u0001eod"
+
+
+def strict_parse_json(text: Column) -> Column:
+    """Parse ``text`` as exactly one strict JSON value, or return null.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows (``null,`` or ``{"a":1}}`` parse).  The text is therefore parsed
+    as the first element of an array closed by a known second element; it is
+    one JSON value exactly when that array has two elements and the second
+    is the closing one.  NaN, Infinity and repeated keys stay invalid.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_TEXT}"]')))
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_VALUE)) & F.variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
+
+
 def message_doc(text: Column) -> Column:
     """Variant of trimmed message text: the JSON value if it is strict JSON, else the text as a JSON string."""
-    return F.coalesce(F.try_parse_json(text), text.cast("variant"))
+    return F.coalesce(strict_parse_json(text), text.cast("variant"))
 
 
 def normalized_line(payload: Column) -> Column:

@@ -274,7 +274,7 @@ def parse_flow_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(valid, invalid)``.
     """
     distinct = messages.dropDuplicates(["arrival_ts", "payload"])
-    doc = F.try_parse_json(J.utf8_text(F.col("payload")))
+    doc = J.strict_parse_json(J.utf8_text(F.col("payload")))
     parsed = distinct.withColumn("_doc", doc)
     d = F.col("_doc")
     fields = {

@@ -123,7 +123,7 @@ def flatten_zone_results(responses: DataFrame, lang: str = "en") -> tuple[DataFr
     """
     if lang not in LANGUAGES:
         raise ValueError(f"lang must be one of {LANGUAGES}")
-    doc = F.try_parse_json("body")
+    doc = J.strict_parse_json(F.col("body"))
     parsed = fence(responses.withColumn("_doc", doc).withColumn("_results_type", J.field_type(F.col("_doc"), "$.results")))
     ok = J.is_object(F.col("_doc")) & F.coalesce(F.col("_results_type").startswith("ARRAY"), F.lit(False))
     quarantine = parsed.where(~ok).select("lookup_id", "body")

@@ -58,7 +58,7 @@ def landed_lines(messages: DataFrame) -> DataFrame:
 def lines_to_docs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse the lines of landing files read back from storage; blank lines are skipped."""
     return lines.where(F.col(line_col).rlike(r"\S")).withColumn(
-        "doc", F.coalesce(F.try_parse_json(F.col(line_col)), F.col(line_col).cast("variant"))
+        "doc", J.message_doc(F.col(line_col))
     ).drop(line_col)
 
 

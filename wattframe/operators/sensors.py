@@ -23,7 +23,7 @@ def read_sensor_registry(raw: DataFrame, default_range: tuple[float, float] = DE
     ``range`` is used when it is an array of exactly two numbers; otherwise the
     default range applies.  Text is kept as decoded from JSON.  Narrow.
     """
-    doc = F.try_parse_json("spec")
+    doc = J.strict_parse_json(F.col("spec"))
     rng_ok = (
         F.coalesce(J.field_type(F.col("_doc"), "$.range").startswith("ARRAY"), F.lit(False))
         & (F.array_size(F.try_variant_get(F.col("_doc"), "$.range", "array<variant>")) == 2)
