@@ -196,3 +196,172 @@ def zone_results(folder: str, lang: str = "en"):
                 _duration(first("auth_intervalbefore")),
             ))
     return out
+
+
+# --- grid model ------------------------------------------------------------------------------
+
+def _int(t):
+    t = (t or "").strip(" ") if isinstance(t, str) or t is None else t
+    return int(t) if isinstance(t, str) and re.fullmatch(r"[+-]?[0-9]+", t) else None
+
+
+def _dec(t):
+    t = (t or "").strip(" ")
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None
+
+
+def typed_assets(folder):
+    return [(_int(r["AssetID"]), _dec(r["Latitude"]) if r["Latitude"] is not None else None,
+             _dec(r["Longitude"]) if r["Longitude"] is not None else None, r["descri"]) for r in rows(folder, "assets")]
+
+
+def typed_signals(folder):
+    return [(_int(r["SignalId"]), r["SignalGId"], r["SignalName"], _int(r["AssetId"]), r["Unit"]) for r in rows(folder, "signals")]
+
+
+def _mkey(r):
+    v = r["value"]
+    return (r["signal_id"], _utc(r["ts"]), "nan" if isinstance(v, float) and math.isnan(v) else v)
+
+
+def typed_measurements(folder):
+    return [_mkey(r) for r in rows(folder, "measurements")]
+
+
+def grid_report(folder):
+    a_raw, s_raw, m_raw = typed_assets(folder), typed_signals(folder), typed_measurements(folder)
+    a, s, m = set(a_raw), set(s_raw), set(m_raw)
+    out = {}
+
+    def put(entity, issue, key, n):
+        if n > 0:
+            out[(entity, issue, key)] = n
+
+    put("asset", "repeated_rows", None, len(a_raw) - len(a))
+    put("signal", "repeated_rows", None, len(s_raw) - len(s))
+    put("measurement", "repeated_rows", None, len(m_raw) - len(m))
+    put("asset", "bad_key", None, sum(1 for r in a if r[0] is None))
+    put("signal", "bad_key", None, sum(1 for r in s if r[0] is None))
+    put("measurement", "bad_key", None, sum(1 for r in m if r[0] is None))
+    for entity, rows_ in (("asset", a), ("signal", s)):
+        counts = defaultdict(int)
+        for r in rows_:
+            if r[0] is not None:
+                counts[r[0]] += 1
+        for k, n in counts.items():
+            if n > 1:
+                put(entity, "duplicate_key", str(k), n)
+    bad = defaultdict(int)
+    for r in a:
+        if r[0] is not None and (r[1] is None or r[2] is None):
+            bad[r[0]] += 1
+    for k, n in bad.items():
+        put("asset", "bad_coordinate", str(k), n)
+    asset_ids = {r[0] for r in a if r[0] is not None}
+    orphans = defaultdict(int)
+    for r in s:
+        if r[3] is None or r[3] not in asset_ids:
+            orphans[r[0]] += 1
+    for k, n in orphans.items():
+        put("signal", "orphan", str(k) if k is not None else None, n)
+    signal_ids = {r[0] for r in s if r[0] is not None}
+    morph = defaultdict(int)
+    for r in m:
+        if r[0] not in signal_ids:
+            morph[r[0]] += 1
+    for k, n in morph.items():
+        put("measurement", "orphan", str(k), n)
+    return out
+
+
+def asset_catalog(folder):
+    a, s, m = set(typed_assets(folder)), set(typed_signals(folder)), set(typed_measurements(folder))
+    names = defaultdict(list)
+    for r in a:
+        if r[0] is not None:
+            names[r[0]].append(r[3])
+    sig_of = defaultdict(set)
+    for r in s:
+        if r[0] is not None and r[3] is not None:
+            sig_of[r[3]].add(r[0])
+    per_sig = defaultdict(list)
+    for r in m:
+        per_sig[r[0]].append(r[1])
+    out = {}
+    for aid, descs in names.items():
+        ts = [t for sid in sig_of.get(aid, ()) for t in per_sig.get(sid, [])]
+        nn = [d for d in descs if d is not None]
+        out[aid] = (min(nn) if nn else None, len(sig_of.get(aid, ())), len(ts), min(ts) if ts else None, max(ts) if ts else None)
+    return out
+
+
+def daily_outliers(folder, thresholds):
+    s = set(typed_signals(folder))
+    units = defaultdict(set)
+    for r in s:
+        if r[0] is not None and r[4] is not None:
+            units[r[0]].add(r[4])
+    vals = defaultdict(list)
+    for sid, ts, v in set(typed_measurements(folder)):
+        if v is not None and v != "nan":
+            vals[(sid, ts.date())].append(v)
+    out = {}
+    for (sid, day), vs in vals.items():
+        u = units.get(sid)
+        if not u or len(u) != 1:
+            continue
+        unit = next(iter(u))
+        if unit not in thresholds:
+            continue
+        mean = sum(vs) / len(vs)
+        if mean > thresholds[unit]:
+            out[(sid, day.strftime("%d-%m-%Y"))] = (unit, mean, mean - thresholds[unit])
+    return out
+
+
+# --- flow file -------------------------------------------------------------------------------
+
+def typed_flows(folder):
+    out = set()
+    for r in rows(folder, "flow_hourly"):
+        d = r["Datetime"]
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})", d):
+            continue
+        try:
+            ts = datetime.fromisoformat(d.replace("Z", "+00:00")).astimezone(timezone.utc).replace(tzinfo=None)
+        except ValueError:
+            continue
+        out.add((ts,) + tuple(r[c] for c in r if c != "Datetime"))
+    return out
+
+
+def hour_gaps(folder):
+    flows = typed_flows(folder)
+    per_ts = defaultdict(int)
+    for f in flows:
+        per_ts[f[0]] += 1
+    lo, hi = min(per_ts), max(per_ts)
+    out = {}
+    t = lo.replace(minute=0, second=0, microsecond=0)
+    while t <= hi:
+        if t not in per_ts:
+            out[t] = ("missing", 0)
+        t += timedelta(hours=1)
+    for ts, n in per_ts.items():
+        if n > 1:
+            out[ts] = ("conflicting", n)
+    return {ts: (ts.replace(tzinfo=timezone.utc).astimezone(ZURICH).date(),
+                 ts.replace(tzinfo=timezone.utc).astimezone(ZURICH).isoformat(), issue, n) for ts, (issue, n) in out.items()}
+
+
+def winter_correlation(net_rows):
+    out = {}
+    for m in ("imports_mwh", "exports_mwh", "net_mwh"):
+        pairs = [(getattr(r, m), 1.0 if r.day.month in (12, 1, 2) else 0.0) for r in net_rows if getattr(r, m) is not None]
+        x = np.array([p[0] for p in pairs])
+        w = np.array([p[1] for p in pairs])
+        corr = None
+        if len(pairs) > 1 and x.std() > 0 and w.std() > 0:
+            corr = float(np.corrcoef(x, w)[0, 1])
+        out[m] = (len(pairs), corr)
+    return out

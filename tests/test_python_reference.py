@@ -76,3 +76,34 @@ def test_zone_results_flatten(spark, folder):
     want = sorted(P.zone_results(folder), key=repr)
     got = sorted((tuple(r) for r in asset_jobs.zone_results_flatten(spark, folder).collect()), key=repr)
     assert got == want
+
+
+def test_grid_model_import(spark, folder):
+    got = {(r.entity, r.issue, r.key): r.rows for r in asset_jobs.grid_model_import(spark, folder).collect()}
+    assert got == P.grid_report(folder)
+
+
+def test_asset_signal_catalog(spark, folder):
+    got = {r.asset_id: (r.asset_name, r.signals, r.measurements, r.first_ts, r.last_ts) for r in asset_jobs.asset_signal_catalog(spark, folder).collect()}
+    assert got == P.asset_catalog(folder)
+
+
+def test_signal_daily_outliers(spark, folder):
+    got = {(r.signal_id, r.date): (r.unit, r.value, r.error) for r in asset_jobs.signal_daily_outliers(spark, folder).collect()}
+    want = P.daily_outliers(folder, asset_jobs.UNIT_THRESHOLDS)
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and _close(got[k][1], want[k][1]) and _close(got[k][2], want[k][2]) for k in got)
+
+
+def test_flow_hour_gaps(spark, folder):
+    got = {r.ts: (r.day, r.local_time, r.issue, r.rows) for r in flow_jobs.flow_hour_gaps(spark, folder).collect()}
+    assert got == P.hour_gaps(folder)
+
+
+def test_flow_correlation(spark, folder):
+    net = flow_jobs.daily_net_balance(spark, folder).collect()
+    want = P.winter_correlation(net)
+    for r in flow_jobs.flow_correlation(spark, folder).collect():
+        n, c = want[r.measure]
+        assert r.factor == "winter" and r.days == n
+        assert (r.correlation is None and c is None) or math.isclose(r.correlation, c, rel_tol=1e-6, abs_tol=1e-9)
