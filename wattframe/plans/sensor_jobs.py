@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,14 @@ def landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, folder: str) -> DataFrame:
-    return R.classify_lines(landed(spark, folder))
+    """Classified landing lines, persisted so the reject list and the rows come from one parse.
+
+    The persisted rows are narrow (ids, times, values, reason, file name);
+    parsing JSON costs far more than keeping them (memory, spilling to
+    disk), and lost blocks are recomputed from lineage.  Jobs over the same
+    folder in one session share the persisted rows.
+    """
+    return R.classify_lines(landed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +65,8 @@ def silver_with_cycle(spark: SparkSession, folder: str, every_minutes: int = 2,
     is due ``buffer_minutes`` after its minute ends.  The first minute is one
     scalar, fetched with a single aggregate.
     """
-    lines = landed(spark, folder)
-    first = lines.agg(F.min(R.minute_of(F.col("arrival_ts")))).first()[0]
-    cl = R.classify_lines(lines)
+    cl = classified(spark, folder)
+    first = cl.agg(F.min(R.minute_of(F.col("arrival_ts")))).first()[0]
     accepted = R.drop_rejected_files(cl, R.file_rejects(cl))
     cycle = R.cycle_of_file_minute(R.minute_of(F.col("arrival_ts")), F.lit(first).cast("timestamp"), every_minutes, buffer_minutes)
     return R.clean_readings(accepted).withColumn("cycle", cycle)

@@ -18,6 +18,8 @@ def builder(app_name: str = "wattframe", master: str | None = None) -> SparkSess
     """A session builder with the settings the jobs are tuned for.
 
     AQE stays on so shuffles coalesce and skewed joins split at run time.
+    Streaming state (de-duplication keys, per-key store presence) lives in
+    RocksDB so it can outgrow executor memory.
     """
     b = (
         SparkSession.builder.appName(app_name)
@@ -26,6 +28,10 @@ def builder(app_name: str = "wattframe", master: str | None = None) -> SparkSess
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.parquet.filterPushdown", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
