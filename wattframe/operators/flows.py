@@ -310,3 +310,42 @@ def daily_from_hourly(hourly: DataFrame, tz: str = ZURICH) -> DataFrame:
     )
     return daily.select("day", "messages", "imports_mwh", "exports_mwh",
                         (F.col("imports_mwh") - F.col("exports_mwh")).alias("net_mwh"), "reported_mwh")
+
+
+def country_monthly_share(flows: DataFrame, tz: str = ZURICH) -> DataFrame:
+    """Per local month: each neighbour's total, share within its direction, and rank.
+
+    One partial aggregation per month over the rows, then the eight columns
+    are stacked into (country, direction) rows; the windows run per
+    (month, direction) over four rows each.
+    """
+    monthly = flows.groupBy(F.trunc(local_date(F.col("ts"), tz), "month").alias("month")).agg(
+        *[F.sum(c).alias(c) for c in MEASURE_COLUMNS]
+    )
+    stack = F.array(
+        *[F.struct(F.lit(c).alias("country"), F.lit("import").alias("direction"), F.col(f"{c}_CH_MWh").alias("total_mwh")) for c in COUNTRIES],
+        *[F.struct(F.lit(c).alias("country"), F.lit("export").alias("direction"), F.col(f"CH_{c}_MWh").alias("total_mwh")) for c in COUNTRIES],
+    )
+    long = monthly.select("month", F.inline(stack))
+    part = Window.partitionBy("month", "direction")
+    return long.select(
+        "month", "country", "direction", "total_mwh",
+        F.try_divide(F.col("total_mwh"), F.sum("total_mwh").over(part)).alias("share"),
+        F.rank().over(part.orderBy(F.col("total_mwh").desc_nulls_last())).alias("rank"),
+    )
+
+
+def hourly_profile(flows: DataFrame, tz: str = ZURICH) -> DataFrame:
+    """Mean imports, exports and net per local hour of day and meteorological season."""
+    local = F.from_utc_timestamp(F.col("ts"), tz)
+    imports, exports = _sum_present(IMPORT_COLUMNS), _sum_present(EXPORT_COLUMNS)
+    rows = flows.select(
+        season_of(F.month(local)).alias("season"), F.hour(local).alias("hour"),
+        imports.alias("_imp"), exports.alias("_exp"),
+    )
+    return rows.groupBy("season", "hour").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("_imp").alias("mean_imports_mwh"),
+        F.avg("_exp").alias("mean_exports_mwh"),
+        F.avg(F.col("_imp") - F.col("_exp")).alias("mean_net_mwh"),
+    )

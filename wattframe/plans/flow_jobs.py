@@ -108,3 +108,13 @@ def publish_flow_messages(spark: SparkSession, folder: str, out: str) -> None:
     write_table(valid, f"{out}/flows")
     write_table(invalid, f"{out}/quarantine")
     write_table(FL.hourly_sums(valid).withColumn("date", F.to_date("hour_start")), f"{out}/hourly", partition_by="date")
+
+
+def country_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each neighbour's monthly import and export totals, shares and ranks (local months)."""
+    return FL.country_monthly_share(typed_flows(spark, folder))
+
+
+def flow_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean flows per local hour of day and season: the intraday shape of imports and exports."""
+    return FL.hourly_profile(typed_flows(spark, folder))

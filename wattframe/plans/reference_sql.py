@@ -241,3 +241,37 @@ ENDPOINT_ERROR_SHARE = "WITH " + _REPLAY + """
 SELECT path, method, count(*) AS requests, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors_5xx,
        count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share
 FROM replayed GROUP BY 1, 2"""
+
+COUNTRY_MONTHLY_SHARE = "WITH " + TYPED_FLOWS + """,
+m AS (
+  SELECT CAST(date_trunc('month', CAST(timezone('Europe/Zurich', ts) AS DATE)) AS DATE) AS month, * FROM flows
+),
+long AS (
+  SELECT month, 'AT' AS country, 'import' AS direction, sum(AT_CH_MWh) AS total_mwh FROM m GROUP BY month
+  UNION ALL SELECT month, 'DE', 'import', sum(DE_CH_MWh) FROM m GROUP BY month
+  UNION ALL SELECT month, 'FR', 'import', sum(FR_CH_MWh) FROM m GROUP BY month
+  UNION ALL SELECT month, 'IT', 'import', sum(IT_CH_MWh) FROM m GROUP BY month
+  UNION ALL SELECT month, 'AT', 'export', sum(CH_AT_MWh) FROM m GROUP BY month
+  UNION ALL SELECT month, 'DE', 'export', sum(CH_DE_MWh) FROM m GROUP BY month
+  UNION ALL SELECT month, 'FR', 'export', sum(CH_FR_MWh) FROM m GROUP BY month
+  UNION ALL SELECT month, 'IT', 'export', sum(CH_IT_MWh) FROM m GROUP BY month
+)
+SELECT month, country, direction, total_mwh,
+       total_mwh / sum(total_mwh) OVER (PARTITION BY month, direction) AS share,
+       CAST(rank() OVER (PARTITION BY month, direction ORDER BY total_mwh DESC NULLS LAST) AS INTEGER) AS rank
+FROM long"""
+
+FLOW_HOURLY_PROFILE = "WITH " + TYPED_FLOWS + """,
+r AS (
+  SELECT CASE WHEN month(timezone('Europe/Zurich', ts)) IN (12, 1, 2) THEN 'winter'
+              WHEN month(timezone('Europe/Zurich', ts)) IN (3, 4, 5) THEN 'spring'
+              WHEN month(timezone('Europe/Zurich', ts)) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season,
+         CAST(hour(timezone('Europe/Zurich', ts)) AS INTEGER) AS hour,
+         CASE WHEN coalesce(AT_CH_MWh, DE_CH_MWh, FR_CH_MWh, IT_CH_MWh) IS NOT NULL
+              THEN coalesce(AT_CH_MWh, 0) + coalesce(DE_CH_MWh, 0) + coalesce(FR_CH_MWh, 0) + coalesce(IT_CH_MWh, 0) END AS imp,
+         CASE WHEN coalesce(CH_AT_MWh, CH_DE_MWh, CH_FR_MWh, CH_IT_MWh) IS NOT NULL
+              THEN coalesce(CH_AT_MWh, 0) + coalesce(CH_DE_MWh, 0) + coalesce(CH_FR_MWh, 0) + coalesce(CH_IT_MWh, 0) END AS exp
+  FROM flows
+)
+SELECT season, hour, count(*) AS hours, avg(imp) AS mean_imports_mwh, avg(exp) AS mean_exports_mwh, avg(imp - exp) AS mean_net_mwh
+FROM r GROUP BY season, hour"""
