@@ -162,3 +162,30 @@ def test_series_export_round_trip(spark, scratch):
         head = fh.read().splitlines()
     assert head[0] == "ts,value"
     assert head[1].startswith("2026-02-03T00:00:00.000000Z")
+
+
+def test_minute_stream_drops_rows_behind_the_watermark(spark, scratch):
+    def msg(arrival, event, value):
+        return (arrival, f'{{"id":"s","dt":"{event.isoformat()}","value":{value}}}'.encode())
+
+    first = [msg(T0 + timedelta(seconds=i), T0 + timedelta(seconds=i), 10) for i in range(0, 600, 10)]
+    second = [msg(T0 + timedelta(minutes=11, seconds=i), T0 + timedelta(minutes=11, seconds=i), 20) for i in range(0, 60, 10)]
+    # the third batch carries one row for 10:00, far behind the watermark (Spark filters late input
+    # against the watermark of the batch before, so a row can be dropped from the third batch on)
+    third = [msg(T0 + timedelta(minutes=20), T0 + timedelta(seconds=5), 99), msg(T0 + timedelta(minutes=20), T0 + timedelta(minutes=20), 30)]
+    src = os.path.join(scratch, "src")
+    for chunk in (first, second, third):
+        spark.createDataFrame(chunk, MSG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(MSG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    out, ckpt = os.path.join(scratch, "minutes"), os.path.join(scratch, "ckpt")
+    SS.stream_minute_means(stream, out, ckpt, available_now=True).awaitTermination()
+    got = {r.minute_window: (r.avg_temperature, r.records_per_minute) for r in spark.read.parquet(out).collect()}
+    assert got[T0] == (10.0, 6)
+    assert got[T0 + timedelta(minutes=11)] == (20.0, 6)
+
+
+def test_resample_period(spark):
+    rows = [("s", T0 + timedelta(seconds=i), float(i)) for i in range(0, 600, 30)]
+    silver = spark.createDataFrame(rows, "sensor_id string, timestamp timestamp, value double")
+    got = sorted((r.minute_window, r.records_per_minute) for r in R.resample_mean(silver, every_seconds=300).collect())
+    assert got == [(T0, 10), (T0 + timedelta(minutes=5), 10)]

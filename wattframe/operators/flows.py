@@ -146,29 +146,37 @@ def seasonal_profile(net: DataFrame) -> DataFrame:
     )
 
 
+MEASURES = ("imports_mwh", "exports_mwh", "net_mwh")
+
+
+def winter_factor(net: DataFrame) -> DataFrame:
+    """Daily factor table ``day, factor, value``: 1 for days in December to February, else 0."""
+    winter = F.when(F.month("day").isin(12, 1, 2), F.lit(1.0)).otherwise(F.lit(0.0))
+    return net.select("day", F.lit("winter").alias("factor"), winter.alias("value"))
+
+
+def correlate_with_factors(net: DataFrame, factors: DataFrame) -> DataFrame:
+    """Pearson correlation of each daily measure with each daily factor (``day, factor, value``).
+
+    Per (factor, measure), over days where both are present; null when either
+    side is constant.  Population moments, so the result does not depend on
+    the order of the sums' inputs beyond rounding.
+    """
+    joined = net.join(factors, "day")
+    stack = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("x")) for m in MEASURES])
+    long = joined.select("factor", F.col("value").alias("w"), F.inline(stack))
+    pair = long.where(F.col("x").isNotNull() & F.col("w").isNotNull())
+    stats = pair.groupBy("factor", "measure").agg(
+        F.count(F.lit(1)).alias("days"), F.covar_pop("x", "w").alias("_cov"),
+        F.stddev_pop("x").alias("_sx"), F.stddev_pop("w").alias("_sw"),
+    )
+    corr = F.when((F.col("_sx") > 0) & (F.col("_sw") > 0), F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sw")))
+    return stats.select("factor", "measure", "days", corr.alias("correlation"))
+
+
 def winter_correlation(net: DataFrame) -> DataFrame:
     """Pearson correlation of each daily measure with a winter flag; null when either side is constant."""
-    winter = F.when(F.month("day").isin(12, 1, 2), F.lit(1.0)).otherwise(F.lit(0.0))
-    rows = net.withColumn("winter", winter)
-    aggs = []
-    for m in ("imports_mwh", "exports_mwh", "net_mwh"):
-        w = F.when(F.col(m).isNotNull(), F.col("winter"))
-        aggs += [
-            F.count(m).alias(f"{m}__n"),
-            F.covar_pop(m, w).alias(f"{m}__cov"),
-            F.stddev_pop(m).alias(f"{m}__sm"),
-            F.stddev_pop(w).alias(f"{m}__sw"),
-        ]
-    stats = rows.agg(*aggs)
-    stack = F.array(*[
-        F.struct(
-            F.lit("winter").alias("factor"), F.lit(m).alias("measure"), F.col(f"{m}__n").alias("days"),
-            F.when((F.col(f"{m}__sm") > 0) & (F.col(f"{m}__sw") > 0),
-                   F.try_divide(F.col(f"{m}__cov"), F.col(f"{m}__sm") * F.col(f"{m}__sw"))).alias("correlation"),
-        )
-        for m in ("imports_mwh", "exports_mwh", "net_mwh")
-    ])
-    return stats.select(F.inline(stack))
+    return correlate_with_factors(net, winter_factor(net))
 
 
 def moving_mean(net: DataFrame, days: int = 7) -> DataFrame:

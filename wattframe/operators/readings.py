@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattframe.functions import json_values as J
 from wattframe.functions.sizing import broadcast_if_small, fence
-from wattframe.functions.timeparse import naive_utc_timestamp
+from wattframe.functions.timeparse import floor_to_seconds, naive_utc_timestamp
 
 LANDING_NAME_FORMAT = "'msgs_'yyyyMMdd_HHmm'.json'"
 REJECT_REASONS = ("not_object", "bad_dt", "bad_value")
@@ -163,13 +163,15 @@ def minute_of(ts: Column) -> Column:
     return F.date_trunc("minute", ts)
 
 
-def resample_mean(silver: DataFrame, value_name: str = "avg_temperature") -> DataFrame:
-    """Mean and row count per sensor and UTC minute; empty minutes give no row.
+def resample_mean(silver: DataFrame, value_name: str = "avg_temperature", every_seconds: int = 60) -> DataFrame:
+    """Mean and row count per sensor and period (one UTC minute by default); empty periods give no row.
 
+    Periods start at multiples of ``every_seconds`` since 1970-01-01 UTC.
     Two-phase hash aggregation: partial sums per task, then one shuffle on
-    (sensor, minute), whose key space is wide even for one busy sensor.
+    (sensor, period), whose key space is wide even for one busy sensor.
     """
-    return silver.groupBy("sensor_id", minute_of(F.col("timestamp")).alias("minute_window")).agg(
+    period = minute_of(F.col("timestamp")) if every_seconds == 60 else floor_to_seconds(F.col("timestamp"), every_seconds)
+    return silver.groupBy("sensor_id", period.alias("minute_window")).agg(
         F.avg("value").alias(value_name),
         F.count(F.lit(1)).cast("int").alias("records_per_minute"),
     )
@@ -246,3 +248,31 @@ def gold_view(gold: DataFrame, view_name: str | None = "gold_minutes") -> DataFr
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out
+
+
+# --- ledger steps of the incremental medallion ------------------------------------
+
+def unprocessed_rows(bronze: DataFrame, ledger: DataFrame, key: str = "path") -> DataFrame:
+    """Bronze rows whose landing file is not yet in the silver ledger (size-checked broadcast of the ledger)."""
+    return bronze.join(broadcast_if_small(ledger.select(key).distinct()), key, "left_anti")
+
+
+def new_file_entries(bronze_files: DataFrame, ledger: DataFrame, now, key: str = "path") -> DataFrame:
+    """Ledger entries, stamped ``now``, for files not yet recorded (even files without a valid row)."""
+    fresh = bronze_files.select(key).distinct().join(broadcast_if_small(ledger.select(key).distinct()), key, "left_anti")
+    return fresh.withColumn("processed_at", F.lit(now).cast("timestamp"))
+
+
+def unsealed_rows(silver: DataFrame, sealed: DataFrame) -> DataFrame:
+    """Silver rows whose (sensor, minute) is not yet sealed.
+
+    Both sides carry ``event_date``, the partition column of the minute
+    ledger, so only the ledger dates touched by the new rows are read.
+    """
+    keyed = silver.withColumn("minute_window", minute_of(F.col("timestamp")))
+    return keyed.join(sealed.select("event_date", "sensor_id", "minute_window"), ["event_date", "sensor_id", "minute_window"], "left_anti")
+
+
+def new_minute_entries(gold: DataFrame) -> DataFrame:
+    """The distinct (sensor, minute) keys a gold batch seals, with their event date."""
+    return gold.select("sensor_id", "minute_window", F.to_date("minute_window").alias("event_date")).distinct()

@@ -91,29 +91,22 @@ def refine_silver(spark: SparkSession, store: Store, run_id: int, now: datetime,
     """Silver step: clean bronze rows of files not yet in the silver ledger; record every such file."""
     done = store.read(spark, "silver_files", before_run=run_id).select("path")
     bronze = store.read(spark, "bronze").where(F.col("run_id") == run_id).drop("run_id")
-    todo = bronze.join(broadcast_if_small(done), "path", "left_anti")
+    todo = R.unprocessed_rows(bronze, done)
     silver = R.clean_readings(todo, min_value).select(*R.SILVER_COLUMNS).withColumn("event_date", F.to_date("timestamp"))
     store.write_run(silver, "silver", run_id, partition_by="event_date")
-    files = store.read(spark, "bronze_files").where(F.col("run_id") == run_id).select("path").distinct().join(
-        broadcast_if_small(done), "path", "left_anti"
-    ).withColumn("processed_at", F.lit(now).cast("timestamp"))
-    store.write_run(files, "silver_files", run_id)
+    loaded = store.read(spark, "bronze_files").where(F.col("run_id") == run_id)
+    store.write_run(R.new_file_entries(loaded, done, now), "silver_files", run_id)
 
 
 def seal_gold(spark: SparkSession, store: Store, run_id: int) -> None:
-    """Gold step: aggregate this run's silver rows for minutes not sealed by earlier runs, then seal them.
-
-    The sealed-minute ledger is joined on (event_date, sensor, minute), so
-    only the dates touched by this run are read from it.
-    """
+    """Gold step: aggregate this run's silver rows for minutes not sealed by earlier runs, then seal them."""
     new_rows = store.read(spark, "silver").where(F.col("run_id") == run_id).drop("run_id")
     sealed = store.read(spark, "gold_minutes", before_run=run_id).drop("run_id")
-    keyed = new_rows.withColumn("minute_window", R.minute_of(F.col("timestamp")))
-    fresh = keyed.join(sealed, ["event_date", "sensor_id", "minute_window"], "left_anti")
+    fresh = R.unsealed_rows(new_rows, sealed)
     gold = R.resample_mean(fresh).withColumn("event_date", F.to_date("minute_window"))
     store.write_run(gold, "gold", run_id, partition_by="event_date")
-    minutes = store.read(spark, "gold").where(F.col("run_id") == run_id).select("sensor_id", "minute_window", "event_date")
-    store.write_run(minutes, "gold_minutes", run_id, partition_by="event_date")
+    written = store.read(spark, "gold").where(F.col("run_id") == run_id)
+    store.write_run(R.new_minute_entries(written), "gold_minutes", run_id, partition_by="event_date")
 
 
 def run_increment(spark: SparkSession, landing: str, store_root: str, now: datetime, run_id: int | None = None,
