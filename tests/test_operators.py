@@ -55,6 +55,7 @@ def _brute_replay(ops):
 
 
 def test_replay_across_small_buckets_matches_brute_force(spark):
+    # a made-up request log with one hot key, keys differing only in case, and binary bodies
     rnd = random.Random(7)
     keys = ["hot"] * 6 + ["a", "b", "B", None]
     ops = [(rnd.choice(["GET", "GET", "PUT", "DELETE"]), rnd.choice(keys), rnd.choice([b"x", b"", None, b"\xff\x00"])) for _ in range(300)]
@@ -135,6 +136,7 @@ def test_threshold_outliers_example(spark):
 
 
 def test_landing_normalization(spark):
+    # made-up payloads: invalid UTF-8, non-JSON text, NaN and repeated keys on purpose
     rows = [(T0, b'{ "a": 1 }'), (T0, b"oops"), (T0, b"\xff"), (T0, b'{"v":NaN}'), (T0, b'{"a":1,"a":2}'), (T0, b"  \n"), (T0, b"42")]
     msgs = spark.createDataFrame(rows, "arrival_ts timestamp, payload binary")
     lines = [r.line for r in R.landed_lines(msgs).collect()]

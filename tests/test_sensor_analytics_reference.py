@@ -32,7 +32,10 @@ def registry(folder):
         spec = spec if isinstance(spec, dict) else {}
         rng = spec.get("range")
         ok = isinstance(rng, list) and len(rng) == 2 and all(_num(x) is not None for x in rng)
-        text = lambda k: spec.get(k) if isinstance(spec.get(k), str) else None
+
+        def text(k):
+            return spec.get(k) if isinstance(spec.get(k), str) else None
+
         out[r["sensor_id"]] = (_num(spec.get("lat")), _num(spec.get("lng")), text("unit"), text("type"),
                                float(rng[0]) if ok else 0.0, float(rng[1]) if ok else 100.0, text("description"))
     return out
