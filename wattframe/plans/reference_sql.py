@@ -275,3 +275,193 @@ r AS (
 )
 SELECT season, hour, count(*) AS hours, avg(imp) AS mean_imports_mwh, avg(exp) AS mean_exports_mwh, avg(imp - exp) AS mean_net_mwh
 FROM r GROUP BY season, hour"""
+
+_TYPED_SIGNALS = r"""
+typed_signals AS (
+  SELECT DISTINCT
+    CASE WHEN regexp_full_match(trim(SignalId), '[+-]?[0-9]+') THEN TRY_CAST(trim(SignalId) AS BIGINT) END AS signal_id,
+    SignalGId AS signal_gid, SignalName AS signal_name,
+    CASE WHEN regexp_full_match(trim(AssetId), '[+-]?[0-9]+') THEN TRY_CAST(trim(AssetId) AS BIGINT) END AS asset_id,
+    Unit AS unit
+  FROM signals
+)"""
+
+SELECT_SERIES = "WITH " + _TYPED_ASSETS + "," + _TYPED_SIGNALS + """,
+names AS (SELECT asset_id, min(description) AS asset_name FROM typed_assets WHERE asset_id IN (1, 2, 3) GROUP BY asset_id),
+chosen AS (
+  SELECT s.asset_id, n.asset_name, s.signal_id, s.signal_name, s.unit
+  FROM typed_signals s LEFT JOIN names n ON n.asset_id = s.asset_id
+  WHERE s.asset_id IN (1, 2, 3) AND s.signal_id IS NOT NULL
+),
+m AS (
+  SELECT DISTINCT signal_id, ts, value FROM measurements
+  WHERE ts >= TIMESTAMPTZ '2026-02-03 00:00:00+00' AND ts < TIMESTAMPTZ '2026-02-04 00:00:00+00'
+)
+SELECT c.asset_id, c.asset_name, c.signal_id, c.signal_name, c.unit, m.ts, m.value
+FROM m JOIN chosen c ON c.signal_id = m.signal_id"""
+
+ASSET_SIGNAL_CATALOG = "WITH " + _TYPED_ASSETS + "," + _TYPED_SIGNALS + """,
+names AS (SELECT asset_id, min(description) AS asset_name FROM typed_assets WHERE asset_id IS NOT NULL GROUP BY asset_id),
+pairs AS (SELECT DISTINCT asset_id, signal_id FROM typed_signals WHERE asset_id IS NOT NULL AND signal_id IS NOT NULL),
+per_signal AS (
+  SELECT signal_id, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts
+  FROM (SELECT DISTINCT signal_id, ts, value FROM measurements) GROUP BY signal_id
+),
+per_asset AS (
+  SELECT p.asset_id, count(*) AS signals, CAST(coalesce(sum(ps.n), 0) AS BIGINT) AS measurements,
+         min(ps.first_ts) AS first_ts, max(ps.last_ts) AS last_ts
+  FROM pairs p LEFT JOIN per_signal ps ON ps.signal_id = p.signal_id GROUP BY p.asset_id
+)
+SELECT n.asset_id, n.asset_name, CAST(coalesce(pa.signals, 0) AS BIGINT) AS signals,
+       CAST(coalesce(pa.measurements, 0) AS BIGINT) AS measurements, pa.first_ts, pa.last_ts
+FROM names n LEFT JOIN per_asset pa ON pa.asset_id = n.asset_id"""
+
+SIGNAL_DAILY_OUTLIERS = "WITH " + _TYPED_SIGNALS + """,
+units AS (
+  SELECT signal_id, max(unit) AS unit FROM typed_signals WHERE signal_id IS NOT NULL
+  GROUP BY signal_id HAVING count(DISTINCT unit) = 1
+),
+limits AS (SELECT * FROM (VALUES ('kV', 112.0), ('kW', 2600.0), ('A', 415.0), ('MW', 83.0), ('Hz', 51.5), ('MVAr', 15.5)) t(unit, threshold)),
+daily AS (
+  SELECT signal_id, CAST(ts AS DATE) AS day, avg(value) AS value
+  FROM (SELECT DISTINCT signal_id, ts, value FROM measurements)
+  WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2
+)
+SELECT d.signal_id, u.unit, strftime(d.day, '%d-%m-%Y') AS date, d.value, d.value - l.threshold AS error
+FROM daily d JOIN units u ON u.signal_id = d.signal_id JOIN limits l ON l.unit = u.unit
+WHERE d.value > l.threshold"""
+
+GRID_MODEL_IMPORT = r"""
+WITH asset_rows AS (
+  SELECT CASE WHEN regexp_full_match(trim(AssetID), '[+-]?[0-9]+') THEN TRY_CAST(trim(AssetID) AS BIGINT) END AS asset_id,
+         CASE WHEN regexp_full_match(trim(Latitude), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(Latitude) AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(trim(Longitude), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(Longitude) AS DOUBLE) END AS longitude,
+         descri AS description
+  FROM assets
+),
+signal_rows AS (
+  SELECT CASE WHEN regexp_full_match(trim(SignalId), '[+-]?[0-9]+') THEN TRY_CAST(trim(SignalId) AS BIGINT) END AS signal_id,
+         SignalGId AS signal_gid, SignalName AS signal_name,
+         CASE WHEN regexp_full_match(trim(AssetId), '[+-]?[0-9]+') THEN TRY_CAST(trim(AssetId) AS BIGINT) END AS asset_id,
+         Unit AS unit
+  FROM signals
+),
+a AS (SELECT DISTINCT * FROM asset_rows),
+s AS (SELECT DISTINCT * FROM signal_rows),
+m AS (SELECT DISTINCT signal_id, ts, value FROM measurements),
+report AS (
+  SELECT 'asset' AS entity, 'repeated_rows' AS issue, CAST(NULL AS VARCHAR) AS key,
+         (SELECT count(*) FROM asset_rows) - (SELECT count(*) FROM a) AS rows
+  UNION ALL SELECT 'signal', 'repeated_rows', NULL, (SELECT count(*) FROM signal_rows) - (SELECT count(*) FROM s)
+  UNION ALL SELECT 'measurement', 'repeated_rows', NULL, (SELECT count(*) FROM measurements) - (SELECT count(*) FROM m)
+  UNION ALL SELECT 'asset', 'bad_key', NULL, count(*) FROM a WHERE asset_id IS NULL
+  UNION ALL SELECT 'signal', 'bad_key', NULL, count(*) FROM s WHERE signal_id IS NULL
+  UNION ALL SELECT 'measurement', 'bad_key', NULL, count(*) FROM m WHERE signal_id IS NULL
+  UNION ALL SELECT 'asset', 'duplicate_key', CAST(asset_id AS VARCHAR), count(*) FROM a WHERE asset_id IS NOT NULL GROUP BY asset_id HAVING count(*) > 1
+  UNION ALL SELECT 'signal', 'duplicate_key', CAST(signal_id AS VARCHAR), count(*) FROM s WHERE signal_id IS NOT NULL GROUP BY signal_id HAVING count(*) > 1
+  UNION ALL SELECT 'asset', 'bad_coordinate', CAST(asset_id AS VARCHAR), count(*) FROM a
+            WHERE asset_id IS NOT NULL AND (latitude IS NULL OR longitude IS NULL) GROUP BY asset_id
+  UNION ALL SELECT 'signal', 'orphan', CAST(signal_id AS VARCHAR), count(*) FROM s
+            WHERE asset_id IS NULL OR asset_id NOT IN (SELECT asset_id FROM a WHERE asset_id IS NOT NULL) GROUP BY signal_id
+  UNION ALL SELECT 'measurement', 'orphan', CAST(signal_id AS VARCHAR), count(*) FROM m
+            WHERE signal_id IS NULL OR signal_id NOT IN (SELECT signal_id FROM s WHERE signal_id IS NOT NULL) GROUP BY signal_id
+)
+SELECT entity, issue, key, CAST(rows AS BIGINT) AS rows FROM report WHERE rows > 0"""
+
+FLOW_HOUR_GAPS = "WITH " + TYPED_FLOWS + """,
+c AS (SELECT ts, count(*) AS n FROM flows GROUP BY ts),
+b AS (SELECT min(ts) AS lo, max(ts) AS hi FROM flows),
+e AS (SELECT unnest(generate_series(date_trunc('hour', lo), hi, INTERVAL 1 HOUR)) AS ts FROM b),
+issues AS (
+  SELECT ts, 'missing' AS issue, CAST(0 AS BIGINT) AS rows FROM e WHERE ts NOT IN (SELECT ts FROM c)
+  UNION ALL SELECT ts, 'conflicting', n FROM c WHERE n > 1
+),
+o AS (
+  SELECT *, timezone('Europe/Zurich', ts) AS local,
+         CAST((epoch(timezone('Europe/Zurich', ts)) - epoch(ts)) / 60 AS INTEGER) AS off
+  FROM issues
+)
+SELECT ts, CAST(local AS DATE) AS day,
+       strftime(local, '%Y-%m-%dT%H:%M:%S') || CASE WHEN off < 0 THEN '-' ELSE '+' END
+         || lpad(CAST(abs(off) // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(abs(off) % 60 AS VARCHAR), 2, '0') AS local_time,
+       issue, rows
+FROM o"""
+
+BALANCE_PERIODS = "WITH " + _DAILY + """,
+s AS (
+  SELECT day, CASE WHEN net_mwh > 0 THEN 'import' WHEN net_mwh < 0 THEN 'export' ELSE 'balanced' END AS state
+  FROM net WHERE net_mwh IS NOT NULL
+),
+g AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY state ORDER BY day) AS INTEGER) AS island FROM s)
+SELECT state, min(day) AS start_day, max(day) AS end_day, CAST(count(*) AS INTEGER) AS days FROM g GROUP BY state, island"""
+
+FLOW_CORRELATION = "WITH " + _DAILY + """,
+w AS (SELECT *, CASE WHEN month(day) IN (12, 1, 2) THEN 1.0 ELSE 0.0 END AS winter FROM net),
+long AS (
+  SELECT 'imports_mwh' AS measure, imports_mwh AS x, winter FROM w
+  UNION ALL SELECT 'exports_mwh', exports_mwh, winter FROM w
+  UNION ALL SELECT 'net_mwh', net_mwh, winter FROM w
+),
+st AS (
+  SELECT measure, count(*) AS days, covar_pop(x, winter) AS cv, stddev_pop(x) AS sx, stddev_pop(winter) AS sw
+  FROM long WHERE x IS NOT NULL GROUP BY measure
+)
+SELECT 'winter' AS factor, measure, days, CASE WHEN sx > 0 AND sw > 0 THEN cv / (sx * sw) END AS correlation FROM st"""
+
+_FORECAST = """,
+train AS (SELECT day, net_mwh FROM net WHERE net_mwh IS NOT NULL),
+fan AS (
+  SELECT o.origin, t.day, t.net_mwh, CAST(t.day - (o.origin - 27) AS DOUBLE) AS x
+  FROM origins o JOIN train t ON t.day BETWEEN o.origin - 27 AND o.origin
+),
+fit AS (
+  SELECT origin, coalesce(regr_slope(net_mwh, x), 0) AS b,
+         avg(net_mwh) - coalesce(regr_slope(net_mwh, x), 0) * avg(x) AS a
+  FROM fan GROUP BY origin HAVING count(*) >= {min_days}
+),
+resid AS (
+  SELECT f.origin, dayofweek(f.day) AS dow, avg(f.net_mwh - (fit.a + fit.b * f.x)) AS r
+  FROM fan f JOIN fit ON fit.origin = f.origin GROUP BY 1, 2
+),
+steps AS (SELECT fit.origin, h, fit.origin + CAST(h AS INTEGER) AS day, fit.a + fit.b * (27 + h) AS base FROM fit, range(1, 8) t(h)),
+fc AS (
+  SELECT s.origin, s.day, CAST(s.h AS INTEGER) AS horizon, s.base + coalesce(r.r, 0) AS forecast_mwh
+  FROM steps s LEFT JOIN resid r ON r.origin = s.origin AND r.dow = dayofweek(s.day)
+)"""
+
+FORECAST_NET_IMPORT = "WITH " + _DAILY + """,
+origins AS (SELECT max(day) AS origin FROM net WHERE net_mwh IS NOT NULL)""" + _FORECAST.replace("{min_days}", "1") + """
+SELECT day, horizon, forecast_mwh FROM fc"""
+
+NET_IMPORT_FORECAST_BACKTEST = "WITH " + _DAILY + """,
+origins AS (SELECT DISTINCT day AS origin FROM net)""" + _FORECAST.replace("{min_days}", "14") + """
+SELECT fc.origin, fc.day, fc.horizon, fc.forecast_mwh, n.net_mwh AS actual_mwh, fc.forecast_mwh - n.net_mwh AS error
+FROM fc LEFT JOIN net n ON n.day = fc.day"""
+
+_ZONE_HITS = "WITH " + _TYPED_ASSETS + """,
+points AS (
+  SELECT DISTINCT asset_id, latitude, longitude FROM typed_assets
+  WHERE asset_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+),
+z AS (SELECT zone_id, ring, len(ring) AS n FROM zones WHERE ring IS NOT NULL AND len(list_distinct(ring)) >= 3),
+hits AS (
+  SELECT DISTINCT p.asset_id, p.latitude, p.longitude, z.zone_id
+  FROM points p JOIN z ON list_sum(list_transform(range(z.n), lambda i:
+      CASE WHEN ((z.ring[i + 1].y > p.latitude) != (z.ring[(i + 1) % z.n + 1].y > p.latitude))
+            AND p.longitude < (z.ring[(i + 1) % z.n + 1].x - z.ring[i + 1].x) * (p.latitude - z.ring[i + 1].y)
+                              / (z.ring[(i + 1) % z.n + 1].y - z.ring[i + 1].y) + z.ring[i + 1].x
+           THEN 1 ELSE 0 END)) % 2 = 1
+)"""
+
+ZONES_AT_ASSETS = _ZONE_HITS + """
+SELECT p.asset_id, p.latitude, p.longitude, h.zone_id
+FROM points p LEFT JOIN hits h ON h.asset_id = p.asset_id AND h.latitude = p.latitude AND h.longitude = p.longitude"""
+
+ASSET_FLIGHT_REPORT = _ZONE_HITS + """,
+grid AS (SELECT DISTINCT ON (cell_x, cell_y) cell_x, cell_y, population FROM population_grid),
+zl AS (SELECT asset_id, latitude, longitude, list_sort(list(DISTINCT zone_id)) AS zone_ids FROM hits GROUP BY 1, 2, 3)
+SELECT p.asset_id, p.latitude, p.longitude, g.population,
+       CAST(coalesce(len(zl.zone_ids), 0) AS INTEGER) AS zone_count, coalesce(zl.zone_ids, CAST([] AS BIGINT[])) AS zone_ids
+FROM points p
+LEFT JOIN grid g ON g.cell_x = CAST(floor(p.longitude * 100.0) AS BIGINT) AND g.cell_y = CAST(floor(p.latitude * 100.0) AS BIGINT)
+LEFT JOIN zl ON zl.asset_id = p.asset_id AND zl.latitude = p.latitude AND zl.longitude = p.longitude"""
