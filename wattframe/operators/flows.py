@@ -180,12 +180,21 @@ def winter_correlation(net: DataFrame) -> DataFrame:
 
 
 def moving_mean(net: DataFrame, days: int = 7) -> DataFrame:
-    """Daily imports and exports with a trailing mean over the calendar window of ``days`` days."""
-    w = Window.orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-    return net.select(
-        "day", "imports_mwh", "exports_mwh",
-        F.avg("imports_mwh").over(w).alias(f"imports_avg_{days}d"),
-        F.avg("exports_mwh").over(w).alias(f"exports_avg_{days}d"),
+    """Daily imports and exports with a trailing mean over the calendar window of ``days`` days.
+
+    Each day feeds the ``days`` windows that contain it (a fixed fan-out) and
+    the windows are grouped by their last day, so no step needs all days in
+    one task.  Missing days shrink a window; null values are left out.
+    """
+    fanned = net.select(
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda k: F.date_add(F.col("day"), k))).alias("end_day"),
+        "imports_mwh", "exports_mwh",
+    )
+    means = fanned.groupBy("end_day").agg(
+        F.avg("imports_mwh").alias(f"imports_avg_{days}d"), F.avg("exports_mwh").alias(f"exports_avg_{days}d")
+    )
+    return net.join(means, net["day"] == means["end_day"], "inner").select(
+        "day", "imports_mwh", "exports_mwh", f"imports_avg_{days}d", f"exports_avg_{days}d"
     )
 
 
