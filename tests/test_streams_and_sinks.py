@@ -189,3 +189,43 @@ def test_resample_period(spark):
     silver = spark.createDataFrame(rows, "sensor_id string, timestamp timestamp, value double")
     got = sorted((r.minute_window, r.records_per_minute) for r in R.resample_mean(silver, every_seconds=300).collect())
     assert got == [(T0, 10), (T0 + timedelta(minutes=5), 10)]
+
+
+def test_streams_restart_without_double_counting(spark, scratch):
+    rnd = random.Random(13)
+    flow_rows, req_rows = [], []
+    for i in range(200):
+        ts = T0 + timedelta(seconds=45 * i)
+        flow_rows.append((ts + timedelta(seconds=2), ('{"Datetime": "%s", "DE_CH_kWh": %s, "CH_FR_kWh": 1.5, "Nettoimport": 0.5}' % (ts.isoformat(), rnd.choice([1.0, 4.0]))).encode()))
+        m = rnd.choice(["GET", "PUT", "DELETE"])
+        k = rnd.choice(["hot", "hot", "k1", "k2"])
+        req_rows.append((i, ts, m, "/api/buckets/<id>", k, b"x" if m == "PUT" else None, rnd.choice([0.01, 0.02])))
+    flow_schema = "arrival_ts timestamp, payload binary"
+    req_schema = "seq bigint, ts timestamp, method string, path string, bucket_key string, body binary, duration_s double"
+    fsrc, rsrc = os.path.join(scratch, "fsrc"), os.path.join(scratch, "rsrc")
+    ftable, fckpt = os.path.join(scratch, "fhourly"), os.path.join(scratch, "fckpt")
+    rtable, rckpt = os.path.join(scratch, "rmetrics"), os.path.join(scratch, "rckpt")
+
+    def add(lo, hi):
+        spark.createDataFrame(flow_rows[lo:hi], flow_schema).coalesce(1).write.mode("append").parquet(fsrc)
+        spark.createDataFrame(req_rows[lo:hi], req_schema).coalesce(1).write.mode("append").parquet(rsrc)
+
+    def run():
+        fs = spark.readStream.schema(flow_schema).option("maxFilesPerTrigger", 1).parquet(fsrc)
+        SF.stream_flow_hourly(fs, ftable, fckpt, available_now=True).awaitTermination()
+        rs = spark.readStream.schema(req_schema).option("maxFilesPerTrigger", 1).parquet(rsrc)
+        SR.stream_request_metrics(rs, rtable, rckpt, available_now=True).awaitTermination()
+
+    add(0, 60)
+    add(60, 120)
+    run()
+    add(120, 200)
+    run()
+    run()
+    valid, _ = FL.parse_flow_messages(spark.createDataFrame(flow_rows, flow_schema))
+    want_f = sorted((r.hour_start, r.messages, round(r.DE_CH_MWh, 9)) for r in FL.hourly_sums(valid).collect())
+    got_f = sorted((r.hour_start, r.messages, round(r.DE_CH_MWh, 9)) for r in SF.hourly_table(spark, ftable).collect())
+    assert got_f == want_f
+    want_r = sorted((r.window_start, r.method, r.status, r.requests) for r in KS.duration_metrics(KS.replay(spark.createDataFrame(req_rows, req_schema))).collect())
+    got_r = sorted((r.window_start, r.method, r.status, r.requests) for r in SR.metrics_table(spark, rtable).collect())
+    assert got_r == want_r
