@@ -229,3 +229,34 @@ def test_streams_restart_without_double_counting(spark, scratch):
     want_r = sorted((r.window_start, r.method, r.status, r.requests) for r in KS.duration_metrics(KS.replay(spark.createDataFrame(req_rows, req_schema))).collect())
     got_r = sorted((r.window_start, r.method, r.status, r.requests) for r in SR.metrics_table(spark, rtable).collect())
     assert got_r == want_r
+
+
+def test_compaction_keeps_totals(spark, scratch):
+    rows = []
+    for i in range(150):
+        ts = T0 + timedelta(seconds=61 * i)
+        rows.append((ts, ('{"Datetime": "%s", "AT_CH_kWh": %d, "Nettoimport": 1.0}' % (ts.isoformat(), i % 7)).encode()))
+    schema = "arrival_ts timestamp, payload binary"
+    src, table, ckpt = os.path.join(scratch, "src"), os.path.join(scratch, "hourly"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        SF.stream_flow_hourly(stream, table, ckpt, available_now=True).awaitTermination()
+
+    def totals():
+        return sorted((r.hour_start, r.messages, round(r.AT_CH_MWh, 9)) for r in SF.hourly_table(spark, table).collect())
+
+    for lo in (0, 50):
+        spark.createDataFrame(rows[lo:lo + 50], schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    before = totals()
+    first = SF.compact_hourly(spark, table)
+    assert first is not None
+    assert totals() == before
+    spark.createDataFrame(rows[100:], schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    valid, _ = FL.parse_flow_messages(spark.createDataFrame(rows, schema))
+    want = sorted((r.hour_start, r.messages, round(r.AT_CH_MWh, 9)) for r in FL.hourly_sums(valid).collect())
+    assert totals() == want
+    assert SF.compact_hourly(spark, table) > first
+    assert totals() == want

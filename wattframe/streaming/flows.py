@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattframe.operators import flows as FL
+from wattframe.streaming import partials as P
 
 PARTIAL_SCHEMA = (
     "hour_start timestamp, messages bigint, "
@@ -36,13 +37,22 @@ def stream_flow_hourly(messages: DataFrame, table: str, checkpoint: str, dedupe_
     return writer.start()
 
 
-def hourly_table(spark: SparkSession, table: str) -> DataFrame:
-    """Hourly totals over all partial sums written so far."""
-    parts = spark.read.schema(PARTIAL_SCHEMA).parquet(table)
-    return parts.groupBy("hour_start").agg(
+def _combine(parts: DataFrame) -> DataFrame:
+    """Fold partial hourly rows into totals (the date column follows the hour)."""
+    return parts.groupBy("hour_start", "date").agg(
         F.sum("messages").cast("long").alias("messages"), *[F.sum(c).alias(c) for c in FL.FLOW_COLUMNS]
     )
 
 
+def hourly_table(spark: SparkSession, table: str) -> DataFrame:
+    """Hourly totals over the newest compacted snapshot and the partial sums written after it."""
+    return P.read_current(spark, table, PARTIAL_SCHEMA, _combine).select("hour_start", "messages", *FL.FLOW_COLUMNS)
+
+
+def compact_hourly(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the hourly totals so readers skip the older per-batch folders."""
+    return P.compact(spark, table, PARTIAL_SCHEMA, _combine)
+
+
 def daily_table(spark: SparkSession, table: str, tz: str = FL.ZURICH) -> DataFrame:
     return FL.daily_from_hourly(hourly_table(spark, table), tz)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattframe.functions.timeparse import floor_to_seconds
+from wattframe.streaming import partials as P
 
 STATUS_SCHEMA = "seq long, ts timestamp, path string, method string, status int, duration_s double"
 STATE_SCHEMA = "present boolean"
@@ -76,11 +77,22 @@ def stream_request_metrics(requests: DataFrame, table: str, checkpoint: str, eve
     return writer.start()
 
 
-def metrics_table(spark: SparkSession, table: str) -> DataFrame:
-    """The duration metric over all partials written so far."""
-    parts = spark.read.schema(PARTIAL_SCHEMA).parquet(table)
-    agg = parts.groupBy("window_start", "path", "method", "status").agg(
-        F.sum("requests").cast("long").alias("requests"), F.sum("duration_sum").alias("duration_sum"), F.sum("duration_n").alias("_n")
+def _combine(parts: DataFrame) -> DataFrame:
+    """Fold partial metric rows into totals."""
+    return parts.groupBy("window_start", "path", "method", "status").agg(
+        F.sum("requests").cast("long").alias("requests"),
+        F.sum("duration_sum").alias("duration_sum"),
+        F.sum("duration_n").cast("long").alias("duration_n"),
     )
-    return agg.select("window_start", "path", "method", "status", "requests", "duration_sum",
-                      F.try_divide(F.col("duration_sum"), F.col("_n")).alias("duration_mean"))
+
+
+def metrics_table(spark: SparkSession, table: str) -> DataFrame:
+    """The duration metric over the newest compacted snapshot and the partials written after it."""
+    totals = P.read_current(spark, table, PARTIAL_SCHEMA, _combine)
+    return totals.select("window_start", "path", "method", "status", "requests", "duration_sum",
+                         F.try_divide(F.col("duration_sum"), F.col("duration_n")).alias("duration_mean"))
+
+
+def compact_metrics(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the metric totals so readers skip the older per-batch folders."""
+    return P.compact(spark, table, PARTIAL_SCHEMA, _combine)
