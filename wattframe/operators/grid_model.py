@@ -76,7 +76,10 @@ def import_report(raw_assets: DataFrame, raw_signals: DataFrame, raw_measurement
     Entities are ``asset``, ``signal`` and ``measurement``.  The id lists used
     for orphan checks are broadcast after a size check.
     """
-    assets, signals, meas = typed_assets(raw_assets), typed_signals(raw_signals), typed_measurements(raw_measurements)
+    assets, signals = typed_assets(raw_assets), typed_signals(raw_signals)
+    meas_rows = raw_measurements.select("signal_id", "ts", "value")
+    meas_groups = meas_rows.groupBy("signal_id", "ts", "value").agg(F.count(F.lit(1)).alias("_n"))
+    meas = meas_groups.drop("_n")
 
     def repeated(entity: str, typed_rows: DataFrame) -> DataFrame:
         """Input rows minus distinct typed rows, in one aggregation over the grouped rows."""
@@ -104,7 +107,10 @@ def import_report(raw_assets: DataFrame, raw_signals: DataFrame, raw_measurement
     parts = [
         repeated("asset", _asset_rows(raw_assets)),
         repeated("signal", _signal_rows(raw_signals)),
-        repeated("measurement", raw_measurements.select("signal_id", "ts", "value")),
+        meas_groups.agg((F.sum("_n") - F.count(F.lit(1))).alias("rows")).select(
+            F.lit("measurement").alias("entity"), F.lit("repeated_rows").alias("issue"), F.lit(None).cast("string").alias("key"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        ),
         bad_key("asset", assets, "asset_id"),
         bad_key("signal", signals, "signal_id"),
         bad_key("measurement", meas, "signal_id"),

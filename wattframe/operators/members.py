@@ -37,8 +37,14 @@ def member_directory(members: DataFrame) -> DataFrame:
 
 
 def _membership_sets(members: DataFrame) -> DataFrame:
-    """Users per distinct membership set: ``communities array<string>, users bigint``."""
-    per_user = memberships(members).groupBy("user").agg(F.array_sort(F.collect_set("community")).alias("communities"))
+    """Users per distinct membership set: ``communities array<string>, users bigint``.
+
+    One shuffle by user; ``collect_set`` removes repeated memberships as it
+    combines, map-side first.
+    """
+    per_user = members.groupBy(user_of(F.col("user_key")).alias("user")).agg(
+        F.array_sort(F.collect_set("community")).alias("communities")
+    )
     return per_user.groupBy("communities").agg(F.count(F.lit(1)).alias("users"))
 
 

@@ -112,33 +112,48 @@ def quality_indicator(bronze: DataFrame, registry: DataFrame, expected_per_day:
 
     Completeness counts distinct whole seconds with a reading on that day
     against the cadence (one per second by default).
+
+    Rows are grouped once by (sensor, day, timestamp, value), with a map-side
+    combine, and every share is derived from those groups; distinct seconds
+    come from a second, much smaller grouping.  This avoids expanding the raw
+    rows once per distinct aggregate.
     """
     reg = broadcast_if_small(registry.select("sensor_id", "range_min", "range_max"))
     v = F.col("value")
     lo = F.coalesce(F.col("range_min"), F.lit(default_range[0]))
     hi = F.coalesce(F.col("range_max"), F.lit(default_range[1]))
-    rows = (
+    groups = (
         bronze.where(F.col("sensor_id").isNotNull())
         .withColumn("day", landing_day(F.col("file_name")))
+        .groupBy("sensor_id", "day", "timestamp", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
         .join(reg, "sensor_id", "left")
     )
-    second_on_day = F.when(F.to_date("timestamp") == F.col("day"), F.date_trunc("second", "timestamp"))
-    agg = rows.groupBy("sensor_id", "day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("timestamp").isNull() | v.isNull() | F.isnan(v)).alias("_null"),
-        F.count_if(v < 0).alias("_neg"),
-        F.count_if(~F.isnan(v) & ((v < lo) | (v > hi))).alias("_oor"),
-        F.count_distinct(F.struct("timestamp", "value")).alias("_distinct"),
-        F.count_distinct(second_on_day).alias("_seconds"),
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
+
+    per_day = groups.groupBy("sensor_id", "day").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        weighted(F.col("timestamp").isNull() | v.isNull() | F.isnan(v)).alias("_null"),
+        weighted(v < 0).alias("_neg"),
+        weighted(~F.isnan(v) & ((v < lo) | (v > hi))).alias("_oor"),
+    )
+    seconds = (
+        groups.where(F.to_date("timestamp") == F.col("day"))
+        .select("sensor_id", "day", F.date_trunc("second", "timestamp").alias("_s"))
+        .distinct()
+        .groupBy("sensor_id", "day")
+        .agg(F.count(F.lit(1)).alias("_seconds"))
     )
     n = F.col("rows").cast("double")
-    return agg.select(
-        "sensor_id", "day", "rows",
+    return per_day.join(seconds, ["sensor_id", "day"], "left").select(
+        "sensor_id", "day", F.col("rows").cast("long").alias("rows"),
         (F.col("_null") / n).alias("null_share"),
         (F.col("_neg") / n).alias("negative_share"),
         (F.col("_oor") / n).alias("out_of_range_share"),
         ((F.col("rows") - F.col("_distinct")) / n).alias("duplicate_share"),
-        (F.col("_seconds") / F.lit(float(expected_per_day))).alias("completeness"),
+        (F.coalesce(F.col("_seconds"), F.lit(0)) / F.lit(float(expected_per_day))).alias("completeness"),
     )
 
 
