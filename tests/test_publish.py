@@ -31,3 +31,12 @@ def test_flow_csv_round_trip(spark, data_dir, scratch):
     typed = spark.read.parquet(f"{out}/flows")
     assert typed.count() == flow_jobs.flow_csv_load(spark, folder).count()
     assert typed.where(F.col("ts").isNull()).count() == 0
+
+
+def test_release_drops_the_persisted_parse(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    n = sensor_jobs.sensor_silver_refine(spark, folder).count()
+    assert sensor_jobs.classified(spark, folder).storageLevel.useMemory
+    sensor_jobs.release(spark, folder)
+    assert spark.catalog.isCached is not None
+    assert sensor_jobs.sensor_silver_refine(spark, folder).count() == n

@@ -1,4 +1,4 @@
-"""Sensor analytics against plain Python over the reference silver readings."""
+"""Sensor analytics against plain Python over the plain-Python silver readings."""
 
 import math
 import os

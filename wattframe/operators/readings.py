@@ -4,7 +4,7 @@ These are the pure DataFrame steps of the sensor medallion.  The stateful
 batch job that stores each layer with its ledgers is in
 ``wattframe.plans.medallion``; the streaming one in ``wattframe.streaming``.
 
-Rules carried over from the original service:
+Rules of the pipeline:
 
 * A landing file is cut by UTC *arrival* minute and named
   ``msgs_yyyyMMdd_HHmm.json``; each line holds one normalized message.

@@ -44,6 +44,11 @@ def classified(spark: SparkSession, folder: str) -> DataFrame:
     return R.classify_lines(landed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def release(spark: SparkSession, folder: str) -> None:
+    """Drop the persisted classified lines of ``folder`` (they are rebuilt on the next use)."""
+    classified(spark, folder).unpersist()
+
+
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     cl = classified(spark, folder)
     return R.drop_rejected_files(cl, R.file_rejects(cl))
