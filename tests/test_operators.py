@@ -239,3 +239,26 @@ def test_registry_ranges(spark):
     assert (reg["s2"].range_min, reg["s2"].range_max, reg["s2"].lat) == (0.0, 100.0, None)
     assert (reg["s3"].range_max, reg["s3"].unit) == (100.0, None)
     assert reg["s4"].range_max == 100.0
+
+
+def test_overlap_matches_python_sets(spark):
+    rnd = random.Random(17)
+    communities = ["Riverlight", "Solaria", "Windmere", "Quiet"]
+    rows, sets = [], {c: set() for c in communities}
+    for _ in range(400):
+        c = rnd.choice(communities[:3])
+        u = rnd.randrange(60)
+        # the same made-up user written with other case or padding
+        key = rnd.choice([f"u{u}@x.example", f"U{u}@X.example", f"  u{u}@x.example "])
+        rows.append((c, key, rnd.choice(["8000", " 8001", "", None])))
+        sets[c].add(f"u{u}@x.example")
+    rows.append(("Quiet", "solo@x.example", None))
+    sets["Quiet"].add("solo@x.example")
+    m = spark.createDataFrame(rows, "community string, user_key string, zip string")
+    everyone = set().union(*sets.values())
+    in_all = set.intersection(*sets.values())
+    t = MB.total_overlap(m).collect()[0]
+    assert (t.communities, t.users_in_all, t.users_total) == (4, len(in_all), len(everyone))
+    got = {(r.community_a, r.community_b): (r.shared_users, r.union_users) for r in MB.pairwise_overlap(m).collect()}
+    want = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a in communities for b in communities if a < b}
+    assert got == want

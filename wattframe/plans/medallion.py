@@ -5,7 +5,7 @@ partitions.
 
     bronze/         sensor_id, timestamp, value, file_name, path
     bronze_files/   path, processed_at           (file ledger of bronze)
-    rejects/        file_name, path, lines, not_object, bad_dt, bad_value
+    rejects/        file_name, lines, not_object, bad_dt, bad_value
     silver/         sensor_id, timestamp, value, event_date=...
     silver_files/   path, processed_at           (file ledger of silver)
     gold/           sensor_id, minute_window, avg_temperature, records_per_minute, event_date=...
@@ -35,7 +35,7 @@ from wattframe.sources import landing as L
 SCHEMAS = {
     "bronze": "sensor_id string, timestamp timestamp, value double, file_name string, path string, run_id int",
     "bronze_files": "path string, processed_at timestamp, run_id int",
-    "rejects": "file_name string, path string, lines bigint, not_object bigint, bad_dt bigint, bad_value bigint, run_id int",
+    "rejects": "file_name string, lines bigint, not_object bigint, bad_dt bigint, bad_value bigint, run_id int",
     "silver": "sensor_id string, timestamp timestamp, value double, run_id int, event_date date",
     "silver_files": "path string, processed_at timestamp, run_id int",
     "gold": "sensor_id string, minute_window timestamp, avg_temperature double, records_per_minute int, run_id int, event_date date",
@@ -73,14 +73,17 @@ class Store:
 
 
 def load_bronze(lines: DataFrame, store: Store, run_id: int, now: datetime) -> None:
-    """Bronze step: reject whole files with a bad line, append the rest, record loaded non-empty files."""
+    """Bronze step: reject whole landing files with a bad line, append the rest, record loaded files.
+
+    A landing file is its ``file_name`` (one arrival minute), which the
+    writer may have split over several physical parts; one bad line in any
+    part rejects every part of that file in this run.  The ledger records
+    the physical parts that loaded, so parts appended later still load.
+    """
     classified = R.classify_lines(R.lines_to_docs(lines)).persist()
-    rejects = classified.groupBy("file_name", "path").agg(
-        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in R.REJECT_REASONS]
-    ).where(sum((F.col(r) for r in R.REJECT_REASONS), F.lit(0)) > 0)
-    store.write_run(rejects, "rejects", run_id)
-    bad = store.read(lines.sparkSession, "rejects").where(F.col("run_id") == run_id).select("path")
-    accepted = classified.join(broadcast_if_small(bad), "path", "left_anti")
+    store.write_run(R.file_rejects(classified), "rejects", run_id)
+    bad = store.read(lines.sparkSession, "rejects").where(F.col("run_id") == run_id).select("file_name")
+    accepted = classified.join(broadcast_if_small(bad), "file_name", "left_anti")
     store.write_run(accepted.select("sensor_id", "timestamp", "value", "file_name", "path"), "bronze", run_id)
     files = accepted.select("path").distinct().withColumn("processed_at", F.lit(now).cast("timestamp"))
     store.write_run(files, "bronze_files", run_id)
