@@ -102,9 +102,15 @@ def refine_silver(spark: SparkSession, store: Store, run_id: int, now: datetime,
 
 
 def seal_gold(spark: SparkSession, store: Store, run_id: int) -> None:
-    """Gold step: aggregate this run's silver rows for minutes not sealed by earlier runs, then seal them."""
+    """Gold step: aggregate this run's silver rows for minutes not sealed by earlier runs, then seal them.
+
+    The minute ledger grows with history, and Spark does not prune partitions
+    through an anti-join, so the ledger is read only for the event dates this
+    run touches (a few calendar days, fetched as a short list).
+    """
     new_rows = store.read(spark, "silver").where(F.col("run_id") == run_id).drop("run_id")
-    sealed = store.read(spark, "gold_minutes", before_run=run_id).drop("run_id")
+    dates = [r[0] for r in new_rows.select("event_date").distinct().collect()]
+    sealed = store.read(spark, "gold_minutes", before_run=run_id).drop("run_id").where(F.col("event_date").isin(dates))
     fresh = R.unsealed_rows(new_rows, sealed)
     gold = R.resample_mean(fresh).withColumn("event_date", F.to_date("minute_window"))
     store.write_run(gold, "gold", run_id, partition_by="event_date")
