@@ -157,12 +157,14 @@ def quality_indicator(bronze: DataFrame, registry: DataFrame, expected_per_day:
     )
 
 
-def silence_gaps(silver: DataFrame, min_gap_seconds: float = 600.0, bucket_seconds: int = 3600) -> DataFrame:
+def silence_gaps(silver: DataFrame, min_gap_seconds: float = 600.0, bucket_seconds: int = 60) -> DataFrame:
     """Periods longer than ``min_gap_seconds`` between consecutive distinct readings of a sensor.
 
     Timestamps are bucketed by ``bucket_seconds`` so that a busy sensor is
-    spread over many tasks; the previous timestamp of a bucket's first row is
-    carried in from the bucket before.
+    spread over many tasks (one minute of its readings per window partition);
+    the previous timestamp of a bucket's first row is carried in from the
+    sensor's previous non-empty bucket, through a summary of one row per
+    sensor and bucket.
     """
     ts = silver.select("sensor_id", "timestamp").distinct()
     bucket = F.floor(F.unix_seconds("timestamp") / F.lit(bucket_seconds))
