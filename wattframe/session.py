@@ -49,8 +49,10 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    The setting is read from the session.  When it is unset (a local run or a
-    test), a folder under the system temp directory is created and registered.
+    The setting is read from the session.  When it is unset in a local run
+    (or a test), a folder under the system temp directory is created and
+    registered; on a cluster a machine-local folder would be invisible to the
+    executors, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         conf_dir = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"wattframe-ckpt-{uuid.uuid4().hex[:8]}")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
