@@ -21,12 +21,14 @@ from wattframe.functions.sizing import fence
 from wattframe.functions.timeparse import local_date, local_iso_with_offset, naive_utc_timestamp, offset_timestamp
 
 ZURICH = "Europe/Zurich"
+# Neighbouring countries of the flow columns: imports are XX_CH_MWh, exports CH_XX_MWh.
 COUNTRIES = ("AT", "DE", "FR", "IT")
 IMPORT_COLUMNS = tuple(f"{c}_CH_MWh" for c in COUNTRIES)
 EXPORT_COLUMNS = tuple(f"CH_{c}_MWh" for c in COUNTRIES)
 MEASURE_COLUMNS = IMPORT_COLUMNS + EXPORT_COLUMNS
 FLOW_COLUMNS = MEASURE_COLUMNS + ("Nettoimport",)
 
+# Meteorological seasons by calendar month.
 SEASON_OF_MONTH = {12: "winter", 1: "winter", 2: "winter", 3: "spring", 4: "spring", 5: "spring",
                    6: "summer", 7: "summer", 8: "summer", 9: "autumn", 10: "autumn", 11: "autumn"}
 

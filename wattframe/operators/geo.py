@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from wattframe.functions import json_values as J
 from wattframe.functions.sizing import broadcast_if_small, fence
 
+# Languages of the zone lookup texts.
 LANGUAGES = ("de", "fr", "it", "en")
+# ISO-8601 duration PnDTnHnMnS with every part optional (days, hours, minutes, seconds).
 ISO_DURATION = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$"
 
 

@@ -25,7 +25,9 @@ from wattframe.functions import json_values as J
 from wattframe.functions.sizing import broadcast_if_small, fence
 from wattframe.functions.timeparse import floor_to_seconds, naive_utc_timestamp
 
+# Landing file name of an arrival minute, e.g. msgs_20260202_1015.json (UTC).
 LANDING_NAME_FORMAT = "'msgs_'yyyyMMdd_HHmm'.json'"
+# Reasons a landing line is bad, in the order they are tested.
 REJECT_REASONS = ("not_object", "bad_dt", "bad_value")
 
 

@@ -13,6 +13,7 @@ from wattframe.functions.ordered import previous_row_value
 from wattframe.functions.sizing import broadcast_if_small
 from wattframe.functions.timeparse import seconds_between
 
+# Sensor range used when the registry gives no usable one (minimum, maximum).
 DEFAULT_RANGE = (0.0, 100.0)
 REGISTRY_COLUMNS = ("sensor_id", "lat", "lng", "unit", "type", "range_min", "range_max", "description")
 
