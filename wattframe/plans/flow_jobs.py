@@ -328,3 +328,6 @@ NET_IMPORT_FORECAST_BACKTEST = "WITH " + _DAILY + """,
 origins AS (SELECT DISTINCT day AS origin FROM net)""" + _FORECAST.replace("{min_days}", "14") + """
 SELECT fc.origin, fc.day, fc.horizon, fc.forecast_mwh, n.net_mwh AS actual_mwh, fc.forecast_mwh - n.net_mwh AS error
 FROM fc LEFT JOIN net n ON n.day = fc.day"""
+
+FLOW_CSV_LOAD = "WITH " + TYPED_FLOWS + """
+SELECT ts, AT_CH_MWh, DE_CH_MWh, FR_CH_MWh, IT_CH_MWh, CH_AT_MWh, CH_DE_MWh, CH_FR_MWh, CH_IT_MWh, Nettoimport FROM flows"""
