@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6))
+        return ("f", v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("b", bytes(v))
     if isinstance(v, list):
@@ -45,8 +45,13 @@ def _norm(v):
     return ("v", v)
 
 
+def _order_key(row):
+    """Sort key that ignores float noise below the fourth decimal."""
+    return repr(tuple(("f", round(x[1], 4)) if x[0] == "f" else x for x in row))
+
+
 def normalize(rows, columns):
-    return sorted((tuple(_norm(r[c] if isinstance(r, dict) else r[i]) for i, c in enumerate(columns)) for r in rows), key=repr)
+    return sorted((tuple(_norm(r[c] if isinstance(r, dict) else r[i]) for i, c in enumerate(columns)) for r in rows), key=_order_key)
 
 
 def assert_same(spark_df, folder: str, sql: str):
@@ -64,7 +69,7 @@ def _close(a, b) -> bool:
         return False
     for x, y in zip(a, b):
         if x[0] == "f" and y[0] == "f":
-            if not math.isclose(x[1], y[1], rel_tol=1e-6, abs_tol=1e-6):
+            if not math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9):
                 return False
         elif x != y:
             return False
