@@ -365,3 +365,24 @@ def winter_correlation(net_rows):
             corr = float(np.corrcoef(x, w)[0, 1])
         out[m] = (len(pairs), corr)
     return out
+
+
+# --- blob store -----------------------------------------------------------------------------
+
+def store_statuses(folder):
+    """(seq, ts, path, method, status, duration_s) per request, replayed in seq order."""
+    present, out = set(), []
+    for r in sorted(rows(folder, "store_requests"), key=lambda r: r["seq"]):
+        k, m = r["bucket_key"], r["method"]
+        if k is None:
+            status = 200
+        elif m == "GET":
+            status = 200 if k in present else 404
+        elif m == "PUT":
+            present.add(k)
+            status = 200
+        else:
+            status = 500 if k in present else 400
+            present.discard(k)
+        out.append((r["seq"], _utc(r["ts"]), r["path"], m, status, r["duration_s"]))
+    return out

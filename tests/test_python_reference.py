@@ -2,12 +2,13 @@
 
 import math
 import os
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
 
 from tests import python_reference as P
-from wattframe.plans import asset_jobs, flow_jobs, stream_jobs
+from wattframe.plans import asset_jobs, flow_jobs, store_jobs, stream_jobs
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -107,3 +108,34 @@ def test_flow_correlation(spark, folder):
         n, c = want[r.measure]
         assert r.factor == "winter" and r.days == n
         assert (r.correlation is None and c is None) or math.isclose(r.correlation, c, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_request_duration_quantiles(spark, folder):
+    groups = defaultdict(list)
+    counts = defaultdict(int)
+    for _, ts, path, method, status, d in P.store_statuses(folder):
+        key = (ts.replace(minute=0, second=0, microsecond=0), path, method, status)
+        counts[key] += 1
+        if d is not None:
+            groups[key].append(d)
+    got = {(r.hour_start, r.path, r.method, r.status): r for r in store_jobs.request_duration_quantiles(spark, folder).collect()}
+    assert got.keys() == counts.keys()
+    for k, r in got.items():
+        assert r.requests == counts[k]
+        vs = sorted(groups.get(k, []))
+        n = len(vs)
+        for q, val in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            if n == 0:
+                assert val is None
+                continue
+            lo, hi = max(1, math.floor(n * (q - 0.01))), min(n, math.ceil(n * (q + 0.01)))
+            assert val in vs[lo - 1:hi], (k, q, val)
+
+
+def test_request_metrics_stream_equals_batch_metric(spark, folder):
+    stream = sorted(tuple(r) for r in stream_jobs.request_metrics_stream(spark, folder).collect())
+    batch = sorted(tuple(r) for r in store_jobs.request_duration(spark, folder).collect())
+    assert len(stream) == len(batch)
+    for a, b in zip(stream, batch):
+        assert a[:5] == b[:5]
+        assert _close(a[5], b[5]) and _close(a[6], b[6])
