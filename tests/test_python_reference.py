@@ -139,3 +139,23 @@ def test_request_metrics_stream_equals_batch_metric(spark, folder):
     for a, b in zip(stream, batch):
         assert a[:5] == b[:5]
         assert _close(a[5], b[5]) and _close(a[6], b[6])
+
+
+def test_minute_stream_emits_closed_windows(spark, folder):
+    from tests.sensor_reference import classify, landed
+
+    good = []
+    for _, _, doc in landed(folder):
+        reason, sid, ts, v = classify(doc)
+        if reason is None and sid is not None and ts is not None and v is not None and not math.isnan(v) and v >= 0:
+            good.append((sid, ts, v))
+    if not good:
+        return
+    watermark = max(t for _, t, _ in good) - timedelta(minutes=2)
+    minutes = defaultdict(list)
+    for sid, ts, v in good:
+        minutes[(sid, ts.replace(second=0, microsecond=0))].append(v)
+    want = {k: (sum(v) / len(v), len(v)) for k, v in minutes.items() if k[1] + timedelta(minutes=1) <= watermark}
+    got = {(r.sensor_id, r.minute_window): (r.avg_temperature, r.records_per_minute) for r in stream_jobs.sensor_minute_stream(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert all(_close(got[k][0], want[k][0]) and got[k][1] == want[k][1] for k in want)
