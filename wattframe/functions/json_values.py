@@ -62,15 +62,6 @@ def message_doc(text: Column) -> Column:
     return F.coalesce(strict_parse_json(text), text.cast("variant"))
 
 
-def normalized_line(payload: Column) -> Column:
-    """One JSON line for a binary payload, or null when it is not valid UTF-8.
-
-    Strict JSON becomes its compact form; any other trimmed text (including an
-    empty payload) becomes a JSON string holding that text.
-    """
-    return F.to_json(message_doc(trim_space(utf8_text(payload))))
-
-
 def field_type(doc: Column, path: str) -> Column:
     """Variant type name of the field at ``path``: 'VOID' for JSON null, null when absent."""
     return F.schema_of_variant(F.variant_get(doc, path, "variant"))
