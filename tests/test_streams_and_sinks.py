@@ -260,3 +260,28 @@ def test_compaction_keeps_totals(spark, scratch):
     assert totals() == want
     assert SF.compact_hourly(spark, table) > first
     assert totals() == want
+
+
+def test_export_files_are_in_time_order(spark, scratch):
+    rnd = random.Random(8)
+    rows = [(s, T0 + timedelta(seconds=rnd.randrange(100000)), float(i)) for i in range(600) for s in (1, 2) if rnd.random() < 0.5]
+    series = spark.createDataFrame(rows, "signal_id bigint, ts timestamp, value double").repartition(7)
+    path = os.path.join(scratch, "export")
+    X.export_series(series, path, "csv")
+    for folder in sorted(f for f in os.listdir(path) if f.startswith("signal_id=")):
+        stamps = []
+        for name in sorted(f for f in os.listdir(os.path.join(path, folder)) if f.endswith(".csv")):
+            with open(os.path.join(path, folder, name)) as fh:
+                stamps += [line.split(",")[0] for line in fh.read().splitlines()[1:]]
+        assert stamps == sorted(stamps) and len(stamps) > 0
+
+
+def test_gold_view_order_and_text(spark):
+    gold = spark.createDataFrame(
+        [("b", T0, 1.0, 1), ("a", T0 + timedelta(minutes=1), 2.0, 2), ("a", T0, 3.0, 3)],
+        "sensor_id string, minute_window timestamp, avg_temperature double, records_per_minute int",
+    )
+    rows = R.gold_view(gold, "gold_minutes_test").collect()
+    assert [(r.minute_window, r.sensor_id) for r in rows] == [
+        ("2026-02-02 10:00:00.000000", "a"), ("2026-02-02 10:00:00.000000", "b"), ("2026-02-02 10:01:00.000000", "a")]
+    assert spark.table("gold_minutes_test").count() == 3
