@@ -262,3 +262,32 @@ def test_overlap_matches_python_sets(spark):
     got = {(r.community_a, r.community_b): (r.shared_users, r.union_users) for r in MB.pairwise_overlap(m).collect()}
     want = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a in communities for b in communities if a < b}
     assert got == want
+
+
+def test_row_level_rejection_keeps_good_lines(spark):
+    # made-up landing lines: one file with a bad line, one clean file
+    lines = [("f1", '{"id":"a","dt":"2026-02-02T00:00:01","value":1}'), ("f1", '"oops"'), ("f2", '{"id":"b","dt":"2026-02-02T00:00:02","value":2}')]
+    df = spark.createDataFrame(lines, "file_name string, line string")
+    cl = R.classify_lines(R.lines_to_docs(df))
+    by_file = sorted(r.sensor_id for r in R.drop_rejected_files(cl, R.file_rejects(cl), "file").collect())
+    by_row = sorted(r.sensor_id for r in R.drop_rejected_files(cl, R.file_rejects(cl), "row").collect())
+    assert by_file == ["b"] and by_row == ["a", "b"]
+
+
+def test_landing_grains(spark):
+    from wattframe.sources import landing as L
+
+    msgs = spark.createDataFrame([(datetime(2026, 2, 2, 10, 37, 5), b"{}")], "arrival_ts timestamp, payload binary")
+    lines = R.landed_lines(msgs)
+    names = {g: L.with_grain(lines, g).first().file_name for g in ("minute", "hour", "day")}
+    assert names == {"minute": "msgs_20260202_1037.json", "hour": "msgs_20260202_1000.json", "day": "msgs_20260202_0000.json"}
+
+
+def test_correlation_with_a_custom_factor(spark):
+    days = [date(2024, 1, 1) + timedelta(days=i) for i in range(30)]
+    net = spark.createDataFrame([(d, 2.0 * i, 5.0, 2.0 * i - 5.0) for i, d in enumerate(days)],
+                                "day date, imports_mwh double, exports_mwh double, net_mwh double")
+    factors = spark.createDataFrame([(d, "trend", float(i)) for i, d in enumerate(days)], "day date, factor string, value double")
+    got = {r.measure: (r.days, r.correlation) for r in FL.correlate_with_factors(net, factors).collect()}
+    assert got["imports_mwh"][0] == 30 and got["imports_mwh"][1] == pytest.approx(1.0)
+    assert got["exports_mwh"][1] is None
