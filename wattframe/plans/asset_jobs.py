@@ -23,65 +23,80 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct typed asset rows."""
     return M.typed_assets(_raw(spark, folder, "assets"))
 
 
 def signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct typed signal rows."""
     return M.typed_signals(_raw(spark, folder, "signals"))
 
 
 def grid_model_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Integrity report of the asset, signal and measurement dumps."""
     return M.import_report(_raw(spark, folder, "assets"), _raw(spark, folder, "signals"), _raw(spark, folder, "measurements"))
 
 
 def list_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """All assets with numeric coordinates."""
     return M.list_assets(assets(spark, folder))
 
 
 def signals_for_asset(spark: SparkSession, folder: str, asset_ids: Sequence[int] = (1, 2)) -> DataFrame:
+    """Signals of the chosen assets."""
     return M.signals_for_assets(signals(spark, folder), asset_ids)
 
 
 def measurements_for_signal(spark: SparkSession, folder: str, signal_id: int = 1,
                             start: datetime | str = "2026-02-03 00:00:00", end: datetime | str | None = "2026-02-10 00:00:00") -> DataFrame:
+    """One signal's distinct measurements in [start, end)."""
     return M.measurements_for_signal(_raw(spark, folder, "measurements"), signal_id, start, end)
 
 
 def select_series(spark: SparkSession, folder: str, asset_ids: Sequence[int] = (1, 2, 3), signal_ids: Sequence[int] | None = None,
                   start: datetime | str = "2026-02-03 00:00:00", end: datetime | str | None = "2026-02-04 00:00:00") -> DataFrame:
+    """Labeled series of chosen assets and signals in [start, end)."""
     return M.select_series(assets(spark, folder), signals(spark, folder), _raw(spark, folder, "measurements"),
                            asset_ids, signal_ids, start, end)
 
 
 def threshold_outliers(spark: SparkSession, folder: str, signal_id: int = 1, threshold: float = 112.0) -> DataFrame:
+    """A signal's points strictly above ``threshold``, with the excess."""
     return M.threshold_outliers(_raw(spark, folder, "measurements"), signal_id, threshold)
 
 
 def signal_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean, minimum, maximum and count per signal."""
     return M.hourly_means(_raw(spark, folder, "measurements"))
 
 
 def signal_daily_outliers(spark: SparkSession, folder: str, thresholds: Mapping[str, float] = UNIT_THRESHOLDS) -> DataFrame:
+    """Days on which a signal's mean exceeds its unit's threshold."""
     return M.daily_outliers(signals(spark, folder), _raw(spark, folder, "measurements"), thresholds)
 
 
 def signal_latest_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest valid measurement per signal."""
     return M.latest_value(_raw(spark, folder, "measurements"))
 
 
 def asset_signal_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset: name, signals, measurements and time span."""
     return M.asset_catalog(assets(spark, folder), signals(spark, folder), _raw(spark, folder, "measurements"))
 
 
 def zones_at_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every restriction zone containing each asset (assets outside all zones kept)."""
     return G.zones_at_points(G.asset_points(assets(spark, folder)), _raw(spark, folder, "zones"))
 
 
 def population_at_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Population of the grid cell under each asset."""
     return G.population_at_points(G.asset_points(assets(spark, folder)), _raw(spark, folder, "population_grid"))
 
 
 def asset_flight_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset: population and the zones it lies in."""
     points = G.asset_points(assets(spark, folder))
     return G.flight_report(
         G.population_at_points(points, _raw(spark, folder, "population_grid")),
@@ -90,6 +105,7 @@ def asset_flight_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_results_flatten(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
+    """One row per zone in stored lookup responses, with text in ``lang``."""
     zones, _ = G.flatten_zone_results(_raw(spark, folder, "zone_responses"), lang)
     return zones
 

@@ -12,16 +12,19 @@ from wattframe.sources.tables import read_flow_csv, read_table, write_table
 
 
 def typed_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed hourly flows with their instants (exact repeats once)."""
     ensure_utc(spark)
     typed, _ = FL.type_flows(read_table(spark, folder, "flow_hourly"))
     return typed
 
 
 def daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily net balance of the hourly flow file."""
     return FL.net_balance(FL.daily_totals(typed_flows(spark, folder)))
 
 
 def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid per-second flow messages in the hourly file's MWh schema."""
     ensure_utc(spark)
     valid, _ = FL.parse_flow_messages(spread_small_scan(read_table(spark, folder, "flow_messages")))
     return valid
@@ -33,58 +36,72 @@ def flow_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flow_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local day: rows, each measure's sum, total imports and exports."""
     return FL.daily_totals(typed_flows(spark, folder)).drop("_reported")
 
 
 def daily_net_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local day: imports, exports, net, reported net and their difference."""
     return daily(spark, folder)
 
 
 def flow_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flow column summed per local day, week and month."""
     return FL.rollup(typed_flows(spark, folder))
 
 
 def country_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each neighbour's import and export totals, shares and ranks over the whole record."""
     return FL.country_contribution(typed_flows(spark, folder))
 
 
 def flow_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours missing from the flow file and hours given by several distinct rows."""
     return FL.hour_gaps(typed_flows(spark, folder))
 
 
 def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily flows per calendar month and per meteorological season."""
     return FL.seasonal_profile(daily(spark, folder))
 
 
 def flow_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of daily imports, exports and net with winter."""
     return FL.winter_correlation(daily(spark, folder))
 
 
 def flow_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily imports and exports with a trailing seven-day mean."""
     return FL.moving_mean(daily(spark, folder), 7)
 
 
 def balance_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive net-import, net-export and balanced days."""
     return FL.balance_periods(daily(spark, folder))
 
 
 def peak_days(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The top ``k`` import days and export days."""
     return FL.peak_days(daily(spark, folder), k)
 
 
 def forecast_net_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's daily net imports: linear trend plus mean weekday residual."""
     return FL.forecast_net_import(daily(spark, folder))
 
 
 def net_import_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-day forecast replayed from every past day, with what happened."""
     return FL.forecast_backtest(daily(spark, folder))
 
 
 def parse_flow_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid per-second flow messages in MWh (invalid ones are left to the quarantine)."""
     return parsed_messages(spark, folder)
 
 
 def flow_message_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly sums of the per-second flow feed."""
     return FL.hourly_sums(parsed_messages(spark, folder))
 
 

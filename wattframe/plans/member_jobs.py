@@ -13,18 +13,22 @@ def _members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per community and user with the user's zip codes."""
     return MB.member_directory(_members(spark, folder))
 
 
 def total_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Users in every community and their percentage of all users."""
     return MB.total_overlap(_members(spark, folder))
 
 
 def pairwise_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared and union users for every pair of communities."""
     return MB.pairwise_overlap(_members(spark, folder))
 
 
 def top_zip_codes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` zip codes with most users."""
     return MB.top_zip_codes(_members(spark, folder), k)
 
 

@@ -24,6 +24,7 @@ from wattframe.sources.tables import read_table, write_table
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw message log."""
     ensure_utc(spark)
     return read_table(spark, folder, "sensor_messages")
 
@@ -50,15 +51,18 @@ def release(spark: SparkSession, folder: str) -> None:
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows: the lines of landing files without a bad line."""
     cl = classified(spark, folder)
     return R.drop_rejected_files(cl, R.file_rejects(cl))
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver readings of the message log."""
     return R.clean_readings(bronze(spark, folder))
 
 
 def registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed sensor registry."""
     ensure_utc(spark)
     return S.read_sensor_registry(read_table(spark, folder, "sensor_registry"))
 
@@ -122,10 +126,12 @@ def sensor_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 # --- registry and analytics ----------------------------------------------------
 
 def sensor_registry_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per registered sensor, with the default range where none is usable."""
     return registry(spark, folder).select(*S.REGISTRY_COLUMNS)
 
 
 def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver readings with their sensor's unit, type, place and range."""
     return S.enrich_readings(silver(spark, folder), registry(spark, folder))
 
 
@@ -136,38 +142,47 @@ def sensor_history(
     start: datetime | str = "2026-02-05 00:00:00",
     end: datetime | str | None = "2026-02-06 00:00:00",
 ) -> DataFrame:
+    """Silver readings of chosen sensors in [start, end)."""
     return S.sensor_history(silver(spark, folder), sensor_ids, start, end)
 
 
 def sensor_data_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sensor in the registry or in silver, with metadata, time span, count and value range."""
     return S.data_catalog(silver(spark, folder), registry(spark, folder))
 
 
 def sensor_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality shares and completeness per sensor and arrival day."""
     return S.quality_indicator(bronze(spark, folder), registry(spark, folder))
 
 
 def sensor_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver readings outside their registered sensor's range, with the excess."""
     return S.out_of_range(silver(spark, folder), registry(spark, folder))
 
 
 def sensor_silence_gaps(spark: SparkSession, folder: str, min_gap_seconds: float = 600.0) -> DataFrame:
+    """Periods longer than ``min_gap_seconds`` without a silver reading, per sensor."""
     return S.silence_gaps(silver(spark, folder), min_gap_seconds)
 
 
 def sensor_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly count, mean, minimum and maximum per sensor."""
     return S.hourly_stats(silver(spark, folder))
 
 
 def sensor_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate daily median and 95th percentile per sensor."""
     return S.daily_quantiles(silver(spark, folder))
 
 
 def sensor_latest_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recent silver reading per sensor."""
     return S.latest_value(silver(spark, folder))
 
 
 def sensor_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay per sensor and event day, to size buffers and watermarks."""
     return S.arrival_lag(classified(spark, folder))
 
 

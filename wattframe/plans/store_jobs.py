@@ -20,26 +20,32 @@ def statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_store_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's response status and body, replayed in seq order."""
     return KS.replay(_requests(spark, folder)).select("seq", "bucket_key", "method", "status", "response_body")
 
 
 def keyed_store_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys and values left after the last request."""
     return KS.snapshot(_requests(spark, folder))
 
 
 def request_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and duration sum and mean per ten-second bucket, path, method and status."""
     return KS.duration_metrics(statuses(spark, folder))
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per status and ten-second bucket."""
     return KS.status_counts(statuses(spark, folder))
 
 
 def endpoint_error_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of 5xx responses per path and method."""
     return KS.endpoint_error_share(statuses(spark, folder))
 
 
 def request_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate hourly duration percentiles per path, method and status."""
     return KS.duration_quantiles(statuses(spark, folder))
 
 
