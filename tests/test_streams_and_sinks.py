@@ -285,3 +285,25 @@ def test_gold_view_order_and_text(spark):
     assert [(r.minute_window, r.sensor_id) for r in rows] == [
         ("2026-02-02 10:00:00.000000", "a"), ("2026-02-02 10:00:00.000000", "b"), ("2026-02-02 10:01:00.000000", "a")]
     assert spark.table("gold_minutes_test").count() == 3
+
+
+def test_replayed_micro_batches_do_not_double_count(spark, scratch):
+    flows = spark.createDataFrame(
+        [(T0 + timedelta(minutes=i), 1.0 * i, 2.0, 3.0, 4.0, 0.0, 0.0, 0.0, 0.0, 1.0) for i in range(90)],
+        "ts timestamp, " + ", ".join(f"{c} double" for c in FL.FLOW_COLUMNS),
+    )
+    table = os.path.join(scratch, "hourly")
+    SF.write_hourly_partial(flows.where("ts < '2026-02-02 10:45:00'"), 0, table)
+    SF.write_hourly_partial(flows.where("ts >= '2026-02-02 10:45:00'"), 1, table)
+    SF.write_hourly_partial(flows.where("ts >= '2026-02-02 10:45:00'"), 1, table)  # a retried batch
+    got = sorted((r.hour_start, r.messages, r.AT_CH_MWh) for r in SF.hourly_table(spark, table).collect())
+    assert got == sorted((r.hour_start, r.messages, r.AT_CH_MWh) for r in FL.hourly_sums(flows).collect())
+
+    statuses = spark.createDataFrame(
+        [(T0 + timedelta(seconds=i), "/metrics", "GET", 200, 0.5) for i in range(30)],
+        "ts timestamp, path string, method string, status int, duration_s double",
+    )
+    mtable = os.path.join(scratch, "metrics")
+    SR.write_metrics_partial(statuses, 0, mtable)
+    SR.write_metrics_partial(statuses, 0, mtable)  # a retried batch
+    assert sum(r.requests for r in SR.metrics_table(spark, mtable).collect()) == 30

@@ -23,14 +23,19 @@ PARTIAL_SCHEMA = (
 )
 
 
+def write_hourly_partial(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Write one micro-batch's hourly sums; a replayed batch overwrites its own folder."""
+    hourly = FL.hourly_sums(batch).withColumn("date", F.to_date("hour_start"))
+    hourly.write.mode("overwrite").partitionBy("date").parquet(f"{table}/batch_id={int(batch_id)}")
+
+
 def stream_flow_hourly(messages: DataFrame, table: str, checkpoint: str, dedupe_delay: str = "1 hour",
                        available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Append per-batch hourly partial sums of the parsed feed to ``table``."""
     valid, _ = FL.parse_flow_messages(messages.withWatermark("arrival_ts", dedupe_delay))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hourly = FL.hourly_sums(batch).withColumn("date", F.to_date("hour_start"))
-        hourly.write.mode("overwrite").partitionBy("date").parquet(f"{table}/batch_id={int(batch_id)}")
+        write_hourly_partial(batch, batch_id, table)
 
     writer = valid.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

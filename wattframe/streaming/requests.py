@@ -61,16 +61,21 @@ def status_stream(requests: DataFrame, delete_ok_status: int = 500) -> DataFrame
     )
 
 
+def write_metrics_partial(batch: DataFrame, batch_id: int, table: str, every_seconds: int = 10) -> None:
+    """Write one micro-batch's partial metric sums; a replayed batch overwrites its own folder."""
+    partial = batch.groupBy(floor_to_seconds(F.col("ts"), every_seconds).alias("window_start"), "path", "method", "status").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("duration_s").alias("duration_sum"), F.count("duration_s").alias("duration_n")
+    )
+    partial.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+
+
 def stream_request_metrics(requests: DataFrame, table: str, checkpoint: str, every_seconds: int = 10,
                            available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Append per-batch partial duration metrics to ``table`` (one folder per batch id)."""
     statuses = status_stream(requests)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(floor_to_seconds(F.col("ts"), every_seconds).alias("window_start"), "path", "method", "status").agg(
-            F.count(F.lit(1)).alias("requests"), F.sum("duration_s").alias("duration_sum"), F.count("duration_s").alias("duration_n")
-        )
-        partial.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+        write_metrics_partial(batch, batch_id, table, every_seconds)
 
     writer = statuses.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
