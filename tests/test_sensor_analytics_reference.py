@@ -145,3 +145,26 @@ def test_history(spark, case):
     want = sorted((s, t, v) for s, t, v, _, _ in ref["silver"] if s == "tmp-00-00000" and lo <= t < hi)
     got = sorted((r.sensor_id, r.timestamp, r.value) for r in J.sensor_history(spark, folder).collect())
     assert got == want
+
+
+def test_quality_daily(spark, case):
+    from datetime import datetime as dt
+
+    folder, ref, reg = case
+    groups = defaultdict(list)
+    for sid, ts, v, fname, _ in ref["bronze"]:
+        if sid is not None:
+            groups[(sid, dt.strptime(fname[5:13], "%Y%m%d").date())].append((ts, v))
+    got = {(r.sensor_id, r.day): r for r in J.sensor_quality_daily(spark, folder).collect()}
+    assert got.keys() == groups.keys()
+    for (sid, day), g in groups.items():
+        lo, hi = (reg[sid][4], reg[sid][5]) if sid in reg else (0.0, 100.0)
+        n = len(g)
+        r = got[(sid, day)]
+        assert r.rows == n
+        assert _close(r.null_share, sum(1 for t, v in g if t is None or v is None or math.isnan(v)) / n)
+        assert _close(r.negative_share, sum(1 for _, v in g if v is not None and v < 0) / n)
+        assert _close(r.out_of_range_share, sum(1 for _, v in g if v is not None and (v < lo or v > hi)) / n)
+        assert _close(r.duplicate_share, (n - len(set(g))) / n)
+        seconds = {t.replace(microsecond=0) for t, _ in g if t is not None and t.date() == day}
+        assert _close(r.completeness, len(seconds) / 86400)
