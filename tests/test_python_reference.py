@@ -159,3 +159,13 @@ def test_minute_stream_emits_closed_windows(spark, folder):
     got = {(r.sensor_id, r.minute_window): (r.avg_temperature, r.records_per_minute) for r in stream_jobs.sensor_minute_stream(spark, folder).collect()}
     assert got.keys() == want.keys()
     assert all(_close(got[k][0], want[k][0]) and got[k][1] == want[k][1] for k in want)
+
+
+def test_parse_flow_messages_rows(spark, folder):
+    cols = ("AT_CH_MWh", "DE_CH_MWh", "FR_CH_MWh", "IT_CH_MWh", "CH_AT_MWh", "CH_DE_MWh", "CH_FR_MWh", "CH_IT_MWh", "Nettoimport")
+    want = sorted((ts, tuple(vals[c] for c in cols)) for ts, vals in P.parsed_flow_messages(folder))
+    got = sorted((r.ts, tuple(r[c] for c in cols)) for r in flow_jobs.parse_flow_messages(spark, folder).collect())
+    assert len(got) == len(want)
+    for (ta, va), (tb, vb) in zip(got, want):
+        assert ta == tb
+        assert all(_close(a, b) for a, b in zip(va, vb))
