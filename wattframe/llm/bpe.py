@@ -22,6 +22,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattframe.llm.byte_hashes import gather
+
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SHORT = 64  # bytes; longer words keep their pairs in a heap
 NEVER = 1 << 30
@@ -36,13 +38,6 @@ def byte_letters() -> list[str]:
     return [chr(b if b in visible else next(hidden)) for b in range(256)]
 
 
-def gather(flat: np.ndarray, starts: np.ndarray, picked: np.ndarray) -> np.ndarray:
-    """The pieces ``picked`` of ``flat``, which begin at ``starts``, one after another."""
-    sizes = starts[picked + 1] - starts[picked]
-    ends = np.cumsum(sizes)
-    return flat[np.arange(sizes.sum()) + np.repeat(starts[picked] - ends + sizes, sizes)]
-
-
 class Numbers(dict):
     """Gives every new key the next number."""
 

@@ -90,11 +90,12 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest
 
     Texts are equal if they are the same after white space is normalized; null
     is empty, and all empty texts are equal.  Of equal texts the row with the
-    smallest key stays, which must be a unique integer.  An empty table gives
-    an empty result.  Texts that share a digest but differ stay apart.
+    smallest key stays, which must be a unique integer; rows without one are
+    left out.  An empty table gives an empty result.  Texts that share a digest
+    but differ stay apart.
     """
     spark = docs.sparkSession
-    arrivals = docs.select(F.col(key).cast("bigint").alias("id"), normalized(F.col(text)).alias("body"))
+    arrivals = docs.select(F.col(key).cast("bigint").alias("id"), normalized(F.col(text)).alias("body")).where("id is not null")
     hashed = arrivals.select("id", digest(F.col("body")).alias("digest"), sha256(F.col("body")).alias("text_sha256"), F.input_file_name().alias("locator"))
     entries, log = stored_with_path(hashed, "arrivals")
     digests = spark.createDataFrame([], DIGESTS)

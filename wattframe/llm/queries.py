@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattframe.llm import bpe, decontamination, exact_dedup, language_id, secret_scan, sharding, url_rules
+from wattframe.llm import (
+    bpe, decontamination, exact_dedup, language_id, lm_scoring, near_duplicates, repeated_passages, secret_scan, sharding, url_rules,
+)
 from wattframe.llm.common import held_out, read_corpus_table, stored
 from wattframe.session import scratch_path
 
@@ -52,6 +54,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(read_corpus_table(spark, folder, "documents"))
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes and more that occur earlier."""
+    left = repeated_passages.remove_repeats(read_corpus_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Put every document into one of 16 shards of nearly equal bytes, and number the documents of each."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -75,6 +84,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", out.alias("held_out"), language_id.detected(F.col("text"), model).alias("found")).select("doc_id", "held_out", "found.*")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model of four fifths of them."""
+    docs, out = read_corpus_table(spark, folder, "documents"), held_out(F.col("doc_id"), 5, 1)
+    scored = lm_scoring.score_texts(docs, ~out)
+    return scored.select("doc_id", held_out(F.col("doc_id"), 5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_duplicates.link_near_duplicates(read_corpus_table(spark, folder, "documents"), n=3, percent=90)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts, a digest of the plain patterns' spans, all spans, and how many look live."""
     docs = read_corpus_table(spark, folder, "documents")
