@@ -16,17 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattframe.llm.byte_hashes import gather, pieces, shingle_hashes, texts_of, word_hashes
+from wattframe.llm.blocks import BLOCK_BYTES, answered, corpus_totals, in_blocks
+from wattframe.llm.byte_hashes import gather, joined_hashes, mixed, pieces, shingle_hashes, texts_of, word_hashes
 from wattframe.llm.common import broadcast_up_to, stored
 from wattframe.llm.components import components
 
-COUNTERS, PART = 1 << 18, 1 << 12
+COUNTED = ~np.uint64((1 << 24) - 1)  # bits by which shingles are counted; the counts only order them
 BLOCK = 1_000_000  # shingles searched in one task
 ANCHORS = 32
 LONG_LISTS = 0.0085  # weight of the logarithm in DivideSkip's number of long lists
 
 
-def shingled(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def shingled(batch: pa.RecordBatch | pa.Table, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Ranges of the batch's rows with their texts' shingles and how many each has."""
     data, offsets = texts_of(batch.column("body"))
     for start, stop in pieces(offsets):
@@ -34,66 +35,49 @@ def shingled(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray,
         yield slice(start, stop), *shingle_hashes(*word_hashes(data[own[0] : own[-1]], own - own[0]), n)
 
 
-def counter_of(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+def block_shingles(rows: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
+    found = [(shingles, sizes) for _, shingles, sizes in shingled(rows, n)]
+    return np.concatenate([s for s, _ in found]), np.concatenate([k for _, k in found])
 
 
-def shingle_counters(texts: DataFrame, n: int) -> np.ndarray:
-    """Counts of all documents' shingles in a fixed number of counters, 1 MB whatever the corpus.
+def profiles(texts: DataFrame, n: int, percent: int, block_bytes: int) -> DataFrame:
+    """Per document the size of its shingle set, a 128-bit digest of the set, and keys that similar documents share.
 
-    Shingles that many documents share stand out of the others in their
-    counter, which is all that a good order needs; any order gives right results.
+    Put shingles in one order for all documents, those of the fewest documents
+    first.  Each of two similar sets misses at most ``100 - percent`` % of its
+    own shingles in the other, so among one more than that of its first ones
+    there is one that both have.  Only those that other documents have too are
+    kept, each with the two size classes in which a similar set can be.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, shingles, _ in shingled(batch, n):
-                totals += np.bincount(counter_of(shingles), minlength=COUNTERS)
-        parts = totals.reshape(-1, PART)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()), "counts": [p.tobytes() for p in parts]})
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
-        return pd.DataFrame({"part": rows["part"][:1], "counts": [total.tobytes()]})
-
-    schema = "part int, counts binary"
-    parts = texts.mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema).collect()
-    out = np.zeros((COUNTERS // PART, PART), np.int64)
-    for row in parts:
-        out[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return out.ravel()
-
-
-def profiles(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document the size of its shingle set, a 128-bit digest of the set, and its rarest shingles.
-
-    If two sets are similar enough, each misses at most ``100 - percent`` % of its
-    own shingles in the other, so one more than that of its first shingles, in
-    an order that holds for all, must include a shared one.
-    """
-    counters = texts.sparkSession.sparkContext.broadcast(shingle_counters(texts, n))
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, shingles, sizes in shingled(batch, n):
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                order = np.lexsort((shingles, counters.value[counter_of(shingles)], owner))
-                starts = np.cumsum(sizes) - sizes
-                first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
-                place = np.arange(len(shingles)) - np.repeat(starts, sizes)
-                rare = shingles[order][place < np.repeat(first, sizes)]
-                sums = np.append(np.uint64(0), np.cumsum(shingles))
-                squares = np.append(np.uint64(0), np.cumsum(shingles * (shingles | np.uint64(1)) ^ (shingles >> np.uint64(32))))
-                yield pa.RecordBatch.from_pydict({
-                    "doc": batch.column("doc")[rows],
-                    "n_shingles": pa.array(sizes, pa.int64()),
-                    "digest_a": (sums[starts + sizes] - sums[starts]).view(np.int64),
-                    "digest_b": (squares[starts + sizes] - squares[starts]).view(np.int64),
-                    "rare": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first)), pa.int32()), rare.view(np.int64)),
-                })
-
-    return texts.mapInArrow(profile, "doc bigint, n_shingles bigint, digest_a bigint, digest_b bigint, rare array<bigint>")
+    blocks, number = in_blocks(texts, "doc", "body", block_bytes)
+    size_class = 1.001 * np.log(100 / percent)
+
+    def counted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(block_shingles(rows, n)[0] & COUNTED, return_counts=True)
+
+    def profile(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        shingles, sizes = block_shingles(rows, n)
+        held = shingles & COUNTED
+        documents = answered(answers)[np.searchsorted(np.unique(held), held)]
+        owner, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+        order = np.lexsort((shingles, documents, owner))
+        first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
+        rare = order[(np.arange(len(shingles)) - np.repeat(starts, sizes) < np.repeat(first, sizes)) & (documents[order] > 1)]
+        classes = (np.log(np.maximum(sizes, 1)) / size_class).astype(np.uint64)[owner[rare]]
+        keys = np.stack([joined_hashes(shingles[rare], classes), joined_hashes(shingles[rare], classes + np.uint64(1))], axis=1).ravel()
+        sums = np.append(np.uint64(0), np.cumsum(shingles))
+        others = np.append(np.uint64(0), np.cumsum(mixed(shingles)))
+        return pa.table({
+            "doc": rows["doc"],
+            "n_shingles": pa.array(sizes, pa.int64()),
+            "digest_a": (sums[starts + sizes] - sums[starts]).view(np.int64),
+            "digest_b": (others[starts + sizes] - others[starts]).view(np.int64),
+            "rare": pa.ListArray.from_arrays(pa.array(np.append(0, 2 * np.cumsum(np.bincount(owner[rare], minlength=len(sizes)))), pa.int32()), keys.view(np.int64)),
+        })
+
+    schema = "doc bigint, n_shingles bigint, digest_a bigint, digest_b bigint, rare array<bigint>"
+    answers = corpus_totals(blocks, counted, buckets=2 * number)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(profile, schema)
 
 
 def shingle_sets(texts: DataFrame, n: int) -> DataFrame:
@@ -206,7 +190,7 @@ def clusters(profile: DataFrame, block: int) -> DataFrame:
     )
 
 
-def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, block: int = BLOCK, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For every row of ``docs``: ``key``, n_shingles and component_id, the smallest key that it reaches through links.
 
     Two documents link when their sets of distinct ``n``-word shingles share at
@@ -217,7 +201,7 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     equal sets are searched once, through the first of them.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body")).where("doc is not null")
-    profile = stored(profiles(texts, n, percent), "profiles")
+    profile = stored(profiles(texts, n, percent, block_bytes), "profiles")
     digest = ["n_shingles", "digest_a", "digest_b"]
     equal = stored(profile.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc").alias("first")), "equal-sets")
     firsts = profile.join(broadcast_up_to(equal.select(F.col("first").alias("doc"))), "doc", "left_semi")

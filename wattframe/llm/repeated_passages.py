@@ -101,11 +101,12 @@ def stretches(rows: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     runs = {k: v[answered(answers)[np.searchsorted(keys, runs["hash"])] > 1] for k, v in runs.items()} if len(keys) else runs
     docs, block = rows["doc"].to_numpy()[runs["text"]], rows["block"][0].as_py()
     left = runs["anchor"] - (REACH - 1)
-    place = left[:, None] + np.arange(WIDTH)
-    shown = (place >= runs["first"][:, None]) & (place < runs["last"][:, None] + LENGTH)
-    columns = np.where(shown, data[np.clip(place, 0, len(data) - 1)], 0).astype(np.uint8) if len(docs) else np.empty((0, WIDTH), np.uint8)
-    first, last, start = runs["first"] - left, runs["last"] - left, offsets[runs["text"]]
-    key = np.concatenate([columns, first.astype(np.uint8)[:, None], last.astype(np.uint8)[:, None]], axis=1)
+    first, last, start = (runs["first"] - left).astype(np.uint8), (runs["last"] - left).astype(np.uint8), offsets[runs["text"]]
+    around = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(WIDTH, np.uint8)])
+    place = np.arange(WIDTH, dtype=np.uint8)
+    columns = np.lib.stride_tricks.sliding_window_view(around, WIDTH)[left + REACH]
+    columns *= (place >= first[:, None]) & (place < last[:, None] + np.uint8(LENGTH))
+    key = np.concatenate([columns, first[:, None], last[:, None]], axis=1)
     _, earliest = np.unique(np.ascontiguousarray(key).view(f"V{WIDTH + 2}").ravel(), return_index=True)
     sent = np.zeros(len(docs), bool)
     sent[earliest] = True
