@@ -31,9 +31,9 @@ def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYT
     return rows.repartition("block"), number
 
 
-def packed(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit keys with equal bytes side by side, which compress well."""
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their lowest bytes side by side and so on; sorted or small ones then compress well."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
@@ -54,7 +54,7 @@ def questions(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) ->
         "bucket": pa.array(own, pa.int32()),
         "block": pa.array([block] * len(own), pa.int32()),
         "keys": pa.array([packed(keys[edges[b] : edges[b + 1]]) for b in own], pa.binary()),
-        "counts": pa.array([counts[edges[b] : edges[b + 1]].astype(np.uint32).tobytes() for b in own], pa.binary()),
+        "counts": pa.array([packed(counts[edges[b] : edges[b + 1]]) for b in own], pa.binary()),
     })
 
 
@@ -62,9 +62,9 @@ def add_up(rows: pa.Table) -> pa.Table:
     """The totals over all blocks of one bucket's keys, for each block in the order in which it asked."""
     keys = [unpacked(k) for k in rows["keys"].to_pylist()]
     _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(at, np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"].to_pylist()])).astype(np.int64)
+    totals = np.bincount(at, np.concatenate([unpacked(c) for c in rows["counts"].to_pylist()])).astype(np.int64)
     parts = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"block": rows["block"], "bucket": rows["bucket"], "totals": pa.array([p.tobytes() for p in parts], pa.binary())})
+    return pa.table({"block": rows["block"], "bucket": rows["bucket"], "totals": pa.array([packed(p) for p in parts], pa.binary())})
 
 
 def corpus_totals(blocks: DataFrame, counted: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], buckets: int) -> DataFrame:
@@ -80,4 +80,4 @@ def answered(answers: pa.Table) -> np.ndarray:
     """A block's totals, in the order of its sorted keys."""
     order = np.argsort(answers["bucket"].to_numpy())
     parts = answers["totals"].to_pylist()
-    return np.concatenate([np.frombuffer(parts[i], np.int64) for i in order]) if parts else np.empty(0, np.int64)
+    return np.concatenate([unpacked(parts[i]).view(np.int64) for i in order]) if parts else np.empty(0, np.int64)

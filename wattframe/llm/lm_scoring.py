@@ -39,7 +39,7 @@ def text_tokens(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
 def states(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The state in which each token is read."""
     before = np.roll(tokens, 1)
-    before[(np.cumsum(counts) - counts)] = START
+    before[np.cumsum(counts) - counts] = START
     return before
 
 
@@ -81,15 +81,16 @@ def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str
 
     def read(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, counts = text_tokens(rows["body"])
-        before = states(tokens, counts)
-        pairs = joined_hashes(before, tokens)
-        keys, totals = np.unique(np.concatenate([tokens, pairs, [START]])), answered(answers)
-        single, pair, state = (totals[np.searchsorted(keys, x)] for x in (tokens, pairs, before))
+        begins = np.cumsum(counts) - counts
+        _, at = np.unique(np.concatenate([tokens, joined_hashes(states(tokens, counts), tokens), [START]]), return_inverse=True)
+        totals = answered(answers)[at]
+        single, pair = totals[: len(tokens)], totals[len(tokens) : -1]
+        state = np.roll(single, 1)
+        state[begins] = totals[-1]
         base = (single + 0.5) / normal
         # the failure arc costs what the state keeps for pairs; a state never seen in training has no other arc
         weight = np.where(state > 0, PAIR_WEIGHT, 0.0)
         arcs = np.log10((1 - weight) * base + weight * pair / np.maximum(state, 1))
-        begins = np.cumsum(counts) - counts
         return pa.table({
             "doc": rows["doc"],
             "n_tokens": counts,

@@ -57,8 +57,7 @@ def profiles(texts: DataFrame, n: int, percent: int, block_bytes: int) -> DataFr
 
     def profile(rows: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, sizes = block_shingles(rows, n)
-        held = shingles & COUNTED
-        documents = answered(answers)[np.searchsorted(np.unique(held), held)]
+        documents = answered(answers)[np.unique(shingles & COUNTED, return_inverse=True)[1]]
         owner, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
         order = np.lexsort((shingles, documents, owner))
         first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
