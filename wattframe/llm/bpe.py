@@ -16,10 +16,10 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.llm.byte_hashes import gather
@@ -27,7 +27,7 @@ from wattframe.llm.byte_hashes import gather
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SHORT = 64  # bytes; longer words keep their pairs in a heap
 NEVER = 1 << 30
-CACHED = 400_000  # stretches of text in a worker's memory, some 100 MB
+CACHED = 300_000  # stretches of text in a worker's memory, some 100 MB
 GROUP = 1 << 21  # characters whose new words are encoded together
 
 
@@ -197,16 +197,16 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def in_groups(texts: pd.Series) -> Iterator[list[str]]:
-    """The texts in order, in lists of some GROUP characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
+def in_groups(texts: list[str]) -> Iterator[slice]:
+    """Ranges of the texts that hold some GROUP characters each."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
         size += len(text)
         if size >= GROUP:
-            yield group
-            group, size = [], 0
-    yield group
+            yield slice(start, i + 1)
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
 
 
 @lru_cache(maxsize=2)
@@ -216,28 +216,27 @@ def tokenizer(file: str) -> WordBpe:
         return WordBpe(f.read())
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and the token ids (array of int) of every row's whole text; null and empty texts have none."""
-    docs.sparkSession.sparkContext.addFile(tokenizer_file)
-    name = tokenizer_file.rpartition("/")[2]
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = tokenizer(name)
-        for batch in texts:
-            yield pd.Series([ids for group in in_groups(batch) for ids in bpe.encode(group)], dtype=object)
+def encode_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
+    """``key`` and ids (array of int) of every row's whole text, and with ``decode`` the text that the ids stand for.
 
-    return docs.select(F.col(key), encode(F.coalesce(F.col(text), F.lit(""))).alias("ids"))
-
-
-def decoded_text(ids: Column, tokenizer_file: str) -> Column:
-    """The text of token ids that ``encode_documents`` gave."""
+    Null and empty texts have no ids and decode to an empty text.  Repeated
+    rows are encoded each.
+    """
+    docs.sparkSession.sparkContext.addFile(tokenizer_file)
     name = tokenizer_file.rpartition("/")[2]
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(name)
         for batch in batches:
-            yield pd.Series([bpe.decode(i.tolist()) for i in batch], dtype=object)
-
-    return decode(ids)
+            texts = batch.column("body").to_pylist()
+            for rows in in_groups(texts):  # small results, whatever the batch holds
+                ids = bpe.encode(texts[rows])
+                ends = np.cumsum([0, *map(len, ids)])
+                out = {"doc": batch.column("doc")[rows], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))}
+                if decode:
+                    out["decoded"] = pa.array([bpe.decode(i.tolist()) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(out)
+
+    rows = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decode
+    return rows.mapInArrow(encode, schema).withColumnRenamed("doc", key)

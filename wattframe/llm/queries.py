@@ -39,13 +39,12 @@ def word_tokenizer_file() -> str:
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again: number of tokens, and digests of the ids and the decoded text."""
-    file = tokenizer_file or word_tokenizer_file()
-    encoded = bpe.encode_documents(read_corpus_table(spark, folder, "documents"), file)
+    encoded = bpe.encode_documents(read_corpus_table(spark, folder, "documents"), tokenizer_file or word_tokenizer_file(), decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(F.col("ids"), file).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
