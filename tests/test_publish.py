@@ -1,6 +1,7 @@
 """Jobs that write their tables: outputs land where promised and read back whole."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -33,10 +34,11 @@ def test_flow_csv_round_trip(spark, data_dir, scratch):
     assert typed.where(F.col("ts").isNull()).count() == 0
 
 
-def test_release_drops_the_persisted_parse(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    n = sensor_jobs.sensor_silver_refine(spark, folder).count()
-    assert sensor_jobs.classified(spark, folder).storageLevel.useMemory
-    sensor_jobs.release(spark, folder)
-    assert spark.catalog.isCached is not None
-    assert sensor_jobs.sensor_silver_refine(spark, folder).count() == n
+def test_sensor_jobs_cache_nothing_and_see_files_added_from_outside(spark, data_dir, scratch):
+    table = os.path.join(scratch, "sensor_messages.parquet")
+    os.makedirs(table)
+    shutil.copy(os.path.join(data_dir, "sf0.001", "sensor_messages.parquet"), os.path.join(table, "a.parquet"))
+    before = sensor_jobs.sensor_silver_refine(spark, scratch).count()
+    shutil.copy(os.path.join(data_dir, "sf0.001", "sensor_messages.parquet"), os.path.join(table, "b.parquet"))
+    assert sensor_jobs.sensor_silver_refine(spark, scratch).count() == 2 * before > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

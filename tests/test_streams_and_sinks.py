@@ -4,6 +4,7 @@ import os
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from wattframe.operators import readings as R
@@ -307,3 +308,43 @@ def test_replayed_micro_batches_do_not_double_count(spark, scratch):
     SR.write_metrics_partial(statuses, 0, mtable)
     SR.write_metrics_partial(statuses, 0, mtable)  # a retried batch
     assert sum(r.requests for r in SR.metrics_table(spark, mtable).collect()) == 30
+
+
+@pytest.mark.parametrize("subset", ["odd", "sf0.001"])
+def test_flow_stream_counts_files_that_arrive_out_of_order(spark, scratch, data_dir, subset):
+    """Messages dealt at random over four files, one a trigger, total the same as in one batch, also after a restart."""
+    schema = "arrival_ts timestamp, payload binary"
+    messages = spark.read.schema(schema).parquet(os.path.join(data_dir, subset, "flow_messages.parquet"))
+    src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "hourly", "ckpt"))
+    for part in range(4):
+        dealt = messages.where(F.pmod(F.hash("payload", "arrival_ts") + F.lit(part), F.lit(4)) == 0)
+        dealt.union(dealt.limit(5)).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        if part % 2:
+            SF.stream_flow_hourly(stream, table, ckpt, available_now=True).awaitTermination()
+    valid, _ = FL.parse_flow_messages(messages)
+    want = {r["hour_start"]: r["messages"] for r in FL.hourly_sums(valid).collect()}
+    assert {r["hour_start"]: r["messages"] for r in SF.hourly_table(spark, table).collect()} == want
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_bundled_landing_files_are_rejected_by_minute(spark, scratch, data_dir, files):
+    """A bad line rejects its own landing minute, wherever that lies in a bundle."""
+    messages = spark.read.parquet(os.path.join(data_dir, "odd", "sensor_messages.parquet")).select("arrival_ts", "payload")
+    lines = R.landed_lines(messages)
+    bundles, store, ckpt = (os.path.join(scratch, n) for n in ("bundles", "store", "ckpt"))
+    L.write_bundles(lines, bundles, files)
+    SS.stream_medallion_lines(SS.read_bundles_stream(spark, bundles, 2), store, ckpt, available_now=True).awaitTermination()
+    classified = R.classify_lines(R.landed_docs(messages))
+    want = R.clean_readings(R.drop_rejected_files(classified, R.file_rejects(classified))).count()
+    assert M.Store(store).read(spark, "silver").count() == want > 0
+
+
+def test_half_written_run_is_invisible(spark, scratch):
+    msgs = spark.createDataFrame(_messages(50, seed=3), MSG_SCHEMA)
+    landing, store = os.path.join(scratch, "landing"), M.Store(os.path.join(scratch, "store"))
+    L.write_landing(R.landed_lines(msgs), landing)
+    M.run_lines(spark, L.read_landing(spark, landing), store, 1, T0)
+    rows = M.gold_table(spark, store.root).count()
+    store.write_run(store.read(spark, "gold").drop("run_id"), "gold", 2, partition_by="event_date")  # and no commit marker
+    assert M.gold_table(spark, store.root).count() == rows > 0

@@ -8,26 +8,24 @@ the executors' memory.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows allowed on a broadcast side.  Dimension rows here are narrow (ids, a few
-# numbers and short text), so two million rows stay well below the default
-# 8 GB broadcast ceiling and usually under a few hundred MB.
+# Bounds of a broadcast side: rows, and bytes of their values written out as JSON.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``side`` with a broadcast hint when it has at most ``max_rows`` rows.
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Return ``side`` with a broadcast hint when its rows and their bytes stay within the bounds.
 
-    The side is persisted (memory and disk, recomputable from lineage if an
-    executor is lost) and counted with a limit, so the check costs one pass
-    over the small side only.
+    The check reads at most ``max_rows`` rows and keeps nothing, so repeated
+    runs of a job leave no cached tables behind.
     """
-    side = side.persist(StorageLevel.MEMORY_AND_DISK)
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+    size = F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in side.columns]))).cast("bigint"))
+    rows, size = side.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return F.broadcast(side) if rows <= max_rows and (size or 0) <= max_bytes else side
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:

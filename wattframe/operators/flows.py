@@ -284,15 +284,16 @@ def forecast_backtest(net: DataFrame, horizon: int = 7, lookback: int = 28, min_
 KWH_FIELDS = tuple(c.replace("_MWh", "_kWh") for c in MEASURE_COLUMNS)
 
 
-def parse_flow_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_flow_messages(messages: DataFrame, repeats: bool = True) -> tuple[DataFrame, DataFrame]:
     """Per-second kWh messages -> rows in the hourly file's MWh schema, and the invalid messages.
 
-    Exact repeated messages (same arrival and payload) count once.  A message
+    Exact repeated messages (same arrival and payload) count once; pass
+    ``repeats=False`` where they have been removed already.  A message
     is valid when it is a UTF-8 JSON object whose ``Datetime`` is naive ISO
     text; each measure is its JSON number divided by 1000 (null otherwise).
     Returns ``(valid, invalid)``.
     """
-    distinct = messages.dropDuplicates(["arrival_ts", "payload"])
+    distinct = messages.dropDuplicates(["arrival_ts", "payload"]) if repeats else messages
     doc = J.strict_parse_json(J.utf8_text(F.col("payload")))
     parsed = distinct.withColumn("_doc", doc)
     d = F.col("_doc")

@@ -165,7 +165,9 @@ def select_series(assets: DataFrame, signals: DataFrame, raw_measurements: DataF
         chosen = chosen.where(F.col("signal_id").isin(list(signal_ids)))
     labels = chosen.join(names, "asset_id", "left").select("asset_id", "asset_name", "signal_id", "signal_name", "unit")
     labels = broadcast_if_small(labels)
-    meas = typed_measurements(raw_measurements.where(_time_range(start, end)))
+    # only the chosen signals' rows reach the shuffle that removes repeats
+    wanted = raw_measurements.where(_time_range(start, end)).join(broadcast_if_small(labels.select("signal_id").distinct()), "signal_id", "left_semi")
+    meas = typed_measurements(wanted)
     return meas.join(labels, "signal_id", "inner").select(
         "asset_id", "asset_name", "signal_id", "signal_name", "unit", "ts", "value"
     )

@@ -51,15 +51,13 @@ def _membership_sets(members: DataFrame) -> DataFrame:
 def total_overlap(members: DataFrame) -> DataFrame:
     """Users in every community, all users, and the percentage.
 
-    Works on the membership-set table (one row per distinct set), so the
-    unpartitioned window that finds all communities sees a handful of rows.
+    The number of communities is counted first; the rest is one aggregation
+    over the distinct membership sets.
     """
-    sets = _membership_sets(members)
-    everyone = F.size(F.array_distinct(F.flatten(F.collect_list("communities").over(Window.partitionBy()))))
-    sets = sets.withColumn("_c", everyone)
-    return sets.agg(
-        F.max("_c").cast("long").alias("communities"),
-        F.sum(F.when(F.size("communities") == F.col("_c"), F.col("users")).otherwise(F.lit(0))).alias("_all"),
+    everyone = members.agg(F.count_distinct("community")).first()[0]
+    return _membership_sets(members).agg(
+        F.lit(everyone).alias("communities"),
+        F.sum(F.when(F.size("communities") == everyone, F.col("users")).otherwise(F.lit(0))).alias("_all"),
         F.sum("users").alias("users_total"),
     ).select(
         F.coalesce(F.col("communities"), F.lit(0)).cast("long").alias("communities"),

@@ -61,6 +61,10 @@ class Store:
             df = df.where(F.col("run_id") < before_run)
         return df
 
+    def committed(self, spark: SparkSession, table: str) -> DataFrame:
+        """Rows of ``table`` from finished runs; what a running or broken run has written stays hidden."""
+        return self.read(spark, table).join(broadcast_if_small(self.read(spark, "runs").select("run_id")), "run_id", "left_semi")
+
     def write_run(self, df: DataFrame, table: str, run_id: int, partition_by: str | None = None) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
@@ -143,4 +147,4 @@ def run_lines(spark: SparkSession, lines: DataFrame, store: Store, run_id: int,
 
 
 def gold_table(spark: SparkSession, store_root: str) -> DataFrame:
-    return Store(store_root).read(spark, "gold").select("sensor_id", "minute_window", "avg_temperature", "records_per_minute")
+    return Store(store_root).committed(spark, "gold").select("sensor_id", "minute_window", "avg_temperature", "records_per_minute")

@@ -12,14 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.operators import readings as R
 from wattframe.operators import sensors as S
 from wattframe.functions.sizing import spread_small_scan
-from wattframe.session import ensure_utc
+from wattframe.session import ensure_utc, scratch_path
 from wattframe.sources.tables import read_table, write_table
 
 
@@ -35,19 +34,17 @@ def landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, folder: str) -> DataFrame:
-    """Classified landing lines, persisted so the reject list and the rows come from one parse.
+    """Classified landing lines of the log as it is now, parsed once and read back from a fresh shared folder.
 
-    The persisted rows are narrow (ids, times, values, reason, file name);
-    parsing JSON costs far more than keeping them (memory, spilling to
-    disk), and lost blocks are recomputed from lineage.  Jobs over the same
-    folder in one session share the persisted rows.
+    The reject list and the accepted rows both need them, and parsing JSON
+    costs far more than writing these narrow rows.  Nothing stays on the
+    executors, readers fetch only the columns that they use, and every call
+    sees files that were added since the last one.
     """
-    return R.classify_lines(landed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def release(spark: SparkSession, folder: str) -> None:
-    """Drop the persisted classified lines of ``folder`` (they are rebuilt on the next use)."""
-    classified(spark, folder).unpersist()
+    path = scratch_path(spark, "classified-lines")
+    lines = R.classify_lines(landed(spark, folder))
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:

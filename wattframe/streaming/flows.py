@@ -3,8 +3,9 @@
 Each micro-batch adds its partial hourly sums to a table, one folder per
 batch id (overwritten if the batch is replayed after a restart), partitioned
 by date.  Hourly and daily totals are sums over those partials, so late
-messages count however late they arrive, and exact repeats are removed with
-state bounded by a watermark on the arrival time.
+messages count however late they arrive and in whatever order files come.
+Exact repeats are removed by a digest of each message that the state store
+keeps for good, on disk with the RocksDB provider.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ def write_hourly_partial(batch: DataFrame, batch_id: int, table: str) -> None:
     hourly.write.mode("overwrite").partitionBy("date").parquet(f"{table}/batch_id={int(batch_id)}")
 
 
-def stream_flow_hourly(messages: DataFrame, table: str, checkpoint: str, dedupe_delay: str = "1 hour",
+def stream_flow_hourly(messages: DataFrame, table: str, checkpoint: str,
                        available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Append per-batch hourly partial sums of the parsed feed to ``table``."""
-    valid, _ = FL.parse_flow_messages(messages.withWatermark("arrival_ts", dedupe_delay))
+    distinct = messages.withColumn("digest", F.sha2("payload", 256)).dropDuplicates(["arrival_ts", "digest"]).drop("digest")
+    valid, _ = FL.parse_flow_messages(distinct, repeats=False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_hourly_partial(batch, batch_id, table)
