@@ -5,7 +5,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from wattframe.plans import asset_jobs, flow_jobs, member_jobs, sensor_jobs
+from wattframe.operators import readings
+from wattframe.plans import asset_jobs, flow_jobs, medallion, member_jobs, sensor_jobs
 
 
 def test_publish_jobs(spark, data_dir, scratch):
@@ -42,3 +43,34 @@ def test_sensor_jobs_cache_nothing_and_see_files_added_from_outside(spark, data_
     shutil.copy(os.path.join(data_dir, "sf0.001", "sensor_messages.parquet"), os.path.join(table, "b.parquet"))
     assert sensor_jobs.sensor_silver_refine(spark, scratch).count() == 2 * before > 0
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_log_load_takes_each_landing_file_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    store = medallion.Store(os.path.join(scratch, "store"))
+    tables = ("bronze", "bronze_files", "silver", "silver_files", "gold", "gold_minutes")
+    middle = sensor_jobs.messages(spark, folder).agg(F.expr("timestamp_micros(CAST((min(unix_micros(arrival_ts)) + max(unix_micros(arrival_ts))) / 2 AS BIGINT))")).first()[0]
+    sensor_jobs.load_log(spark, folder, store, now=middle)
+    early = {t: store.committed(spark, t).count() for t in tables}
+    sensor_jobs.load_log(spark, folder, store)
+    full = {t: store.committed(spark, t).count() for t in tables}
+    assert all(0 < early[t] < full[t] for t in tables)
+    sensor_jobs.load_log(spark, folder, store)
+    assert {t: store.committed(spark, t).count() for t in tables} == full
+    assert rows(store.committed(spark, "silver").select(*readings.SILVER_COLUMNS)) == rows(sensor_jobs.silver(spark, folder).select(*readings.SILVER_COLUMNS))
+    rejects = store.committed(spark, "rejects").drop("run_id").distinct()
+    assert rows(rejects) == rows(sensor_jobs.landing_file_rejects(spark, folder).select(*rejects.columns))
+    assert store.committed(spark, "bronze").join(rejects, "file_name").isEmpty()
+
+
+def test_stored_gold_is_sealed_by_cycle(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    by_cycle = readings.sealed_gold(sensor_jobs.silver_with_cycle(spark, folder))
+    got = sensor_jobs.sensor_medallion_cycle(spark, folder)
+    keys = ["sensor_id", "minute_window", "records_per_minute"]
+    assert rows(got.select(*keys)) == rows(by_cycle.select(*keys))
+    assert rows(sensor_jobs.sensor_gold_minutes(spark, folder).select(*keys)) == rows(readings.resample_mean(sensor_jobs.silver(spark, folder)).select(*keys))

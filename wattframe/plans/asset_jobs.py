@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattframe.operators import geo as G
 from wattframe.operators import grid_model as M
-from wattframe.session import ensure_utc
+from wattframe.session import ensure_utc, scratch_path
 from wattframe.sources.tables import read_table, write_table
 
 # Daily-mean limits per signal unit used by the outlier job by default.
@@ -33,8 +33,8 @@ def signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_model_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Integrity report of the asset, signal and measurement dumps."""
-    return M.import_report(_raw(spark, folder, "assets"), _raw(spark, folder, "signals"), _raw(spark, folder, "measurements"))
+    """Import the asset, signal and measurement dumps as typed tables; returns the report of their integrity."""
+    return publish_grid_model(spark, folder, scratch_path(spark, "grid-model"))
 
 
 def list_assets(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,25 +105,24 @@ def asset_flight_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_results_flatten(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
-    """One row per zone in stored lookup responses, with text in ``lang``."""
-    zones, _ = G.flatten_zone_results(_raw(spark, folder, "zone_responses"), lang)
-    return zones
+    """One row per zone in stored lookup responses, with text in ``lang``; bodies without zones go to a quarantine table."""
+    return publish_zone_results(spark, folder, scratch_path(spark, "zone-results"), lang)
 
 
-def publish_grid_model(spark: SparkSession, folder: str, out: str) -> None:
-    """Write typed assets, signals and measurements and the integrity report under ``out``."""
+def publish_grid_model(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write typed assets, signals and measurements and the integrity report under ``out``; returns the report."""
     raw_a, raw_s, raw_m = _raw(spark, folder, "assets"), _raw(spark, folder, "signals"), _raw(spark, folder, "measurements")
     write_table(M.typed_assets(raw_a), f"{out}/assets")
     write_table(M.typed_signals(raw_s), f"{out}/signals")
     write_table(M.typed_measurements(raw_m).withColumn("date", F.to_date("ts")), f"{out}/measurements", partition_by="date")
-    write_table(M.import_report(raw_a, raw_s, raw_m), f"{out}/report")
+    return write_table(M.import_report(raw_a, raw_s, raw_m), f"{out}/report")
 
 
-def publish_zone_results(spark: SparkSession, folder: str, out: str, lang: str = "en") -> None:
-    """Write flattened zone results and the quarantined response bodies under ``out``."""
+def publish_zone_results(spark: SparkSession, folder: str, out: str, lang: str = "en") -> DataFrame:
+    """Write flattened zone results and the quarantined response bodies under ``out``; returns the zones."""
     zones, quarantine = G.flatten_zone_results(_raw(spark, folder, "zone_responses"), lang)
-    write_table(zones, f"{out}/zones")
     write_table(quarantine, f"{out}/quarantine")
+    return write_table(zones, f"{out}/zones")
 
 
 # --- Reference SQL (DuckDB dialect) -----------------------------------------------

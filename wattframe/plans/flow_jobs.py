@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattframe.functions.sizing import spread_small_scan
 from wattframe.operators import flows as FL
-from wattframe.session import ensure_utc
+from wattframe.session import ensure_utc, scratch_path
 from wattframe.sources.tables import read_flow_csv, read_table, write_table
 
 
@@ -31,8 +31,8 @@ def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flow_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed hourly flows; rows with an unreadable time are left to the quarantine output."""
-    return typed_flows(spark, folder)
+    """Typed hourly flows, written as a table; rows with an unreadable time go to a quarantine table."""
+    return publish_flow_file(spark, read_table(spark, folder, "flow_hourly"), scratch_path(spark, "flow-file"))
 
 
 def flow_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,21 +96,21 @@ def net_import_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_flow_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid per-second flow messages in MWh (invalid ones are left to the quarantine)."""
-    return parsed_messages(spark, folder)
+    """Valid per-second flow messages in MWh, written as a table; invalid ones go to a quarantine table."""
+    return publish_flow_messages(spark, folder, scratch_path(spark, "flow-feed"))
 
 
 def flow_message_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly sums of the per-second flow feed."""
-    return FL.hourly_sums(parsed_messages(spark, folder))
+    """Hourly sums of the per-second flow feed, written as a table by date."""
+    return publish_hourly_flows(parsed_messages(spark, folder), scratch_path(spark, "flow-hours"))
 
 
-def publish_flow_file(spark: SparkSession, raw: DataFrame, out: str) -> None:
-    """Write typed flows to ``out/flows`` and rows with an unreadable time to ``out/quarantine``."""
+def publish_flow_file(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Write typed flows to ``out/flows`` and rows with an unreadable time to ``out/quarantine``; returns the flows."""
     ensure_utc(spark)
     typed, quarantine = FL.type_flows(raw)
-    write_table(typed, f"{out}/flows")
     write_table(quarantine, f"{out}/quarantine")
+    return write_table(typed, f"{out}/flows")
 
 
 def load_flow_csv(spark: SparkSession, csv_path: str, out: str) -> None:
@@ -118,13 +118,19 @@ def load_flow_csv(spark: SparkSession, csv_path: str, out: str) -> None:
     publish_flow_file(spark, read_flow_csv(spark, csv_path), out)
 
 
-def publish_flow_messages(spark: SparkSession, folder: str, out: str) -> None:
-    """Write parsed flow messages, their quarantine, and hourly sums partitioned by date under ``out``."""
+def publish_hourly_flows(messages: DataFrame, out: str) -> DataFrame:
+    """Write the hourly sums of parsed flow messages to ``out``, partitioned by date; returns them."""
+    return write_table(FL.hourly_sums(messages).withColumn("date", F.to_date("hour_start")), out, partition_by="date").drop("date")
+
+
+def publish_flow_messages(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write parsed flow messages, their quarantine, and hourly sums by date under ``out``; returns the messages."""
     ensure_utc(spark)
     valid, invalid = FL.parse_flow_messages(read_table(spark, folder, "flow_messages"))
-    write_table(valid, f"{out}/flows")
     write_table(invalid, f"{out}/quarantine")
-    write_table(FL.hourly_sums(valid).withColumn("date", F.to_date("hour_start")), f"{out}/hourly", partition_by="date")
+    flows = write_table(valid, f"{out}/flows")
+    publish_hourly_flows(flows, f"{out}/hourly")
+    return flows
 
 
 def country_monthly_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -85,13 +85,18 @@ def load_bronze(lines: DataFrame, store: Store, run_id: int, now: datetime) -> N
     the physical parts that loaded, so parts appended later still load.
     """
     classified = R.classify_lines(R.lines_to_docs(lines)).persist()
+    store_bronze(classified, store, run_id, now)
+    classified.unpersist()
+
+
+def store_bronze(classified: DataFrame, store: Store, run_id: int, now: datetime) -> None:
+    """Write the bronze rows, rejects and file ledger of classified lines (``file_name, path`` and reading fields)."""
     store.write_run(R.file_rejects(classified), "rejects", run_id)
-    bad = store.read(lines.sparkSession, "rejects").where(F.col("run_id") == run_id).select("file_name")
+    bad = store.read(classified.sparkSession, "rejects").where(F.col("run_id") == run_id).select("file_name")
     accepted = classified.join(broadcast_if_small(bad), "file_name", "left_anti")
     store.write_run(accepted.select("sensor_id", "timestamp", "value", "file_name", "path"), "bronze", run_id)
     files = accepted.select("path").distinct().withColumn("processed_at", F.lit(now).cast("timestamp"))
     store.write_run(files, "bronze_files", run_id)
-    classified.unpersist()
 
 
 def refine_silver(spark: SparkSession, store: Store, run_id: int, now: datetime, min_value: float = 0.0) -> None:
@@ -105,18 +110,25 @@ def refine_silver(spark: SparkSession, store: Store, run_id: int, now: datetime,
     store.write_run(R.new_file_entries(loaded, done, now), "silver_files", run_id)
 
 
-def seal_gold(spark: SparkSession, store: Store, run_id: int) -> None:
+def seal_gold(spark: SparkSession, store: Store, run_id: int, cycle: Column | None = None) -> None:
     """Gold step: aggregate this run's silver rows for minutes not sealed by earlier runs, then seal them.
 
     The minute ledger grows with history, and Spark does not prune partitions
     through an anti-join, so the ledger is read only for the event dates this
     run touches (a few calendar days, fetched as a short list).
+
+    A run that catches up on many landing files can seal as the regular cycles
+    would have: ``cycle`` then gives the cycle of a bronze row's landing file.
     """
-    new_rows = store.read(spark, "silver").where(F.col("run_id") == run_id).drop("run_id")
+    if cycle is None:
+        new_rows = store.read(spark, "silver").where(F.col("run_id") == run_id).drop("run_id")
+    else:
+        bronze = store.read(spark, "bronze").where(F.col("run_id") == run_id).drop("run_id")
+        new_rows = R.clean_readings(bronze).withColumns({"event_date": F.to_date("timestamp"), "cycle": cycle})
     dates = [r[0] for r in new_rows.select("event_date").distinct().collect()]
     sealed = store.read(spark, "gold_minutes", before_run=run_id).drop("run_id").where(F.col("event_date").isin(dates))
     fresh = R.unsealed_rows(new_rows, sealed)
-    gold = R.resample_mean(fresh).withColumn("event_date", F.to_date("minute_window"))
+    gold = (R.resample_mean(fresh) if cycle is None else R.sealed_gold(fresh)).withColumn("event_date", F.to_date("minute_window"))
     store.write_run(gold, "gold", run_id, partition_by="event_date")
     written = store.read(spark, "gold").where(F.col("run_id") == run_id)
     store.write_run(R.new_minute_entries(written), "gold_minutes", run_id, partition_by="event_date")
@@ -140,8 +152,13 @@ def run_increment(spark: SparkSession, landing: str, store_root: str, now: datet
 def run_lines(spark: SparkSession, lines: DataFrame, store: Store, run_id: int, now: datetime) -> None:
     """Run the three steps for a batch of landing lines (``file_name, path, line``) and commit the run."""
     load_bronze(lines, store, run_id, now)
+    finish_run(spark, store, run_id, now)
+
+
+def finish_run(spark: SparkSession, store: Store, run_id: int, now: datetime, cycle: Column | None = None) -> None:
+    """Carry a run's bronze rows on to silver and gold, and commit the run."""
     refine_silver(spark, store, run_id, now)
-    seal_gold(spark, store, run_id)
+    seal_gold(spark, store, run_id, cycle)
     marker = spark.range(1).select(F.lit(now).cast("timestamp").alias("finished_at"))
     store.write_run(marker, "runs", run_id)
 

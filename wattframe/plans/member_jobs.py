@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattframe.operators import members as MB
+from wattframe.session import scratch_path
 from wattframe.sources.tables import read_table, write_table
 
 
@@ -13,8 +14,8 @@ def _members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per community and user with the user's zip codes."""
-    return MB.member_directory(_members(spark, folder))
+    """One row per community and user with the user's zip codes, written as a table."""
+    return publish_member_directory(spark, folder, scratch_path(spark, "member-directory"))
 
 
 def total_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,9 +33,9 @@ def top_zip_codes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return MB.top_zip_codes(_members(spark, folder), k)
 
 
-def publish_member_directory(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the cleaned membership table, partitioned by community."""
-    write_table(MB.member_directory(_members(spark, folder)), out, partition_by="community")
+def publish_member_directory(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the cleaned membership table to ``out``; returns it."""
+    return write_table(MB.member_directory(_members(spark, folder)), out)
 
 
 # --- Reference SQL (DuckDB dialect) -----------------------------------------------

@@ -10,13 +10,14 @@ steps against landing files on storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.operators import readings as R
 from wattframe.operators import sensors as S
+from wattframe.plans import medallion as MD
 from wattframe.functions.sizing import spread_small_scan
 from wattframe.session import ensure_utc, scratch_path
 from wattframe.sources.tables import read_table, write_table
@@ -80,34 +81,63 @@ def silver_with_cycle(spark: SparkSession, folder: str, every_minutes: int = 2,
 
 # --- landing and bronze -------------------------------------------------------
 
+def load_log(spark: SparkSession, folder: str, store: MD.Store, now: datetime | None = None, by_cycle: bool = False) -> int:
+    """Bring a stored medallion up to date with the message log in one run; returns the run id.
+
+    Takes the landing files that the store's ledger does not list, among them
+    those rejected before, and with ``now`` only files at least two minutes
+    old.  ``by_cycle`` seals gold as two-minute cycles would have.
+    """
+    run_id, lines = store.next_run_id(spark), classified(spark, folder)
+    minute = R.minute_of(F.col("arrival_ts"))
+    cycle = None
+    if by_cycle:
+        first = F.lit(lines.agg(F.min(minute)).first()[0]).cast("timestamp")
+        cycle = R.cycle_of_file_minute(F.to_timestamp("file_name", R.LANDING_NAME_FORMAT), first, 2, 2)
+    if now is not None:
+        lines = lines.where(minute + F.expr("INTERVAL 3 MINUTES") <= F.lit(now).cast("timestamp"))
+    fresh = R.unprocessed_rows(lines.withColumn("path", F.col("file_name")), store.committed(spark, "bronze_files"))
+    loaded_at = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    MD.store_bronze(fresh, store, run_id, loaded_at)
+    MD.finish_run(spark, store, run_id, loaded_at, cycle)
+    return run_id
+
+
+def _stored_log(spark: SparkSession, folder: str, by_cycle: bool = False) -> MD.Store:
+    """A new stored medallion that holds the whole message log."""
+    store = MD.Store(scratch_path(spark, "medallion"))
+    load_log(spark, folder, store, by_cycle=by_cycle)
+    return store
+
+
 def land_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every UTF-8 message as one normalized JSON line, keyed by its UTC arrival-minute file."""
     return landed(spark, folder).select("file_name", F.to_json("doc").alias("line"))
 
 
 def landing_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing files rejected whole by the bronze load, with counts of bad lines by reason."""
-    return R.file_rejects(classified(spark, folder))
+    """Landing files rejected whole by the bronze load, with counts of bad lines by reason, written as a side table."""
+    return publish_landing_rejects(spark, folder, scratch_path(spark, "landing-rejects"))
 
 
 def sensor_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze rows: every line of every landing file without a bad line."""
-    return bronze(spark, folder).select(*R.BRONZE_COLUMNS)
+    """The stored bronze table: every line of every landing file without a bad line."""
+    return _stored_log(spark, folder).committed(spark, "bronze").select(*R.BRONZE_COLUMNS)
 
 
 def sensor_silver_refine(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver readings: complete, non-negative, numeric bronze rows without the file name."""
-    return silver(spark, folder).select(*R.SILVER_COLUMNS)
+    """The stored silver table: complete, non-negative, numeric bronze rows without the file name."""
+    return _stored_log(spark, folder).committed(spark, "silver").select(*R.SILVER_COLUMNS)
 
 
 def sensor_gold_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean and count per sensor and UTC minute over all silver readings."""
-    return R.resample_mean(silver(spark, folder))
+    """The stored gold table of a single run: mean and count per sensor and UTC minute over all silver readings."""
+    return MD.gold_table(spark, _stored_log(spark, folder).root)
 
 
 def sensor_medallion_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold as sealed by two-minute cycles replayed over the message history."""
-    return R.sealed_gold(silver_with_cycle(spark, folder))
+    """The stored gold table as two-minute cycles over the message history seal it."""
+    return MD.gold_table(spark, _stored_log(spark, folder, by_cycle=True).root)
 
 
 def gold_minute_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,8 +153,8 @@ def sensor_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 # --- registry and analytics ----------------------------------------------------
 
 def sensor_registry_load(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per registered sensor, with the default range where none is usable."""
-    return registry(spark, folder).select(*S.REGISTRY_COLUMNS)
+    """One typed row per registered sensor, with the default range where none is usable; also stored as received."""
+    return publish_registry(spark, folder, scratch_path(spark, "registry"))
 
 
 def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,13 +213,13 @@ def sensor_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return S.arrival_lag(classified(spark, folder))
 
 
-def publish_registry(spark: SparkSession, folder: str, out: str) -> None:
-    """Store the registry as received (``out/raw``) and typed (``out/typed``)."""
+def publish_registry(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Store the registry as received (``out/raw``) and typed (``out/typed``); returns the typed table."""
     ensure_utc(spark)
     write_table(read_table(spark, folder, "sensor_registry"), f"{out}/raw")
-    write_table(sensor_registry_load(spark, folder), f"{out}/typed")
+    return write_table(registry(spark, folder).select(*S.REGISTRY_COLUMNS), f"{out}/typed")
 
 
-def publish_landing_rejects(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the landing files the bronze load rejects, with counts by reason, to a side table."""
-    write_table(landing_file_rejects(spark, folder), out)
+def publish_landing_rejects(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the landing files the bronze load rejects, with counts by reason, to a side table; returns it."""
+    return write_table(R.file_rejects(classified(spark, folder)), out)

@@ -68,9 +68,10 @@ def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["flow_hourly"]).option("header", "true").option("mode", "PERMISSIVE").csv(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``df`` as Parquet, replacing what is at ``path``."""
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet, replacing what is at ``path``; returns the table as it was written."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
