@@ -300,16 +300,34 @@ def test_replayed_micro_batches_do_not_double_count(spark, scratch):
     got = sorted((r.hour_start, r.messages, r.AT_CH_MWh) for r in SF.hourly_table(spark, table).collect())
     assert got == sorted((r.hour_start, r.messages, r.AT_CH_MWh) for r in FL.hourly_sums(flows).collect())
 
-    statuses = spark.createDataFrame(
-        [(T0 + timedelta(seconds=i), "/metrics", "GET", 200, 0.5) for i in range(30)],
-        "ts timestamp, path string, method string, status int, duration_s double",
+    requests = spark.createDataFrame(
+        [(i, T0 + timedelta(seconds=i), "/metrics", "GET", None, 0.5) for i in range(30)],
+        "seq bigint, ts timestamp, path string, method string, bucket_key string, duration_s double",
     )
     mtable = os.path.join(scratch, "metrics")
-    SR.write_metrics_partial(statuses, 0, mtable)
-    SR.write_metrics_partial(statuses, 0, mtable)  # a retried batch
+    SR.add_requests(requests, 0, mtable)
+    SR.add_requests(requests, 0, mtable)  # a retried batch
     assert sum(r.requests for r in SR.metrics_table(spark, mtable).collect()) == 30
 
 
+@pytest.mark.parametrize("subset", ["odd", "sf0.001"])
+def test_request_metrics_do_not_depend_on_the_order_of_files(spark, scratch, data_dir, subset):
+    """Requests dealt at random over four files, one a trigger, give the batch metrics, with restarts and snapshots between."""
+    requests = spark.read.parquet(os.path.join(data_dir, subset, "store_requests.parquet"))
+    src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "metrics", "ckpt"))
+    for part in (2, 0, 3, 1):
+        requests.where(F.pmod(F.hash("seq"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        if part != 2:
+            SR.stream_request_metrics(stream, table, ckpt, seq_bucket=97, available_now=True).awaitTermination()
+            SR.snapshot_state(spark, table)
+
+    def rows(metrics):
+        return sorted((r.window_start, r.path, r.method, r.status, r.requests, round(r.duration_sum or 0, 6)) for r in metrics.collect())
+
+    assert rows(SR.metrics_table(spark, table)) == rows(KS.duration_metrics(KS.statuses(requests)))
+
+
 @pytest.mark.parametrize("subset", ["odd", "sf0.001"])
 def test_flow_stream_counts_files_that_arrive_out_of_order(spark, scratch, data_dir, subset):
     """Messages dealt at random over four files, one a trigger, total the same as in one batch, also after a restart."""
