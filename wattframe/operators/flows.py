@@ -369,3 +369,12 @@ def hourly_profile(flows: DataFrame, tz: str = ZURICH) -> DataFrame:
         F.avg("_exp").alias("mean_exports_mwh"),
         F.avg(F.col("_imp") - F.col("_exp")).alias("mean_net_mwh"),
     )
+
+
+def merge_sources(typed: DataFrame, hours: DataFrame) -> DataFrame:
+    """Typed flows of the file, and the feed's hourly sums for hours in which the file has no row at all."""
+    supplied = typed.select(F.date_trunc("hour", "ts").alias("hour_start")).distinct()
+    feed = hours.join(supplied, "hour_start", "left_anti")
+    return typed.select("ts", F.lit("file").alias("source"), *FLOW_COLUMNS).unionByName(
+        feed.select(F.col("hour_start").alias("ts"), F.lit("feed").alias("source"), *FLOW_COLUMNS)
+    )

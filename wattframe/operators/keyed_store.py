@@ -84,6 +84,19 @@ def snapshot(requests: DataFrame) -> DataFrame:
     return last.where(F.col("w.method") == "PUT").select("bucket_key", F.col("w.value").alias("value"), F.col("w.seq").alias("last_seq"))
 
 
+def versions(requests: DataFrame, seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
+    """Every value ever put, with the ``seq`` from which and the one until which it was current (null: it still is).
+
+    The next write is looked up by range of ``seq``, like statuses are, and
+    without bodies, which are fetched by the unique ``seq`` at the end.
+    """
+    writes = requests.where(F.col("bucket_key").isNotNull() & F.col("method").isin("PUT", "DELETE"))
+    backwards = writes.select("bucket_key", "method", "seq", (-F.col("seq")).alias("_back"))
+    ended = last_non_null_before(backwards, ["bucket_key"], "_back", F.col("seq"), F.floor(F.col("_back") / F.lit(seq_bucket)), "to_seq")
+    bodies = writes.where(F.col("method") == "PUT").select("seq", F.coalesce(F.col("body"), F.lit(b"").cast("binary")).alias("value"))
+    return ended.where(F.col("method") == "PUT").join(bodies, "seq").select("bucket_key", "value", F.col("seq").alias("from_seq"), "to_seq")
+
+
 def duration_metrics(statuses: DataFrame, every_seconds: int = 10) -> DataFrame:
     """Requests, duration sum and mean per time bucket, path, method and status."""
     return statuses.groupBy(

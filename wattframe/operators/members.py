@@ -36,6 +36,15 @@ def member_directory(members: DataFrame) -> DataFrame:
     )
 
 
+def unified_directory(members: DataFrame) -> DataFrame:
+    """One row per user of any community: the communities, all zip codes given, and whether these differ."""
+    merged = members.groupBy(user_of(F.col("user_key")).alias("user")).agg(
+        F.array_sort(F.collect_set("community")).alias("communities"),
+        F.array_sort(F.collect_set(clean_zip(F.col("zip")))).alias("zips"),
+    )
+    return merged.withColumn("zip_conflict", F.size("zips") > 1)
+
+
 def _membership_sets(members: DataFrame) -> DataFrame:
     """Users per distinct membership set: ``communities array<string>, users bigint``.
 

@@ -219,3 +219,22 @@ def arrival_lag(classified_messages: DataFrame, late_after_seconds: float = 120.
         F.max("_lag").alias("max_lag_s"),
         (F.count_if(F.col("_lag") > F.lit(late_after_seconds)) / F.count(F.lit(1))).alias("late_share"),
     )
+
+
+def type_daily(silver: DataFrame, gold: DataFrame, registry: DataFrame) -> DataFrame:
+    """Sensors, readings, sensor-minutes and value range per UTC day, type and unit.
+
+    Both tables are first reduced to a row per sensor and day.  The mean weighs
+    every sensor-minute alike, however many readings it has.
+    """
+    readings = silver.groupBy("sensor_id", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    minutes = gold.groupBy("sensor_id", F.to_date("minute_window").alias("day")).agg(
+        F.count(F.lit(1)).alias("minutes"), F.sum("avg_temperature").alias("total")
+    )
+    known = registry.select("sensor_id", "type", "unit")
+    return readings.join(minutes, ["sensor_id", "day"]).join(known, "sensor_id", "left").groupBy("day", "type", "unit").agg(
+        F.count(F.lit(1)).alias("sensors"), F.sum("readings").alias("readings"), F.min("low").alias("min_value"), F.max("high").alias("max_value"),
+        F.sum("minutes").alias("sensor_minutes"), (F.sum("total") / F.sum("minutes")).alias("mean_value"),
+    )

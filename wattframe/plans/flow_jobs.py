@@ -105,6 +105,12 @@ def flow_message_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return publish_hourly_flows(parsed_messages(spark, folder), scratch_path(spark, "flow-hours"))
 
 
+def flow_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly flows of the file, and of the live feed where the file has no such hour yet, written as a table."""
+    hours = FL.hourly_sums(parsed_messages(spark, folder))
+    return write_table(FL.merge_sources(typed_flows(spark, folder), hours), scratch_path(spark, "flow-history"))
+
+
 def publish_flow_file(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Write typed flows to ``out/flows`` and rows with an unreadable time to ``out/quarantine``; returns the flows."""
     ensure_utc(spark)

@@ -18,6 +18,11 @@ def member_directory(spark: SparkSession, folder: str) -> DataFrame:
     return publish_member_directory(spark, folder, scratch_path(spark, "member-directory"))
 
 
+def unified_user_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One identity per user over all communities, with conflicting zip codes flagged, written as a table."""
+    return write_table(MB.unified_directory(_members(spark, folder)), scratch_path(spark, "users"))
+
+
 def total_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Users in every community and their percentage of all users."""
     return MB.total_overlap(_members(spark, folder))
@@ -52,6 +57,15 @@ SELECT community, u AS "user", count(*) AS rows,
        coalesce(list_sort(list_distinct(list(z) FILTER (WHERE z IS NOT NULL))), []) AS zips
 FROM r GROUP BY 1, 2"""
 
+UNIFIED_USER_DIRECTORY = """
+WITH r AS (SELECT community, lower(trim(user_key)) AS u, NULLIF(trim(zip), '') AS z FROM community_members),
+d AS (
+  SELECT u AS "user", list_sort(list_distinct(list(community))) AS communities,
+         coalesce(list_sort(list_distinct(list(z) FILTER (WHERE z IS NOT NULL))), []) AS zips
+  FROM r GROUP BY 1
+)
+SELECT *, len(zips) > 1 AS zip_conflict FROM d"""
+
 TOTAL_OVERLAP = "WITH " + _MEMBERS + """,
 c AS (SELECT count(DISTINCT community) AS n FROM m),
 pu AS (SELECT u, count(*) AS k FROM m GROUP BY u)

@@ -213,6 +213,12 @@ def sensor_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return S.arrival_lag(classified(spark, folder))
 
 
+def sensor_type_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the kinds of sensor day by day, from the stored silver and gold tables."""
+    store = _stored_log(spark, folder)
+    return S.type_daily(store.committed(spark, "silver"), store.committed(spark, "gold"), registry(spark, folder))
+
+
 def publish_registry(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Store the registry as received (``out/raw``) and typed (``out/typed``); returns the typed table."""
     ensure_utc(spark)

@@ -29,6 +29,11 @@ def keyed_store_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return KS.snapshot(_requests(spark, folder))
 
 
+def keyed_store_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value the store ever held and the span of requests it was current for, to restore any past state."""
+    return KS.versions(_requests(spark, folder))
+
+
 def request_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and duration sum and mean per ten-second bucket, path, method and status."""
     return KS.duration_metrics(statuses(spark, folder))
@@ -79,6 +84,14 @@ FROM store_requests
 WHERE bucket_key IS NOT NULL AND method IN ('PUT', 'DELETE')
 QUALIFY row_number() OVER (PARTITION BY bucket_key ORDER BY seq DESC) = 1 AND method = 'PUT'"""
 
+KEYED_STORE_VERSIONS = """
+WITH w AS (
+  SELECT bucket_key, coalesce(body, ''::BLOB) AS value, method, seq AS from_seq,
+         lead(seq) OVER (PARTITION BY bucket_key ORDER BY seq) AS to_seq
+  FROM store_requests WHERE bucket_key IS NOT NULL AND method IN ('PUT', 'DELETE')
+)
+SELECT bucket_key, value, from_seq, to_seq FROM w WHERE method = 'PUT'"""
+
 REQUEST_DURATION = "WITH " + _REPLAY + """
 SELECT make_timestamp(CAST(floor(epoch_us(ts) / 10000000) AS BIGINT) * 10000000) AS window_start, path, method, status,
        count(*) AS requests, sum(duration_s) AS duration_sum, avg(duration_s) AS duration_mean
