@@ -5,7 +5,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from wattframe.operators import readings
+from wattframe.operators import flows, readings
 from wattframe.plans import asset_jobs, flow_jobs, medallion, member_jobs, sensor_jobs
 
 
@@ -74,3 +74,26 @@ def test_stored_gold_is_sealed_by_cycle(spark, data_dir):
     keys = ["sensor_id", "minute_window", "records_per_minute"]
     assert rows(got.select(*keys)) == rows(by_cycle.select(*keys))
     assert rows(sensor_jobs.sensor_gold_minutes(spark, folder).select(*keys)) == rows(readings.resample_mean(sensor_jobs.silver(spark, folder)).select(*keys))
+
+
+def test_flow_history_takes_feed_hours_only_where_the_file_has_none(spark):
+    hour = "timestamp '2026-02-02 0%d:00:00'"
+    zeros = ", ".join(f"CAST(%s AS double) AS {c}" for c in flows.FLOW_COLUMNS)
+
+    def table(name, values):
+        rows = [f"SELECT {hour % h} AS {name}, " + zeros.replace("%s", v) for h, v in values]
+        return spark.sql(" UNION ALL ".join(rows))
+
+    merged = flows.merge_sources(table("ts", [(1, "NULL"), (2, "5"), (2, "6")]), table("hour_start", [(1, "7"), (2, "8"), (3, "9")]))
+    assert sorted((r.ts.hour, r.source, r.AT_CH_MWh or 0) for r in merged.collect()) == [(1, "file", 0), (2, "file", 5), (2, "file", 6), (3, "feed", 9)]
+
+
+def test_sensor_types_by_day_add_up(spark, data_dir):
+    """Readings of all types are the silver readings; sensor-minutes and their mean follow from gold."""
+    folder = os.path.join(data_dir, "odd")
+    days = sensor_jobs.sensor_type_daily(spark, folder).toPandas()
+    gold = sensor_jobs.sensor_gold_minutes(spark, folder).toPandas()
+    assert days["readings"].sum() == gold["records_per_minute"].sum() > 0
+    assert days["sensor_minutes"].sum() == len(gold)
+    assert abs((days["mean_value"] * days["sensor_minutes"]).sum() - gold["avg_temperature"].sum()) < 1e-6 * len(gold)
+    assert not days.duplicated(["day", "type", "unit"]).any()

@@ -8,6 +8,7 @@ import pytest
 
 from tests.sensor_reference import pipeline, strict_json
 from wattframe.plans import sensor_jobs as J
+from wattframe.plans import stream_jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -33,7 +34,7 @@ def _canon(v):
 
 def test_landing_lines(spark, case):
     folder, ref = case
-    got = sorted((r.file_name, repr(_canon(strict_json(r.line)))) for r in J.land_sensor_messages(spark, folder).collect())
+    got = sorted((r.file_name, repr(_canon(strict_json(r.line)))) for r in stream_jobs.land_sensor_messages(spark, folder).collect())
     want = sorted((name, repr(_canon(doc))) for _, name, doc in ref["lines"])
     assert got == want
 

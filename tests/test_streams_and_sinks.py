@@ -366,3 +366,18 @@ def test_half_written_run_is_invisible(spark, scratch):
     rows = M.gold_table(spark, store.root).count()
     store.write_run(store.read(spark, "gold").drop("run_id"), "gold", 2, partition_by="event_date")  # and no commit marker
     assert M.gold_table(spark, store.root).count() == rows > 0
+
+
+def test_landing_account_names_every_message(spark, scratch):
+    """Made-up payloads: four that are strict JSON, three that are not, and one that is not UTF-8, alone in its minute."""
+    payloads = [b'{"id": "a"}', b' "text" ', b"null", b"1", b"", b"oops", b'{"a": NaN}']
+    rows = [(T0, p) for p in payloads] + [(T0, b"1"), (T0 + timedelta(minutes=1), b"\xff")]
+    src, landing, receipts = (os.path.join(scratch, n) for n in ("src", "landing", "receipts"))
+    for half in (rows[:4], rows[4:]):
+        spark.createDataFrame(half, MSG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    for _ in range(2):  # the second run restarts from the checkpoints
+        stream = spark.readStream.schema(MSG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        SS.stream_landing(stream, landing, os.path.join(scratch, "a"), available_now=True).awaitTermination()
+        SS.stream_receipts(stream, receipts, os.path.join(scratch, "b"), available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in SS.landing_account(spark, landing, receipts).collect())
+    assert got == [(T0, "msgs_20260202_1000.json", 8, 0, 8, 3), (T0 + timedelta(minutes=1), None, 1, 1, 0, 0)]

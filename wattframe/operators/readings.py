@@ -27,6 +27,7 @@ from wattframe.functions.timeparse import floor_to_seconds, naive_utc_timestamp
 
 # Landing file name of an arrival minute, e.g. msgs_20260202_1015.json (UTC).
 LANDING_NAME_FORMAT = "'msgs_'yyyyMMdd_HHmm'.json'"
+RECEIPT_SCHEMA = "arrival_minute timestamp, received bigint, dropped bigint, not_json bigint"
 # Reasons a landing line is bad, in the order they are tested.
 REJECT_REASONS = ("not_object", "bad_dt", "bad_value")
 
@@ -52,6 +53,17 @@ def landed_docs(messages: DataFrame) -> DataFrame:
     )
 
 
+def receipts(messages: DataFrame) -> DataFrame:
+    """Messages received per arrival minute, those dropped as not UTF-8, and those that are not strict JSON."""
+    text = J.trim_space(J.utf8_text(F.col("payload")))
+    read = fence(messages.select(minute_of(F.col("arrival_ts")).alias("arrival_minute"), text.alias("text")))
+    return read.groupBy("arrival_minute").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(F.col("text").isNull()).alias("dropped"),
+        F.count_if(F.col("text").isNotNull() & J.strict_parse_json(F.col("text")).isNull()).alias("not_json"),
+    )
+
+
 def landed_lines(messages: DataFrame) -> DataFrame:
     """Landing lines (``arrival_ts, file_name, line``): each document written compactly on one line."""
     return landed_docs(messages).select("arrival_ts", "file_name", F.to_json("doc").alias("line"))

@@ -110,11 +110,6 @@ def _stored_log(spark: SparkSession, folder: str, by_cycle: bool = False) -> MD.
     return store
 
 
-def land_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every UTF-8 message as one normalized JSON line, keyed by its UTC arrival-minute file."""
-    return landed(spark, folder).select("file_name", F.to_json("doc").alias("line"))
-
-
 def landing_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files rejected whole by the bronze load, with counts of bad lines by reason, written as a side table."""
     return publish_landing_rejects(spark, folder, scratch_path(spark, "landing-rejects"))
