@@ -379,5 +379,5 @@ def test_landing_account_names_every_message(spark, scratch):
         stream = spark.readStream.schema(MSG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
         SS.stream_landing(stream, landing, os.path.join(scratch, "a"), available_now=True).awaitTermination()
         SS.stream_receipts(stream, receipts, os.path.join(scratch, "b"), available_now=True).awaitTermination()
-    got = sorted(tuple(r) for r in SS.landing_account(spark, landing, receipts).collect())
+    got = sorted(tuple(r) for r in SS.landing_account(L.read_landing(spark, landing), receipts).collect())
     assert got == [(T0, "msgs_20260202_1000.json", 8, 0, 8, 3), (T0 + timedelta(minutes=1), None, 1, 1, 0, 0)]
