@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,16 @@ def test_languages_without_letters_or_training_rows(spark):
     model = language_id.train(docs)
     rows = docs.select("doc_id", language_id.detected(F.col("text"), model).alias("d")).select("doc_id", "d.*").collect()
     assert [(r["lang_pred"], r["score"], r["rejected"]) for r in rows] == [("und", 0.0, True)] * 3 + [("und", 0.0, False)]
+
+
+def test_texts_in_unlearned_languages_and_scripts_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    model = language_id.train(docs.where("lang <> 'de'"))
+    dutch = "De raad heeft gisteren besloten dat de nieuwe brug over de rivier pas volgend jaar wordt geopend, omdat het werk langer duurt dan gepland. "
+    russian = "Городской совет вчера решил, что новый мост через реку откроют только в следующем году, потому что работы длятся дольше. "
+    chinese = "市议会昨天决定，由于桥墩工程比计划时间更长，新桥要到明年才能通车。"
+    unlearned = [dutch * 10, russian, russian * 10, chinese, chinese * 10]
+    assert model.predict(pd.Series(unlearned))["rejected"].all()
+    rejected = docs.where("n_chars > 300").select("lang", language_id.detected(F.col("text"), model)["rejected"].alias("rejected"))
+    share = {r["german"]: r["share"] for r in rejected.groupBy((F.col("lang") == "de").alias("german")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert share[True] > 0.8 and share[False] < 0.01
