@@ -123,6 +123,16 @@ def test_secret_spans_equal_a_plain_scan(spark):
     assert {i: [s for *_, s in sorted(f)] for i, f in found.items()} == {i: s for i, t in enumerate(texts) if (s := spans_by_hand(t))}
 
 
+def test_copies_of_a_text_hide_no_leak_and_wide_use_by_one_owner_marks_an_example(spark):
+    # both keys are made up for this test
+    leaked, example = "Zq7" * 9, "Kd4" * 9
+    rows = [(1, f"key {leaked}", "a"), (2, f"key {leaked}", "b"), (3, f"key {leaked}", "c")] + [(10 + i, f"page {i}: {example}", "a") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    found = secret_scan.scan_secrets(docs, few_repositories=5).collect()
+    assert sorted((r["doc_id"], r["kind"], r["repositories"], r["owners"], r["live"]) for r in found) == [(i, "opaque", 1, 1, True) for i in (1, 2, 3)]
+    assert len(secret_scan.scan_secrets(docs, few_repositories=6).collect()) == 8
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     rows = {r["doc_id"]: r for r in queries.document_languages(spark, folder).collect()}

@@ -1,8 +1,9 @@
 """Find secrets in texts and tell live-looking ones from widely copied examples.
 
-A key printed in a manual turns up in the texts of many owners; a key that
-someone leaked turns up in one owner's texts.  So candidates are counted over
-the whole corpus by the distinct repositories and owners that hold them.
+A key printed in a manual turns up in many texts or those of many owners; a key
+that someone leaked turns up in a few texts of one owner.  So candidates are
+counted over the whole corpus by the distinct repositories and owners that hold
+them.  Copies of a text count once, since they say nothing about the key.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ BASE_KINDS = [
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])(?=[a-z0-9_-]{0,64}[A-Z])(?=[A-Z0-9_-]{0,64}[a-z])[A-Za-z0-9_-]{24,}", 0, 24)
 KINDS = [*BASE_KINDS, OPAQUE]
 FEW_OWNERS = 2
+FEW_REPOSITORIES = 100
 
 
 def matches(text: Column, number: int) -> Column:
@@ -39,45 +41,48 @@ def matches(text: Column, number: int) -> Column:
 
 
 def find_spans(docs: DataFrame, key: str, text: str, repository: str, owner: str) -> DataFrame:
-    """A row for every candidate: its document, kind, start and end in characters, and a hash of the secret."""
+    """A row for every candidate: its document, kind, start and end in characters, and hashes of the whole text and the secret."""
     body = F.col("body")
     rows = docs.select(
         F.col(key).alias("doc"), F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"), F.col(text).alias("body")
     )
     any_kind = reduce(Column.__or__, [body.rlike(pattern) for _, pattern, _, _ in KINDS])
-    found = rows.where(any_kind).withColumn("found", F.concat(*[F.when(body.rlike(KINDS[i][1]), matches(body, i)).otherwise(F.array()) for i in range(len(KINDS))]))
-    each = found.select("doc", "repository", "owner", F.posexplode("found").alias("n", "m")).select("doc", "repository", "owner", "n", "m.*")
+    found = rows.where(any_kind).withColumn("copy", F.xxhash64("body")).withColumn("found", F.concat(*[F.when(body.rlike(KINDS[i][1]), matches(body, i)).otherwise(F.array()) for i in range(len(KINDS))]))
+    each = found.select("doc", "repository", "owner", "copy", F.posexplode("found").alias("n", "m")).select("doc", "repository", "owner", "copy", "n", "m.*")
     so_far = Window.partitionBy("doc", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("before") + F.col("length")).over(so_far)
     least = F.element_at(F.array(*[F.lit(k[3]) for k in KINDS]), F.col("kind") + 1)
     return (
         each.withColumn("end", end)
         .where(F.length("secret") >= least)
-        .select("doc", "repository", "owner", "kind", (F.col("end") - F.col("length")).alias("start"), "end", F.xxhash64("secret").alias("secret"))
+        .select("doc", "repository", "owner", "copy", "kind", (F.col("end") - F.col("length")).alias("start"), "end", F.xxhash64("secret").alias("secret"))
     )
 
 
 def ownership(spans: DataFrame) -> DataFrame:
-    """In how many distinct repositories and owners each secret occurs.
+    """In how many distinct repositories and owners each secret occurs, where equal texts count for the first of theirs.
 
     Repeats within a repository collapse before anything is counted, so an
     example that fills the corpus reaches its final group as a few rows.
     """
-    held = spans.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
+    texts = spans.groupBy("secret", "copy").agg(F.min(F.struct("owner", "repository")).alias("first")).select("secret", "first.*")
+    held = texts.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
     by_owner = held.groupBy("secret", "owner").agg(F.count("*").alias("n"))
     return by_owner.groupBy("secret").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
 
 
-def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source", few_owners: int = FEW_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source", few_owners: int = FEW_OWNERS,
+                 few_repositories: int = FEW_REPOSITORIES) -> DataFrame:
     """``key``, kind, start, end, repositories, owners and live of every secret.
 
-    ``live`` marks secrets of fewer than ``few_owners`` owners; strings of kind
-    ``opaque`` are given only where they are live.  Offsets count characters
+    ``live`` marks secrets of fewer than ``few_owners`` owners and
+    ``few_repositories`` repositories, with copies of a text counted once;
+    strings of kind ``opaque`` are given only where they are live.  Offsets count characters
     and ends are exclusive.  Null and empty texts have no secrets; a null
     repository or owner counts as one of its own.  ``key`` must be unique.
     """
     spans = stored(find_spans(docs, key, text, repository, owner), "secret-spans")
-    judged = spans.join(ownership(spans), "secret").withColumn("live", F.col("owners") < few_owners)
+    judged = spans.join(ownership(spans), "secret").withColumn("live", (F.col("owners") < few_owners) & (F.col("repositories") < few_repositories))
     names = F.array(*[F.lit(k[0]) for k in KINDS])
     kept = judged.where(F.col("live") | (F.col("kind") < len(BASE_KINDS)))
     return kept.select(
