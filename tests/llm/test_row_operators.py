@@ -133,6 +133,16 @@ def test_copies_of_a_text_hide_no_leak_and_wide_use_by_one_owner_marks_an_exampl
     assert len(secret_scan.scan_secrets(docs, few_repositories=6).collect()) == 8
 
 
+def test_base64_secrets_are_found_whole_but_not_urls_and_paths(spark):
+    # all of these credentials are made up for this test
+    keys = ["q7Rt/Lw2+Xz9Kd4/mN8vB3/cH6jP1+sF5gT0/yU2e", "aB3dE6gH9jK2mN5pQ8sT1vW4/yZ7bC0+eF", "x" * 70 + "A1" * 3]
+    texts = [f"aws_secret_access_key = {keys[0]}\n", f"key: {keys[1]}== end", f"see {keys[2]}."]
+    others = ["https://example.com/Watch/x7Rt2Lw9/Kd4mN8vB3c/Index", "in src/main/java/MyProject/ClassName2 and", "/home/User/Documents/Reports/2024/Summary"]
+    docs = spark.createDataFrame([(i, t, f"o{i}") for i, t in enumerate(texts + others)], "doc_id int, text string, source string")
+    found = {(r["doc_id"], r["kind"], (texts + others)[r["doc_id"]][r["start"] : r["end"]]) for r in secret_scan.scan_secrets(docs).collect()}
+    assert found == {(0, "opaque", keys[0]), (1, "opaque", keys[1] + "=="), (2, "opaque", keys[2])}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     rows = {r["doc_id"]: r for r in queries.document_languages(spark, folder).collect()}

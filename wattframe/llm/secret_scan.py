@@ -22,8 +22,18 @@ BASE_KINDS = [
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
 #: Long strings of mixed letters and digits are secrets only if they belong to one owner.
-OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])(?=[a-z0-9_-]{0,64}[A-Z])(?=[A-Z0-9_-]{0,64}[a-z])[A-Za-z0-9_-]{24,}", 0, 24)
-KINDS = [*BASE_KINDS, OPAQUE]
+OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{24,}", 0, 24)
+#: The same with the + / = of base64, but not in a URL before its query.  The secret is what stands before the padding.
+ENCODED = (
+    "opaque",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])(?=[A-Za-z0-9_-]*+[+/=])"
+    r"(?<!:(?=//))(?<!://[^\s\"'<>?#=]{0,300})([A-Za-z0-9+/_-]{24,})(?:={1,2}(?![A-Za-z0-9+/_=-]))?",
+    1,
+    24,
+)
+#: Where letter case or digits set in.  Random strings have such a place every two or three characters, file paths hardly one a word.
+BREAK, BREAK_EVERY = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])", 6
+KINDS = [*BASE_KINDS, OPAQUE, ENCODED]
 FEW_OWNERS = 2
 FEW_REPOSITORIES = 100
 
@@ -52,11 +62,14 @@ def find_spans(docs: DataFrame, key: str, text: str, repository: str, owner: str
     so_far = Window.partitionBy("doc", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("before") + F.col("length")).over(so_far)
     least = F.element_at(F.array(*[F.lit(k[3]) for k in KINDS]), F.col("kind") + 1)
-    return (
-        each.withColumn("end", end)
-        .where(F.length("secret") >= least)
-        .select("doc", "repository", "owner", "copy", "kind", (F.col("end") - F.col("length")).alias("start"), "end", F.xxhash64("secret").alias("secret"))
-    )
+    encoded = F.col("kind") == KINDS.index(ENCODED)
+    path = F.col("secret").rlike("[+/]") & (F.regexp_count("secret", F.lit(BREAK)) * BREAK_EVERY < F.length("secret"))
+    spans = each.withColumn("end", end).where((F.length("secret") >= least) & ~(encoded & path)).withColumn("start", F.col("end") - F.col("length"))
+    # a piece of an encoded string is no secret of its own
+    before = Window.partitionBy("doc").orderBy("start", F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
+    inside = (F.col("kind") == KINDS.index(OPAQUE)) & (F.col("end") <= F.coalesce("encoded_end", F.lit(0)))
+    whole = spans.withColumn("encoded_end", F.max(F.when(encoded, F.col("end"))).over(before)).where(~inside)
+    return whole.select("doc", "repository", "owner", "copy", F.least("kind", F.lit(len(BASE_KINDS))).alias("kind"), "start", "end", F.xxhash64("secret").alias("secret"))
 
 
 def ownership(spans: DataFrame) -> DataFrame:
