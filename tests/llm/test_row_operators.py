@@ -93,13 +93,20 @@ def test_benchmark_items_are_found_by_exact_containment(spark):
                 if own:
                     own[rng.randrange(len(own))] = "changed"
             docs[10 * i + k] = prose(rng.randrange(200)) + own + prose(rng.randrange(200))
-    runs = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} if w else set()
-    want = {(d, i) for d, w in docs.items() for i, item in items.items() if runs(item) and len(runs(w) & runs(item)) >= 0.8 * len(runs(item)) - 1e-9}
+    runs = lambda w, most: {tuple(w[i : i + min(5, most)]) for i in range(len(w) - min(5, most) + 1)} if w else set()
+    want = {(d, i) for d, w in docs.items() for i, item in items.items() if item and len(runs(w, len(item)) & runs(item, len(item))) >= 0.8 * len(runs(item, len(item))) - 1e-9}
     table = lambda rows, names: spark.createDataFrame([(k, None if w is None else ", ".join(w).upper()) for k, w in rows.items()], names)
     rows = decontamination.find_contained(table(docs, "doc_id int, text string"), table(items, "item_id int, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in rows} == want and len(rows) == len(want) > 20
 
 
+def test_short_benchmark_items_and_scripts_without_spaces_are_found(spark):
+    items = spark.createDataFrame([(1, "Boiling point?"), (2, "水的沸点是多少度"), (3, "น้ำเดือดที่กี่องศา"), (4, "?!")], "item_id int, text string")
+    docs = [(1, "the boiling point of water"), (2, "boiling"), (3, "point boiling"), (4, "问：水的沸点是多少度？答：一百"), (5, "水的颜色是多少"), (6, "ถาม น้ำเดือดที่กี่องศา ตอบ")]
+    rows = decontamination.find_contained(spark.createDataFrame(docs, "doc_id int, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in rows) == [(1, 1, 1.0), (4, 2, 1.0), (6, 3, 1.0)]
+
+
 def spans_by_hand(text):
     """The plain patterns, applied by Python's own matcher."""
     found = []
