@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.llm import (
-    bpe, decontamination, exact_dedup, language_id, lm_scoring, near_duplicates, repeated_passages, secret_scan, sharding, url_rules,
+    bpe, decontamination, exact_dedup, language_id, lexical_search, lm_scoring, near_duplicates, repeated_passages, secret_scan, sharding, url_rules,
+    vector_search,
 )
 from wattframe.llm.common import held_out, read_corpus_table, stored
 from wattframe.session import scratch_path
@@ -110,3 +111,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         docs.select("doc_id").join(lists, "doc_id", "left").na.fill(0).na.fill("")
         .select("doc_id", "n_assign", "n_access", "n_hex", F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans", "n_live")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar embeddings of every hundredth one."""
+    return vector_search.top_k(read_corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents closest to each benchmark item by their words."""
+    return lexical_search.rank_documents(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))
