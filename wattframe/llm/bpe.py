@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.llm.byte_hashes import gather
+from wattframe.llm.common import give_back_memory
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SHORT = 64  # bytes; longer words keep their pairs in a heap
@@ -227,15 +228,19 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(name)
-        for batch in batches:
-            texts = batch.column("body").to_pylist()
-            for rows in in_groups(texts):  # small results, whatever the batch holds
-                ids = bpe.encode(texts[rows])
-                ends = np.cumsum([0, *map(len, ids)])
-                out = {"doc": batch.column("doc")[rows], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))}
-                if decode:
-                    out["decoded"] = pa.array([bpe.decode(i.tolist()) for i in ids], pa.string())
-                yield pa.RecordBatch.from_pydict(out)
+        try:
+            for batch in batches:
+                texts = batch.column("body").to_pylist()
+                for rows in in_groups(texts):  # small results, whatever the batch holds
+                    ids = bpe.encode(texts[rows])
+                    ends = np.cumsum([0, *map(len, ids)])
+                    out = {"doc": batch.column("doc")[rows], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))}
+                    if decode:
+                        out["decoded"] = pa.array([bpe.decode(i.tolist()) for i in ids], pa.string())
+                    yield pa.RecordBatch.from_pydict(out)
+        finally:
+            bpe.forget()
+            give_back_memory()
 
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     schema = f"doc {rows.schema['doc'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decode

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +49,11 @@ def ascii_lower(text: Column) -> Column:
 def held_out(key: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``key``, written as decimal text, leaves ``fold`` when divided by ``folds``."""
     return F.crc32(key.cast("string").cast("binary")) % folds == fold
+
+
+def give_back_memory() -> None:
+    """Return what a task has freed to the machine.  Its Python worker outlives it, and would keep that while it waits."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
