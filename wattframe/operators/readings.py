@@ -37,6 +37,11 @@ def landing_file_name(arrival_ts: Column) -> Column:
     return F.date_format(arrival_ts, LANDING_NAME_FORMAT)
 
 
+def file_minute() -> Column:
+    """The arrival minute that column ``file_name`` stands for."""
+    return F.to_timestamp("file_name", LANDING_NAME_FORMAT)
+
+
 def landed_docs(messages: DataFrame) -> DataFrame:
     """Normalize raw messages into landing documents.
 
@@ -123,18 +128,24 @@ def classify_lines(docs: DataFrame) -> DataFrame:
     ).drop("_t_doc", "_t_dt", "_t_micros", "_t_value", "_t_id", "_dt_text", "_micros", "_value", "_id"))
 
 
-def file_rejects(classified: DataFrame) -> DataFrame:
-    """One row per landing file with at least one bad line, with counts by reason.
+def file_counts(classified: DataFrame) -> DataFrame:
+    """The number of lines of every landing file, and of its bad lines by reason.
 
     Aggregates by file with a map-side partial aggregation, so the shuffle
     carries one row per file and task, not per line.
     """
     counts = [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]
-    return (
-        classified.groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("lines"), *counts)
-        .where(sum((F.col(r) for r in REJECT_REASONS), F.lit(0)) > 0)
-    )
+    return classified.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), *counts)
+
+
+def has_bad_lines() -> Column:
+    """Whether a row of ``file_counts`` has bad lines."""
+    return sum((F.col(r) for r in REJECT_REASONS), F.lit(0)) > 0
+
+
+def file_rejects(classified: DataFrame) -> DataFrame:
+    """One row per landing file with at least one bad line, with counts by reason."""
+    return file_counts(classified).where(has_bad_lines())
 
 
 def drop_rejected_files(classified: DataFrame, rejects: DataFrame, on_error: str = "file") -> DataFrame:

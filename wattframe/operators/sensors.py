@@ -57,11 +57,19 @@ def enrich_readings(readings: DataFrame, registry: DataFrame) -> DataFrame:
 def sensor_history(silver: DataFrame, sensor_ids: Sequence[str], start: datetime | str, end: datetime | str | None = None) -> DataFrame:
     """Readings of the chosen sensors with start <= timestamp < end (no upper bound when end is None).
 
-    Plain filters, so they reach the Parquet scan and prune event-date partitions.
+    Plain filters, so they reach the Parquet scan.  A table stored by
+    ``event_date`` is read for the days asked for only.
     """
-    cond = F.col("sensor_id").isin(list(sensor_ids)) & (F.col("timestamp") >= F.lit(start).cast("timestamp"))
+    first = F.lit(start).cast("timestamp")
+    cond = F.col("sensor_id").isin(list(sensor_ids)) & (F.col("timestamp") >= first)
+    by_date = "event_date" in silver.columns
+    if by_date:
+        cond = cond & (F.col("event_date") >= F.to_date(first))
     if end is not None:
-        cond = cond & (F.col("timestamp") < F.lit(end).cast("timestamp"))
+        last = F.lit(end).cast("timestamp")
+        cond = cond & (F.col("timestamp") < last)
+        if by_date:
+            cond = cond & (F.col("event_date") <= F.to_date(last))
     return silver.where(cond).select("sensor_id", "timestamp", "value")
 
 

@@ -41,6 +41,10 @@ SCHEMAS = {
     "gold": "sensor_id string, minute_window timestamp, avg_temperature double, records_per_minute int, run_id int, event_date date",
     "gold_minutes": "sensor_id string, minute_window timestamp, run_id int, event_date date",
     "runs": "finished_at timestamp, run_id int",
+    # the parsed message log, see message_log
+    "lines": "arrival_ts timestamp, file_name string, timestamp timestamp, reason string, sensor_id string, value double, run_id int, event_date date",
+    "landing_files": "file_name string, lines bigint, not_object bigint, bad_dt bigint, bad_value bigint, run_id int",
+    "log_files": "path string, modificationTime timestamp, length bigint, since int, run_id int",
 }
 
 
@@ -65,8 +69,18 @@ class Store:
         """Rows of ``table`` from finished runs; what a running or broken run has written stays hidden."""
         return self.read(spark, table).join(broadcast_if_small(self.read(spark, "runs").select("run_id")), "run_id", "left_semi")
 
+    def last_run(self, spark: SparkSession, table: str, before_run: int) -> int:
+        """The last run before ``before_run`` that wrote rows to ``table``, 0 if none did."""
+        return self.read(spark, table, before_run).agg(F.max("run_id")).first()[0] or 0
+
     def write_run(self, df: DataFrame, table: str, run_id: int, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        """Write a run's rows of ``table``.
+
+        Partitioned rows are dealt out by partition first, with large
+        partitions split and small ones together, so the number of files
+        follows the data and not tasks times partitions.
+        """
+        writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{self.path(table)}/run_id={run_id}")
@@ -100,18 +114,22 @@ def store_bronze(classified: DataFrame, store: Store, run_id: int, now: datetime
 
 
 def refine_silver(spark: SparkSession, store: Store, run_id: int, now: datetime, min_value: float = 0.0) -> None:
-    """Silver step: clean bronze rows of files not yet in the silver ledger; record every such file."""
+    """Silver step: clean bronze rows of files not yet in the silver ledger; record every such file.
+
+    Earlier runs may have stopped at bronze, so all runs since the last refined one are looked at.
+    """
     done = store.read(spark, "silver_files", before_run=run_id).select("path")
-    bronze = store.read(spark, "bronze").where(F.col("run_id") == run_id).drop("run_id")
+    fresh = F.col("run_id").between(store.last_run(spark, "silver_files", run_id) + 1, run_id)
+    bronze = store.read(spark, "bronze").where(fresh).drop("run_id")
     todo = R.unprocessed_rows(bronze, done)
     silver = R.clean_readings(todo, min_value).select(*R.SILVER_COLUMNS).withColumn("event_date", F.to_date("timestamp"))
     store.write_run(silver, "silver", run_id, partition_by="event_date")
-    loaded = store.read(spark, "bronze_files").where(F.col("run_id") == run_id)
+    loaded = store.read(spark, "bronze_files").where(fresh)
     store.write_run(R.new_file_entries(loaded, done, now), "silver_files", run_id)
 
 
 def seal_gold(spark: SparkSession, store: Store, run_id: int, cycle: Column | None = None) -> None:
-    """Gold step: aggregate this run's silver rows for minutes not sealed by earlier runs, then seal them.
+    """Gold step: aggregate silver rows since the last run that sealed, for minutes not sealed yet, then seal them.
 
     The minute ledger grows with history, and Spark does not prune partitions
     through an anti-join, so the ledger is read only for the event dates this
@@ -120,10 +138,11 @@ def seal_gold(spark: SparkSession, store: Store, run_id: int, cycle: Column | No
     A run that catches up on many landing files can seal as the regular cycles
     would have: ``cycle`` then gives the cycle of a bronze row's landing file.
     """
+    fresh_runs = F.col("run_id").between(store.last_run(spark, "gold_minutes", run_id) + 1, run_id)
     if cycle is None:
-        new_rows = store.read(spark, "silver").where(F.col("run_id") == run_id).drop("run_id")
+        new_rows = store.read(spark, "silver").where(fresh_runs).drop("run_id")
     else:
-        bronze = store.read(spark, "bronze").where(F.col("run_id") == run_id).drop("run_id")
+        bronze = store.read(spark, "bronze").where(fresh_runs).drop("run_id")
         new_rows = R.clean_readings(bronze).withColumns({"event_date": F.to_date("timestamp"), "cycle": cycle})
     dates = [r[0] for r in new_rows.select("event_date").distinct().collect()]
     sealed = store.read(spark, "gold_minutes", before_run=run_id).drop("run_id").where(F.col("event_date").isin(dates))
@@ -155,13 +174,37 @@ def run_lines(spark: SparkSession, lines: DataFrame, store: Store, run_id: int,
     finish_run(spark, store, run_id, now)
 
 
-def finish_run(spark: SparkSession, store: Store, run_id: int, now: datetime, cycle: Column | None = None) -> None:
-    """Carry a run's bronze rows on to silver and gold, and commit the run."""
-    refine_silver(spark, store, run_id, now)
-    seal_gold(spark, store, run_id, cycle)
+def finish_run(spark: SparkSession, store: Store, run_id: int, now: datetime, cycle: Column | None = None, layer: str = "gold") -> None:
+    """Carry bronze rows on as far as ``layer`` (bronze, silver or gold), and commit the run.
+
+    Later runs take up what was not carried on.
+    """
+    if layer in ("silver", "gold"):
+        refine_silver(spark, store, run_id, now)
+    if layer == "gold":
+        seal_gold(spark, store, run_id, cycle)
     marker = spark.range(1).select(F.lit(now).cast("timestamp").alias("finished_at"))
     store.write_run(marker, "runs", run_id)
 
 
+def run_report(spark: SparkSession, store: Store) -> DataFrame:
+    """What each finished run found due, loaded, rejected, added and sealed; a run that loaded nothing has its row too."""
+    count = F.count(F.lit(1))
+    tables = {
+        "bronze_files": [count.alias("files_loaded")],
+        "rejects": [count.alias("files_rejected")],
+        "bronze": [count.alias("bronze_rows")],
+        "silver": [count.alias("silver_rows")],
+        "gold": [count.alias("gold_rows"), F.sum("records_per_minute").alias("sealed_readings")],
+    }
+    report = store.read(spark, "runs")
+    for table, counts in tables.items():
+        report = report.join(store.read(spark, table).groupBy("run_id").agg(*counts), "run_id", "left")
+    return report.na.fill(0).select(
+        F.col("finished_at").alias("run_at"), (F.col("files_loaded") + F.col("files_rejected")).alias("files_due"), "files_loaded", "files_rejected",
+        "bronze_rows", "silver_rows", "gold_rows", (F.col("silver_rows") - F.col("sealed_readings")).alias("late_readings"),
+    )
+
+
 def gold_table(spark: SparkSession, store_root: str) -> DataFrame:
     return Store(store_root).committed(spark, "gold").select("sensor_id", "minute_window", "avg_temperature", "records_per_minute")

@@ -1,57 +1,38 @@
 """Sensor jobs over a folder of input tables (``sensor_messages``, ``sensor_registry``).
 
 Each job takes ``(spark, folder)`` and returns a DataFrame.  The landing step
-is computed in place (message -> landing file name and normalized line), so
-the batch jobs read the message log once and never materialize tiny landing
-files; ``wattframe.plans.medallion`` and ``wattframe.streaming`` run the same
-steps against landing files on storage.
+is computed in place (message -> landing file name and normalized line).  Each
+message is parsed once, by the first job that needs it (``message_log``).
+``wattframe.plans.medallion`` and ``wattframe.streaming`` run the same steps
+against landing files on storage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.operators import readings as R
 from wattframe.operators import sensors as S
+from wattframe.functions.sizing import broadcast_if_small
 from wattframe.plans import medallion as MD
-from wattframe.functions.sizing import spread_small_scan
+from wattframe.plans.message_log import ParsedLog, parsed_log
 from wattframe.session import ensure_utc, scratch_path
 from wattframe.sources.tables import read_table, write_table
 
-
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw message log."""
     ensure_utc(spark)
     return read_table(spark, folder, "sensor_messages")
 
 
-def landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing documents of the message log (``arrival_ts, file_name, doc``)."""
-    return R.landed_docs(spread_small_scan(messages(spark, folder).select("arrival_ts", "payload")))
-
-
-def classified(spark: SparkSession, folder: str) -> DataFrame:
-    """Classified landing lines of the log as it is now, parsed once and read back from a fresh shared folder.
-
-    The reject list and the accepted rows both need them, and parsing JSON
-    costs far more than writing these narrow rows.  Nothing stays on the
-    executors, readers fetch only the columns that they use, and every call
-    sees files that were added since the last one.
-    """
-    path = scratch_path(spark, "classified-lines")
-    lines = R.classify_lines(landed(spark, folder))
-    lines.write.parquet(path)
-    return spark.read.schema(lines.schema).parquet(path)
-
-
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows: the lines of landing files without a bad line."""
-    cl = classified(spark, folder)
-    return R.drop_rejected_files(cl, R.file_rejects(cl))
+    log = parsed_log(spark, folder)
+    return R.drop_rejected_files(log.lines, log.files.where(R.has_bad_lines()))
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,44 +53,70 @@ def silver_with_cycle(spark: SparkSession, folder: str, every_minutes: int = 2,
     is due ``buffer_minutes`` after its minute ends.  The first minute is one
     scalar, fetched with a single aggregate.
     """
-    cl = classified(spark, folder)
-    first = cl.agg(F.min(R.minute_of(F.col("arrival_ts")))).first()[0]
-    accepted = R.drop_rejected_files(cl, R.file_rejects(cl))
+    first = parsed_log(spark, folder).files.agg(F.min(R.file_minute())).first()[0]
     cycle = R.cycle_of_file_minute(R.minute_of(F.col("arrival_ts")), F.lit(first).cast("timestamp"), every_minutes, buffer_minutes)
-    return R.clean_readings(accepted).withColumn("cycle", cycle)
+    return silver(spark, folder).withColumn("cycle", cycle)
 
 
 # --- landing and bronze -------------------------------------------------------
 
-def load_log(spark: SparkSession, folder: str, store: MD.Store, now: datetime | None = None, by_cycle: bool = False) -> int:
-    """Bring a stored medallion up to date with the message log in one run; returns the run id.
+def load_log(
+    spark: SparkSession, folder: str, store: MD.Store, now: datetime | None = None, by_cycle: bool = False, layer: str = "gold", log: ParsedLog | None = None
+) -> int:
+    """Bring a stored medallion up to date with the message log in one run, as far as ``layer``; returns the run id.
 
     Takes the landing files that the store's ledger does not list, among them
     those rejected before, and with ``now`` only files at least two minutes
-    old.  ``by_cycle`` seals gold as two-minute cycles would have.
+    old.  Of the parsed lines only the time that these files span is read.
+    ``by_cycle`` seals gold as two-minute cycles would have.  ``log`` saves
+    looking for new messages again.
     """
-    run_id, lines = store.next_run_id(spark), classified(spark, folder)
-    minute = R.minute_of(F.col("arrival_ts"))
+    run_id, log = store.next_run_id(spark), log or parsed_log(spark, folder)
+    files = log.files.withColumns({"minute": R.file_minute(), "path": F.col("file_name")})
     cycle = None
     if by_cycle:
-        first = F.lit(lines.agg(F.min(minute)).first()[0]).cast("timestamp")
-        cycle = R.cycle_of_file_minute(F.to_timestamp("file_name", R.LANDING_NAME_FORMAT), first, 2, 2)
+        first = F.lit(files.agg(F.min("minute")).first()[0]).cast("timestamp")
+        cycle = R.cycle_of_file_minute(R.file_minute(), first, 2, 2)
     if now is not None:
-        lines = lines.where(minute + F.expr("INTERVAL 3 MINUTES") <= F.lit(now).cast("timestamp"))
-    fresh = R.unprocessed_rows(lines.withColumn("path", F.col("file_name")), store.committed(spark, "bronze_files"))
+        files = files.where(F.col("minute") + F.expr("INTERVAL 3 MINUTES") <= F.lit(now).cast("timestamp"))
+    due = R.unprocessed_rows(files, store.committed(spark, "bronze_files"))
     loaded_at = now or datetime.now(timezone.utc).replace(tzinfo=None)
-    MD.store_bronze(fresh, store, run_id, loaded_at)
-    MD.finish_run(spark, store, run_id, loaded_at, cycle)
+    store.write_run(due.where(R.has_bad_lines()).select("file_name", "lines", *R.REJECT_REASONS), "rejects", run_id)
+    store.write_run(due.where(~R.has_bad_lines()).select("path", F.lit(loaded_at).cast("timestamp").alias("processed_at")), "bronze_files", run_id)
+    taken = store.read(spark, "bronze_files").where(F.col("run_id") == run_id).select(F.col("path").alias("file_name"), "path")
+    begin, end = (F.lit(x).cast("timestamp") for x in taken.agg(F.min(R.file_minute()), F.max(R.file_minute())).first())
+    lines = log.lines.where((F.col("arrival_ts") >= begin) & (F.col("arrival_ts") < end + F.expr("INTERVAL 1 MINUTE")))
+    store.write_run(lines.join(broadcast_if_small(taken), "file_name").select("sensor_id", "timestamp", "value", "file_name", "path"), "bronze", run_id)
+    MD.finish_run(spark, store, run_id, loaded_at, cycle, layer)
     return run_id
 
 
-def _stored_log(spark: SparkSession, folder: str, by_cycle: bool = False) -> MD.Store:
-    """A new stored medallion that holds the whole message log."""
+def _stored_log(spark: SparkSession, folder: str, by_cycle: bool = False, layer: str = "gold") -> MD.Store:
+    """A new stored medallion that holds the whole message log, as far as ``layer``."""
     store = MD.Store(scratch_path(spark, "medallion"))
-    load_log(spark, folder, store, by_cycle=by_cycle)
+    load_log(spark, folder, store, by_cycle=by_cycle, layer=layer)
     return store
 
 
+def sensor_incremental_load(
+    spark: SparkSession, folder: str, start: datetime = datetime(2026, 2, 3), interval: timedelta = timedelta(days=1), store_root: str | None = None
+) -> DataFrame:
+    """Work off the message backlog in scheduled runs against one lasting store, and report on each run.
+
+    Runs take place at ``start`` and every ``interval`` after it, until one
+    finds all landing files due, and then once more; that run loads nothing.
+    A file is due two minutes after its arrival minute ends.
+    """
+    store = MD.Store(store_root or scratch_path(spark, "medallion"))
+    log = parsed_log(spark, folder)
+    newest = log.files.agg(F.max(F.unix_seconds(R.file_minute()))).first()[0]
+    all_due = datetime(1970, 1, 1) + timedelta(seconds=newest or 0, minutes=3)
+    runs = max(0, -((start - all_due) // interval)) + 2
+    for run in range(runs):
+        load_log(spark, folder, store, now=start + run * interval, log=log)
+    return MD.run_report(spark, store)
+
+
 def landing_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files rejected whole by the bronze load, with counts of bad lines by reason, written as a side table."""
     return publish_landing_rejects(spark, folder, scratch_path(spark, "landing-rejects"))
@@ -117,12 +124,12 @@ def landing_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """The stored bronze table: every line of every landing file without a bad line."""
-    return _stored_log(spark, folder).committed(spark, "bronze").select(*R.BRONZE_COLUMNS)
+    return _stored_log(spark, folder, layer="bronze").committed(spark, "bronze").select(*R.BRONZE_COLUMNS)
 
 
 def sensor_silver_refine(spark: SparkSession, folder: str) -> DataFrame:
     """The stored silver table: complete, non-negative, numeric bronze rows without the file name."""
-    return _stored_log(spark, folder).committed(spark, "silver").select(*R.SILVER_COLUMNS)
+    return _stored_log(spark, folder, layer="silver").committed(spark, "silver").select(*R.SILVER_COLUMNS)
 
 
 def sensor_gold_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +212,7 @@ def sensor_latest_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival delay per sensor and event day, to size buffers and watermarks."""
-    return S.arrival_lag(classified(spark, folder))
+    return S.arrival_lag(parsed_log(spark, folder).lines)
 
 
 def sensor_type_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,4 +230,4 @@ def publish_registry(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 def publish_landing_rejects(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the landing files the bronze load rejects, with counts by reason, to a side table; returns it."""
-    return write_table(R.file_rejects(classified(spark, folder)), out)
+    return write_table(parsed_log(spark, folder).files.where(R.has_bad_lines()), out)
