@@ -65,6 +65,9 @@ def test_replay_across_small_buckets_matches_brute_force(spark):
     assert [(r.status, bytes(r.response_body) if r.response_body is not None else None) for r in got] == want
     snap = {r.bucket_key: bytes(r.value) for r in KS.snapshot(df).collect()}
     assert snap == final
+    middle = df.orderBy("seq").limit(150).agg(F.max("seq")).first()[0]
+    earlier = {r.bucket_key: bytes(r.value) for r in KS.snapshot(df, as_of=middle).collect()}
+    assert earlier == _brute_replay(ops[:150])[1]
 
 
 def _members(spark, sets):

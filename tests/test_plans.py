@@ -10,8 +10,9 @@ import pytest
 from wattframe.plans import asset_jobs, flow_jobs, member_jobs, sensor_jobs, store_jobs
 
 JOB_MODULES = (sensor_jobs, flow_jobs, asset_jobs, member_jobs, store_jobs)
-HELPERS = {"messages", "landed", "classified", "bronze", "silver", "registry", "silver_with_cycle", "release",
-           "typed_flows", "daily", "parsed_messages", "assets", "signals", "statuses"}
+HELPERS = {"messages", "bronze", "silver", "registry", "silver_with_cycle", "release",
+           "typed_flows", "daily", "parsed_messages", "assets", "signals", "statuses",
+           "sensor_incremental_load"}  # a series of runs, whose result only counts what they stored
 
 
 def _jobs():

@@ -125,6 +125,11 @@ def test_flow_stream_counts_each_message_once(spark, scratch):
     want = sorted(tuple(r) for r in FL.daily_from_hourly(FL.hourly_sums(valid)).collect())
     assert len(got) == len(want) == 1
     assert got[0][1] == 300 and want[0][1] == 300
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+    # the last micro-batch again, as after a crash before it was committed, and an old message as a new one
+    last = spark.createDataFrame(rows[-20:] + rows[:1], "arrival_ts timestamp, payload binary")
+    assert SF.first_seen(last, 99, f"{table}.ledger").count() == 0
+    assert SF.first_seen(last, 0, f"{table}.ledger").count() == 20
 
 
 def test_request_metrics_stream_matches_batch(spark, scratch):

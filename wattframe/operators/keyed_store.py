@@ -71,13 +71,15 @@ def replay(requests: DataFrame, delete_ok_status: int = 500, seq_bucket: int = D
     return keyed.join(bodies, ["_needs", "_body_key"], "left").drop("_needs", "_body_key")
 
 
-def snapshot(requests: DataFrame) -> DataFrame:
-    """Keys present after the last request, with the bytes and seq of their last PUT.
+def snapshot(requests: DataFrame, as_of: int | None = None) -> DataFrame:
+    """Keys present after the last request, or after request ``as_of``, with the bytes and seq of their last PUT.
 
     One partial-aggregatable ``max_by`` per key, so a hot key costs one
     running maximum per task rather than a sort of all its rows.
     """
     writes = requests.where(F.col("bucket_key").isNotNull() & F.col("method").isin("PUT", "DELETE"))
+    if as_of is not None:
+        writes = writes.where(F.col("seq") <= as_of)
     last = writes.groupBy("bucket_key").agg(
         F.max_by(F.struct("method", F.coalesce(F.col("body"), F.lit(b"").cast("binary")).alias("value"), "seq"), F.col("seq")).alias("w")
     )

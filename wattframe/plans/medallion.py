@@ -162,9 +162,7 @@ def run_increment(spark: SparkSession, landing: str, store_root: str, now: datet
     store = Store(store_root)
     run_id = store.next_run_id(spark) if run_id is None else run_id
     ledger = store.read(spark, "bronze_files", before_run=run_id)
-    due = [r.path for r in L.pending_files(spark, landing, ledger, now, buffer_seconds, glob).collect()]
-    lines = L.read_landing(spark, landing, due)
-    run_lines(spark, lines, store, run_id, now)
+    run_lines(spark, L.read_pending(spark, landing, ledger, now, buffer_seconds, glob), store, run_id, now)
     return run_id
 
 

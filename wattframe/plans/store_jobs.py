@@ -24,9 +24,9 @@ def keyed_store_replay(spark: SparkSession, folder: str) -> DataFrame:
     return KS.replay(_requests(spark, folder)).select("seq", "bucket_key", "method", "status", "response_body")
 
 
-def keyed_store_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys and values left after the last request."""
-    return KS.snapshot(_requests(spark, folder))
+def keyed_store_snapshot(spark: SparkSession, folder: str, as_of: int | None = None) -> DataFrame:
+    """The keys and values left after the last request, or after request ``as_of``."""
+    return KS.snapshot(_requests(spark, folder), as_of)
 
 
 def keyed_store_versions(spark: SparkSession, folder: str) -> DataFrame:
