@@ -177,3 +177,16 @@ def test_texts_in_unlearned_languages_and_scripts_are_rejected(spark, data_dir):
     rejected = docs.where("n_chars > 300").select("lang", language_id.detected(F.col("text"), model)["rejected"].alias("rejected"))
     share = {r["german"]: r["share"] for r in rejected.groupBy((F.col("lang") == "de").alias("german")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
     assert share[True] > 0.8 and share[False] < 0.01
+
+
+def test_every_labelled_language_is_learned(spark):
+    """Made-up languages, each with syllables of its own; the last of them by name or number of texts count like the first."""
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    syllables = {f"l{i:03}": ["".join(rng.choices(letters, k=4)) for _ in range(12)] for i in range(320)}
+    text = lambda lang: " ".join(rng.choices(syllables[lang], k=40))
+    docs = spark.createDataFrame([(40 * i + j, text(lang), lang) for i, lang in enumerate(syllables) for j in range(8)], "doc_id bigint, text string, lang string")
+    model = language_id.train(docs)
+    assert set(model.languages) == set(syllables)
+    found = model.predict(pd.Series([text(lang) for lang in syllables]))
+    assert (found["lang_pred"] == list(syllables)).mean() > 0.95

@@ -23,6 +23,8 @@ SIZE = 2048  # entries that the n-grams are hashed to
 ORDERS = (1, 2, 3)
 STEP = 1 << 20  # characters looked at together
 TRAINING_ROWS = 3000  # for all languages together: 48 MB of vectors on the driver, with excerpts
+LEAST_EACH = 10  # rows of every language, however many there are
+MOST_LANGUAGES = 2000  # for which that is 320 MB
 CLUSTERS = 4
 LENGTHS = 48  # classes of length, by powers of two of n-grams
 LIKE = 30  # texts of like length that a limit is taken from
@@ -123,12 +125,15 @@ def excerpt(text: str) -> str:
 def training_sample(docs: DataFrame, rows: int, key: str, text: str, lang: str) -> list:
     """N-gram counts, those of an excerpt, and language of some ``rows`` labelled documents, about as many of each language.
 
-    Rows are chosen by a hash of their key, so the choice doesn't depend on how the table is stored.
+    There are more if that would be fewer than LEAST_EACH of a language.  Rows are chosen by a hash of their key, so the choice doesn't depend on how the table is stored.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(rows // 10).collect()}
+    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().limit(MOST_LANGUAGES + 1).collect()}
     if not sizes:
         return []
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"documents are labelled with more than {MOST_LANGUAGES} languages")
+    rows = max(rows, LEAST_EACH * len(sizes))
     each = rows / len(sizes)
     chance = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, each / n)])
@@ -144,7 +149,9 @@ def training_sample(docs: DataFrame, rows: int, key: str, text: str, lang: str)
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn from a sample of about ``rows`` labelled rows of ``docs``, which bounds what the driver holds.
+    """Learn every language from a sample of about ``rows`` labelled rows of ``docs``, which bounds what the driver holds.
+
+    With many languages the sample grows to ten rows of each; more than 2,000 languages raise a ValueError.
 
     Rows without a language, text or letter are left out.  From no rows comes a
     model that calls everything ``und`` and rejects only texts without letters.
