@@ -324,8 +324,8 @@ def test_request_metrics_do_not_depend_on_the_order_of_files(spark, scratch, dat
         requests.where(F.pmod(F.hash("seq"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(src)
         if part != 2:
-            SR.stream_request_metrics(stream, table, ckpt, seq_bucket=97, available_now=True).awaitTermination()
-            SR.snapshot_state(spark, table)
+            SR.stream_request_metrics(stream, table, ckpt, seq_bucket=97, available_now=True, snapshot_every=1).awaitTermination()
+            assert os.path.isdir(os.path.join(table, "states"))
 
     def rows(metrics):
         return sorted((r.window_start, r.path, r.method, r.status, r.requests, round(r.duration_sum or 0, 6)) for r in metrics.collect())

@@ -78,11 +78,16 @@ def add_requests(batch: DataFrame, batch_id: int, table: str, every_seconds: int
 
 
 def stream_request_metrics(requests: DataFrame, table: str, checkpoint: str, every_seconds: int = 10, seq_bucket: int = KS.DEFAULT_SEQ_BUCKET,
-                           available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
-    """Keep the duration metrics in ``table`` current from a stream of requests with unique ``seq``."""
+                           available_now: bool = False, interval: str = "10 seconds", snapshot_every: int = 100) -> StreamingQuery:
+    """Keep the duration metrics in ``table`` current from a stream of requests with unique ``seq``.
+
+    Every so many micro-batches the keys' state is stored, so that what a micro-batch reads doesn't grow with the log.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         add_requests(batch, batch_id, table, every_seconds, seq_bucket)
+        if (batch_id + 1) % snapshot_every == 0:
+            snapshot_state(batch.sparkSession, table)
 
     writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
