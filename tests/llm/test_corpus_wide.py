@@ -84,25 +84,41 @@ def test_near_duplicates_equal_brute_force(documents, texts, n, percent, block):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == components_by_hand(texts, n, percent)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 23, 3000])
-def test_language_model_equals_counts_by_hand(documents, texts, block_bytes):
+def automaton_score(own, single, arcs, visits, normal, order, mass):
+    """Read one text's tokens with states, arcs and failure arcs in dictionaries."""
+    state, total = ("start",), 0.0
+    for word in own:
+        chain = [state[i:] for i in range(len(state))]  # the state and those that its failure arcs lead to
+        weight = (single[word] + 0.5) / normal
+        for at in reversed(chain):
+            if arcs[at, word]:
+                weight = (arcs[at, word] + mass * weight) / (visits[at] + mass)
+            else:
+                weight *= mass / (visits[at] + mass)
+        total += math.log10(weight)
+        state = (*state, word)[-(order - 1) :]
+    return total
+
+
+@pytest.mark.parametrize(("block_bytes", "order"), [(1 << 23, 3), (3000, 3), (3000, 2), (1 << 23, 4)])
+def test_language_model_equals_an_automaton_by_hand(documents, texts, block_bytes, order):
     tokens = {i: [*words(t), None] for i, t in texts.items()}
     train = [own for i, own in tokens.items() if i % 4]
-    single = Counter(w for own in train for w in own)
-    pair = Counter(p for own in train for p in zip(["start", *own], own))
-    state = single | {"start": len(train)}
+    single, arcs, visits = Counter(w for own in train for w in own), Counter(), Counter()
+    for own in train:
+        line = ["start", *own]
+        for i in range(1, len(line)):
+            for n in range(1, min(order - 1, i) + 1):
+                arcs[tuple(line[i - n : i]), line[i]] += 1
+                visits[tuple(line[i - n : i])] += 1
     total, normal = single.total(), single.total() + 0.5 * (len(single) + 1)
-    rows = lm_scoring.score_texts(documents, documents["doc_id"] % 4 != 0, block_bytes=block_bytes).collect()
+    rows = lm_scoring.score_texts(documents, documents["doc_id"] % 4 != 0, order=order, mass=7.0, block_bytes=block_bytes).collect()
     assert len(rows) == len(texts)
     for r in rows:
         own = tokens[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(single[w] > 0 for w in own), total)
-        base = [(single[w] + 0.5) / normal for w in own]
-        assert r["base_score"] == pytest.approx(sum(map(math.log10, base)))
-        model = [
-            0.9 * p + 0.1 * pair[u, w] / state[u] if state.get(u) else p for p, u, w in zip(base, ["start", *own], own)
-        ]
-        assert r["score"] == pytest.approx(sum(map(math.log10, model)))
+        assert r["base_score"] == pytest.approx(sum(math.log10((single[w] + 0.5) / normal) for w in own))
+        assert r["score"] == pytest.approx(automaton_score(own, single, arcs, visits, normal, order, 7.0))
 
 
 def test_empty_table(spark):

@@ -1,11 +1,16 @@
 """Score texts with a word n-gram model held as a weighted backoff automaton.
 
-A state is the word just read.  It has an arc for every word that followed it
-in training, weighted with the smoothed probability of the pair, and a failure
-arc that passes on to the state without context, whose arcs weigh single words.
-A text is read once from left to right, adding up the weights of the arcs it
-takes.  No machine holds the whole automaton: each block of documents gets the
-states and arcs that its own texts can reach.
+A state is the longest run of words just read, up to ``ORDER`` - 1 of them, that
+occurs in training.  It has an arc for every word that followed it there, and a
+failure arc to the state that forgets the earliest word:
+
+    arc      (n + MASS * p) / (N + MASS)     the word came n times in N visits; p is its probability one state down
+    failure  MASS / (N + MASS)               and then the arc for the word one state down
+
+So a state is trusted more the more often training visited it, and its
+probabilities add up to one.  A text is read once from left to right, adding up
+the weights of the arcs it takes.  No machine holds the whole automaton: each
+block of documents gets the states and arcs that its own texts can reach.
 """
 
 from __future__ import annotations
@@ -21,7 +26,8 @@ from wattframe.llm.blocks import BLOCK_BYTES, answered, corpus_totals, in_blocks
 from wattframe.llm.byte_hashes import joined_hashes, pieces, texts_of, word_hashes
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)  # the state before a text; the token after it
-PAIR_WEIGHT = 0.1  # of what followed a word, against single words
+ORDER = 3  # words of the longest n-grams
+MASS = 50.0  # visits that training must pay a state before it counts as much as the state below
 
 
 def text_tokens(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,11 +42,20 @@ def text_tokens(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     return np.concatenate(tokens), np.concatenate(counts)
 
 
-def states(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The state in which each token is read."""
-    before = np.roll(tokens, 1)
-    before[np.cumsum(counts) - counts] = START
-    return before
+def n_grams(tokens: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of 1 to ``order`` tokens (a row a length) that end at each place, and the places' numbers in their texts.
+
+    Place 0 is the start, which stands before every text.  Runs that would begin before it are 0.
+    """
+    begins = np.cumsum(counts) - counts
+    line = np.insert(tokens, begins, START)
+    place = np.arange(len(line)) - np.repeat(begins + np.arange(len(counts)), counts + 1)
+    runs = np.zeros((order, len(line)), np.uint64)
+    runs[0] = line
+    for n in range(1, order):
+        runs[n, 1:] = joined_hashes(runs[n - 1, :-1], line[1:])
+        runs[n, place < n] = 0
+    return runs, place
 
 
 def vocabulary(texts: DataFrame) -> tuple[int, int]:
@@ -56,15 +71,16 @@ def vocabulary(texts: DataFrame) -> tuple[int, int]:
     return total or 0, distinct
 
 
-def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str = "text", order: int = ORDER, mass: float = MASS,
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For every row of ``docs``: ``key``, n_tokens, n_known, train_tokens, base_score and score.
 
     ``trains`` says which rows the model learns from.  Tokens are what stands
     between ASCII white space, with A-Z lowered, and an end after every text,
     so null and empty texts have one.  ``base_score`` is the log10 probability
     by single words, each counted half a time more than it occurs, and one
-    unknown word; ``score`` is that of the automaton.  Without training rows
-    every word is unknown.
+    unknown word; ``score`` is that of the automaton with n-grams of up to
+    ``order`` words.  Without training rows every word is unknown.
     """
     texts = docs.where(trains).select(F.coalesce(F.col(text), F.lit("")).alias("body"))
     total, distinct = vocabulary(texts)
@@ -73,31 +89,29 @@ def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str
 
     def counted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, counts = text_tokens(rows["body"])
-        learned = np.repeat(rows["trains"].to_numpy(), counts)
-        # a start counts as often as texts do
-        starts = np.full(len(counts), START)
-        keys, at = np.unique(np.concatenate([tokens, joined_hashes(states(tokens, counts), tokens), starts]), return_inverse=True)
-        return keys, np.bincount(at, np.concatenate([learned, learned, rows["trains"].to_numpy()]))
+        runs, _ = n_grams(tokens, counts, order)
+        learned = np.repeat(rows["trains"].to_numpy(), counts + 1)
+        keys, at = np.unique(runs, return_inverse=True)
+        return keys, np.bincount(at.ravel(), ((runs != 0) & learned).ravel(), len(keys))
 
     def read(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, counts = text_tokens(rows["body"])
-        begins = np.cumsum(counts) - counts
-        _, at = np.unique(np.concatenate([tokens, joined_hashes(states(tokens, counts), tokens), [START]]), return_inverse=True)
-        totals = answered(answers)[at]
-        single, pair = totals[: len(tokens)], totals[len(tokens) : -1]
-        state = np.roll(single, 1)
-        state[begins] = totals[-1]
+        runs, place = n_grams(tokens, counts, order)
+        seen = answered(answers)[np.unique(runs, return_inverse=True)[1].reshape(runs.shape)]
+        inside, begins = place > 0, np.cumsum(counts) - counts
+        single = seen[0, inside]
         base = (single + 0.5) / normal
-        # the failure arc costs what the state keeps for pairs; a state never seen in training has no other arc
-        weight = np.where(state > 0, PAIR_WEIGHT, 0.0)
-        arcs = np.log10((1 - weight) * base + weight * pair / np.maximum(state, 1))
+        weight = base
+        for n in range(1, order):
+            visits = np.roll(seen[n - 1], 1)[inside]  # of the state that the word is read in
+            weight = (seen[n, inside] + mass * weight) / (visits + mass)  # a word without an arc takes the failure arc
         return pa.table({
             "doc": rows["doc"],
             "n_tokens": counts,
             "n_known": np.add.reduceat((single > 0).astype(np.int64), begins),
             "train_tokens": np.full(len(counts), total, np.int64),
             "base_score": np.add.reduceat(np.log10(base), begins),
-            "score": np.add.reduceat(arcs, begins),
+            "score": np.add.reduceat(np.log10(weight), begins),
         })
 
     kind = blocks.schema["doc"].dataType.simpleString()
