@@ -145,9 +145,14 @@ def test_base64_secrets_are_found_whole_but_not_urls_and_paths(spark):
     keys = ["q7Rt/Lw2+Xz9Kd4/mN8vB3/cH6jP1+sF5gT0/yU2e", "aB3dE6gH9jK2mN5pQ8sT1vW4/yZ7bC0+eF", "x" * 70 + "A1" * 3]
     texts = [f"aws_secret_access_key = {keys[0]}\n", f"key: {keys[1]}== end", f"see {keys[2]}."]
     others = ["https://example.com/Watch/x7Rt2Lw9/Kd4mN8vB3c/Index", "in src/main/java/MyProject/ClassName2 and", "/home/User/Documents/Reports/2024/Summary"]
+    # a long path hides what stands in it but not what follows its query
+    far = "https://é👍.example.com/" + "some/Path/" * 100
+    keys += ["pL4/sW9+Qe2Nx7/uJ5hB3/vC8kT1+rM6aZ0/yD2f", "tY5/bV8+Gq3Hm1/wK6nR4/xS9jF2+pC7dL0/zU3g", "kN2/rX7+Ws5Bt9/eM3vQ8/yH1cJ6+fP4gD0/uZ7a"]
+    texts.append(f"{far}?key={keys[3]} and http://x/y {keys[4]}")
+    others.append(far + keys[5])
     docs = spark.createDataFrame([(i, t, f"o{i}") for i, t in enumerate(texts + others)], "doc_id int, text string, source string")
     found = {(r["doc_id"], r["kind"], (texts + others)[r["doc_id"]][r["start"] : r["end"]]) for r in secret_scan.scan_secrets(docs).collect()}
-    assert found == {(0, "opaque", keys[0]), (1, "opaque", keys[1] + "=="), (2, "opaque", keys[2])}
+    assert found == {(0, "opaque", keys[0]), (1, "opaque", keys[1] + "=="), (2, "opaque", keys[2]), (3, "opaque", keys[3]), (3, "opaque", keys[4])}
 
 
 def test_languages_of_held_out_documents(spark, data_dir):

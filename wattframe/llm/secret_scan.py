@@ -23,14 +23,16 @@ BASE_KINDS = [
 ]
 #: Long strings of mixed letters and digits are secrets only if they belong to one owner.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{24,}", 0, 24)
-#: The same with the + / = of base64, but not in a URL before its query.  The secret is what stands before the padding.
+#: The same with the + / = of base64, where URLs are blanked out.  The secret is what stands before the padding.
 ENCODED = (
     "opaque",
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])(?=[A-Za-z0-9_-]*+[+/=])"
-    r"(?<!:(?=//))(?<!://[^\s\"'<>?#=]{0,300})([A-Za-z0-9+/_-]{24,})(?:={1,2}(?![A-Za-z0-9+/_=-]))?",
+    r"([A-Za-z0-9+/_-]{24,})(?:={1,2}(?![A-Za-z0-9+/_=-]))?",
     1,
     24,
 )
+#: Every character of a URL, from the second slash after its scheme up to its query.
+URL_CHARACTER = r"(?<=:/)/|\G(?!\A)[^\s\"'<>?#=]"
 #: Where letter case or digits set in.  Random strings have such a place every two or three characters, file paths hardly one a word.
 BREAK, BREAK_EVERY = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])", 6
 KINDS = [*BASE_KINDS, OPAQUE, ENCODED]
@@ -57,7 +59,10 @@ def find_spans(docs: DataFrame, key: str, text: str, repository: str, owner: str
         F.col(key).alias("doc"), F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"), F.col(text).alias("body")
     )
     any_kind = reduce(Column.__or__, [body.rlike(pattern) for _, pattern, _, _ in KINDS])
-    found = rows.where(any_kind).withColumn("copy", F.xxhash64("body")).withColumn("found", F.concat(*[F.when(body.rlike(KINDS[i][1]), matches(body, i)).otherwise(F.array()) for i in range(len(KINDS))]))
+    without_urls = F.when(body.contains("://") & body.rlike(ENCODED[1]), F.regexp_replace(body, URL_CHARACTER, " ")).otherwise(body)
+    searched = rows.where(any_kind).withColumns({"copy": F.xxhash64("body"), "without_urls": without_urls})
+    texts = [F.col("without_urls") if kind is ENCODED else body for kind in KINDS]
+    found = searched.withColumn("found", F.concat(*[F.when(text.rlike(kind[1]), matches(text, i)).otherwise(F.array()) for i, (kind, text) in enumerate(zip(KINDS, texts))]))
     each = found.select("doc", "repository", "owner", "copy", F.posexplode("found").alias("n", "m")).select("doc", "repository", "owner", "copy", "n", "m.*")
     so_far = Window.partitionBy("doc", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("before") + F.col("length")).over(so_far)
