@@ -7,11 +7,11 @@ from datetime import timedelta
 
 import pytest
 
-from wattframe.plans import asset_jobs, flow_jobs, member_jobs, sensor_jobs, store_jobs
+from wattframe.plans import asset_jobs, flow_jobs, member_jobs, sensor_jobs, series_jobs, store_jobs
 
-JOB_MODULES = (sensor_jobs, flow_jobs, asset_jobs, member_jobs, store_jobs)
-HELPERS = {"messages", "bronze", "silver", "registry", "silver_with_cycle", "release",
-           "typed_flows", "daily", "parsed_messages", "assets", "signals", "statuses",
+JOB_MODULES = (sensor_jobs, flow_jobs, asset_jobs, member_jobs, store_jobs, series_jobs)
+HELPERS = {"messages", "bronze", "silver", "registry", "silver_with_cycle", "release", "recover_rejects",
+           "typed_flows", "daily", "parsed_messages", "assets", "signals", "statuses", "series_units",
            "sensor_incremental_load"}  # a series of runs, whose result only counts what they stored
 
 

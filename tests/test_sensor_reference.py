@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from tests.sensor_reference import pipeline, strict_json
+from tests.sensor_reference import classify, pipeline, strict_json
+from wattframe.plans import medallion as MD
 from wattframe.plans import sensor_jobs as J
 from wattframe.plans import stream_jobs
 
@@ -65,3 +66,28 @@ def test_gold_and_sealed(spark, case):
     late = {(r.sensor_id, r.minute_window): r.missed for r in J.sensor_late_rows(spark, folder).collect()}
     want_late = {k: ref["gold"][k][1] - ref["sealed"][k][1] for k in ref["gold"] if ref["gold"][k][1] > ref["sealed"][k][1]}
     assert late == want_late
+
+
+def test_recovery_of_rejected_files(spark, case, scratch):
+    folder, ref = case
+    lines = [(name, *classify(doc)) for _, name, doc in ref["lines"] if name in ref["rejects"]]
+    want = {}
+    for name, reason, sensor, ts, value in lines:
+        if reason is None and None not in (sensor, ts, value) and value >= 0:
+            want.setdefault((sensor, ts.replace(second=0, microsecond=0)), []).append(value)
+    store = MD.Store(scratch)
+    J.load_log(spark, folder, store)
+    before = {(r.sensor_id, r.minute_window): r.avg_temperature for r in MD.gold_table(spark, store.root).collect()}
+    run = J.recover_rejects(spark, folder, store)
+    rows = {(r.sensor_id, r.minute_window): r for r in MD.recovered_minutes(spark, store, run).collect()}
+    assert rows.keys() == want.keys()
+    for key, values in want.items():
+        assert (rows[key].recovered, rows[key].in_gold) == (len(values), key in ref["gold"])
+        assert _close(rows[key].recovered_avg, math.fsum(values) / len(values))
+    gold = {(r.sensor_id, r.minute_window): r.avg_temperature for r in MD.gold_table(spark, store.root).collect()}
+    assert gold == before | {k: r.recovered_avg for k, r in rows.items() if not r.in_gold}
+    assert store.committed(spark, "silver").count() == len(ref["silver"]) + sum(map(len, want.values()))
+    aside = sorted((r.file_name, r.reason) for r in store.committed(spark, "quarantine").collect())
+    assert aside == sorted((name, reason) for name, reason, *_ in lines if reason)
+    again = J.recover_rejects(spark, folder, store)
+    assert all(store.read(spark, t).where(f"run_id = {again}").isEmpty() for t in ("bronze", "silver", "gold", "quarantine", "bronze_files"))

@@ -9,7 +9,9 @@ with every zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattframe.functions import json_values as J
@@ -20,6 +22,10 @@ LANGUAGES = ("de", "fr", "it", "en")
 # ISO-8601 duration PnDTnHnMnS with every part optional (days, hours, minutes, seconds).
 ISO_DURATION = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$"
 
+EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
+CELL_LEVELS = 8  # every level quarters the edges of the cells; those of the last are about 200 m long
+
 
 def asset_points(assets: DataFrame) -> DataFrame:
     """Distinct (asset_id, latitude, longitude) with all three present."""
@@ -145,3 +151,64 @@ def flatten_zone_results(responses: DataFrame, lang: str = "en") -> tuple[DataFr
         iso_duration(J.json_text(r, f"{a}.auth_intervalbefore[0]")).alias("notice"),
     )
     return out, quarantine
+
+
+def on_sphere(places: DataFrame) -> DataFrame:
+    """Add the point ``x, y, z`` of the unit sphere at ``lat`` and ``lng``; rows off the globe or without a place are dropped.
+
+    The two names of the date line, and all those of a pole, give one point.
+    """
+    lat, lng = F.col("lat"), F.col("lng")
+    valid = places.where(lat.between(-90, 90) & lng.between(-180, 180))
+    phi = F.radians(lat)
+    turn = F.radians(F.when(F.abs(lat) == 90, 0.0).when(lng == -180, 180.0).otherwise(lng))
+    flat = F.when(F.abs(lat) == 90, 0.0).otherwise(F.cos(phi))
+    return valid.withColumns({"x": flat * F.cos(turn), "y": flat * F.sin(turn), "z": F.sin(phi)})
+
+
+def _cell(level: int | Column) -> Column:
+    """The cell of a point at ``level``: a number made of its places along the axes."""
+    parts = F.pow(F.lit(4.0), F.lit(level) if isinstance(level, int) else level)
+    x, y, z = (F.least(F.floor((F.col(a) + 1) / 2 * parts), parts.cast("bigint") - 1) for a in AXES)
+    return F.shiftleft(x, 40) + F.shiftleft(y, 20) + z
+
+
+def cell_tree(points: DataFrame) -> DataFrame:
+    """Cells of all levels that hold a point: ``level, parent, cell``, one of their points, and the box around all of them."""
+    each = points.select(*AXES, F.explode(F.sequence(F.lit(2), F.lit(CELL_LEVELS))).alias("level"))
+    box = [f(a).alias(f"{name}_{a}") for name, f in (("low", F.min), ("high", F.max)) for a in AXES]
+    keyed = each.withColumns({"parent": _cell(F.col("level") - 1), "cell": _cell(F.col("level"))})
+    return keyed.groupBy("level", "parent", "cell").agg(F.min(F.struct(*AXES)).alias("one"), *box)
+
+
+def _length(part: Callable[[str], Column]) -> Column:
+    return F.sqrt(sum((part(a) * part(a) for a in AXES[1:]), part(AXES[0]) * part(AXES[0])))
+
+
+def nearest_places(places: DataFrame, targets: DataFrame, tree: DataFrame) -> DataFrame:
+    """For every distinct ``lat, lng`` of ``places`` the nearest target, however far: ``lat, lng, target, distance_km``.
+
+    ``targets`` has ``target, x, y, z``; of several at one point the smallest
+    counts.  ``tree`` is their ``cell_tree``.  Each place goes down the tree
+    and keeps only those cells that could hold something nearer than the
+    nearest point known so far: a few of each level, so places and targets
+    are never all paired.
+    """
+    spots = on_sphere(places.select("lat", "lng").distinct())
+    # the 4 x 4 x 4 cells of the first level
+    top = [(x << 40) + (y << 20) + z for x in range(4) for y in range(4) for z in range(4)]
+    kept = spots.select("lat", "lng", *AXES, F.explode(F.lit(top)).alias("parent"))
+    best = F.min("most").over(Window.partitionBy("lat", "lng"))
+    for level in range(2, CELL_LEVELS + 1):
+        cells = broadcast_if_small(tree.where(F.col("level") == level).drop("level"))
+        met = kept.join(cells, "parent").withColumns({
+            "most": _length(lambda a: F.col(a) - F.col(f"one.{a}")),
+            "least": _length(lambda a: F.greatest(F.lit(0.0), F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"))),
+        })
+        near = met.withColumn("best", best).where(F.col("least") <= F.col("best") + 1e-12)
+        kept = near.select("lat", "lng", *AXES, F.col("cell").alias("parent"))
+    ends = targets.groupBy(*[F.col(a).alias(f"to_{a}") for a in AXES], _cell(CELL_LEVELS).alias("parent")).agg(F.min("target").alias("target"))
+    apart, together = (_length(lambda a, sign=sign: F.col(a) + sign * F.col(f"to_{a}")) for sign in (-1, 1))
+    angle = 2 * F.atan2(apart, together)  # exact for near and for opposite points alike
+    pairs = kept.join(broadcast_if_small(ends), "parent").select("lat", "lng", F.struct((angle * EARTH_RADIUS_KM).alias("km"), "target").alias("end"))
+    return pairs.groupBy("lat", "lng").agg(F.min("end").alias("end")).select("lat", "lng", "end.target", F.col("end.km").alias("distance_km"))

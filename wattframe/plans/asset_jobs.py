@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattframe.operators import geo as G
 from wattframe.operators import grid_model as M
+from wattframe.operators.sensors import read_sensor_registry
 from wattframe.session import ensure_utc, scratch_path
 from wattframe.sources.tables import read_table, write_table
 
@@ -104,6 +105,17 @@ def asset_flight_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sensor_asset_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registered sensor with its nearest asset and the distance, written as a table."""
+    out = scratch_path(spark, "sensor-asset-links")
+    sensors = read_sensor_registry(_raw(spark, folder, "sensor_registry")).select("sensor_id", "lat", "lng")
+    points = G.asset_points(assets(spark, folder)).select(F.col("asset_id").alias("target"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+    targets = write_table(G.on_sphere(points), f"{out}/assets")
+    nearest = G.nearest_places(sensors, targets, write_table(G.cell_tree(targets), f"{out}/cells"))
+    links = sensors.join(nearest, ["lat", "lng"], "left").select("sensor_id", F.col("target").alias("asset_id"), "distance_km")
+    return write_table(links, f"{out}/links")
+
+
 def zone_results_flatten(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
     """One row per zone in stored lookup responses, with text in ``lang``; bodies without zones go to a quarantine table."""
     return publish_zone_results(spark, folder, scratch_path(spark, "zone-results"), lang)

@@ -6,6 +6,7 @@ partitions.
     bronze/         sensor_id, timestamp, value, file_name, path
     bronze_files/   path, processed_at           (file ledger of bronze)
     rejects/        file_name, lines, not_object, bad_dt, bad_value
+    quarantine/     file_name, reason, line      (bad lines of recovered files)
     silver/         sensor_id, timestamp, value, event_date=...
     silver_files/   path, processed_at           (file ledger of silver)
     gold/           sensor_id, minute_window, avg_temperature, records_per_minute, event_date=...
@@ -36,6 +37,7 @@ SCHEMAS = {
     "bronze": "sensor_id string, timestamp timestamp, value double, file_name string, path string, run_id int",
     "bronze_files": "path string, processed_at timestamp, run_id int",
     "rejects": "file_name string, lines bigint, not_object bigint, bad_dt bigint, bad_value bigint, run_id int",
+    "quarantine": "file_name string, reason string, line string, run_id int",
     "silver": "sensor_id string, timestamp timestamp, value double, run_id int, event_date date",
     "silver_files": "path string, processed_at timestamp, run_id int",
     "gold": "sensor_id string, minute_window timestamp, avg_temperature double, records_per_minute int, run_id int, event_date date",
@@ -185,6 +187,16 @@ def finish_run(spark: SparkSession, store: Store, run_id: int, now: datetime, cy
     store.write_run(marker, "runs", run_id)
 
 
+def recovered_minutes(spark: SparkSession, store: Store, run_id: int) -> DataFrame:
+    """Per sensor and minute the readings that run ``run_id`` added to silver, and whether gold had that minute before."""
+    readings = R.resample_mean(store.read(spark, "silver").where(F.col("run_id") == run_id), "recovered_avg")
+    filled = store.read(spark, "gold").where(F.col("run_id") == run_id).select("sensor_id", "minute_window", F.lit(False).alias("had_row"))
+    return readings.join(filled, ["sensor_id", "minute_window"], "left").select(
+        "sensor_id", "minute_window", F.col("records_per_minute").cast("bigint").alias("recovered"), "recovered_avg",
+        F.coalesce("had_row", F.lit(True)).alias("in_gold"),
+    )
+
+
 def run_report(spark: SparkSession, store: Store) -> DataFrame:
     """What each finished run found due, loaded, rejected, added and sealed; a run that loaded nothing has its row too."""
     count = F.count(F.lit(1))

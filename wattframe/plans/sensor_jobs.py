@@ -117,6 +117,35 @@ def sensor_incremental_load(
     return MD.run_report(spark, store)
 
 
+def recover_rejects(spark: SparkSession, folder: str, store: MD.Store, now: datetime | None = None) -> int:
+    """Load the good lines of the landing files that ``store`` has rejected so far; returns the run id.
+
+    Bad lines are set aside in the store's quarantine, with their file and
+    reason.  The files enter the ledger, so they are not loaded again, and gold
+    gains rows only for minutes that it lacks.
+    """
+    run_id, log = store.next_run_id(spark), parsed_log(spark, folder)
+    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    rejected = store.committed(spark, "rejects").select(F.col("file_name").alias("path")).distinct()
+    due = R.unprocessed_rows(rejected, store.committed(spark, "bronze_files"))
+    store.write_run(due.withColumn("processed_at", F.lit(now).cast("timestamp")), "bronze_files", run_id)
+    taken = store.read(spark, "bronze_files").where(F.col("run_id") == run_id).select(F.col("path").alias("file_name"), "path")
+    files = broadcast_if_small(taken)
+    # the parsed log does not keep the text of the lines
+    texts = R.landed_docs(messages(spark, folder)).join(files, "file_name", "left_semi").withColumn("line", F.to_json("doc"))
+    store.write_run(R.classify_lines(texts).where("reason is not null").select("file_name", "reason", "line"), "quarantine", run_id)
+    good = log.lines.where(F.col("reason").isNull()).join(files, "file_name")
+    store.write_run(good.select("sensor_id", "timestamp", "value", "file_name", "path"), "bronze", run_id)
+    MD.finish_run(spark, store, run_id, now)
+    return run_id
+
+
+def sensor_reject_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover the readings lost with rejected landing files: how many per sensor and minute, and whether gold had that minute."""
+    store = _stored_log(spark, folder)
+    return MD.recovered_minutes(spark, store, recover_rejects(spark, folder, store))
+
+
 def landing_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files rejected whole by the bronze load, with counts of bad lines by reason, written as a side table."""
     return publish_landing_rejects(spark, folder, scratch_path(spark, "landing-rejects"))
