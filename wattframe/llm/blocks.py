@@ -32,12 +32,14 @@ def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYT
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with their lowest bytes side by side and so on; sorted or small ones then compress well."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit numbers, compressed with their lowest bytes side by side and so on; before that comes the size of these."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -49,18 +51,19 @@ def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
 def questions(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
     """A row a bucket with the block's sorted distinct keys that belong there and its own counts of them."""
     edges = bucket_edges(keys, buckets)
+    steps = lambda own: np.diff(own, prepend=np.uint64(0))  # smaller than the keys, so they compress better
     own = [b for b in range(buckets) if edges[b] < edges[b + 1]]
     return pa.table({
         "bucket": pa.array(own, pa.int32()),
         "block": pa.array([block] * len(own), pa.int32()),
-        "keys": pa.array([packed(keys[edges[b] : edges[b + 1]]) for b in own], pa.binary()),
+        "keys": pa.array([packed(steps(keys[edges[b] : edges[b + 1]])) for b in own], pa.binary()),
         "counts": pa.array([packed(counts[edges[b] : edges[b + 1]]) for b in own], pa.binary()),
     })
 
 
 def add_up(rows: pa.Table) -> pa.Table:
     """The totals over all blocks of one bucket's keys, for each block in the order in which it asked."""
-    keys = [unpacked(k) for k in rows["keys"].to_pylist()]
+    keys = [np.cumsum(unpacked(k), dtype=np.uint64) for k in rows["keys"].to_pylist()]
     _, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, np.concatenate([unpacked(c) for c in rows["counts"].to_pylist()])).astype(np.int64)
     parts = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])

@@ -27,6 +27,7 @@ from wattframe.llm.byte_hashes import joined_hashes, pieces, texts_of, word_hash
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)  # the state before a text; the token after it
 ORDER = 3  # words of the longest n-grams
+SPARE_BITS = 16  # by which the hash of an n-gram exceeds their number: one in 65,000 is taken for another
 MASS = 50.0  # visits that training must pay a state before it counts as much as the state below
 
 
@@ -42,10 +43,11 @@ def text_tokens(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     return np.concatenate(tokens), np.concatenate(counts)
 
 
-def n_grams(tokens: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def n_grams(tokens: np.ndarray, counts: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of 1 to ``order`` tokens (a row a length) that end at each place, and the places' numbers in their texts.
 
     Place 0 is the start, which stands before every text.  Runs that would begin before it are 0.
+    Of the hashes of two and more tokens only the first ``bits`` are kept, since those make up most of what is sent.
     """
     begins = np.cumsum(counts) - counts
     line = np.insert(tokens, begins, START)
@@ -55,6 +57,7 @@ def n_grams(tokens: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndar
     for n in range(1, order):
         runs[n, 1:] = joined_hashes(runs[n - 1, :-1], line[1:])
         runs[n, place < n] = 0
+    runs[1:] &= np.uint64((1 << 64) - (1 << (64 - bits)))
     return runs, place
 
 
@@ -86,17 +89,18 @@ def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str
     total, distinct = vocabulary(texts)
     blocks, number = in_blocks(docs, key, text, block_bytes, trains=F.coalesce(trains, F.lit(False)))
     normal = total + 0.5 * (distinct + 1)
+    bits = min(64, (order * total).bit_length() + SPARE_BITS)
 
     def counted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, counts = text_tokens(rows["body"])
-        runs, _ = n_grams(tokens, counts, order)
+        runs, _ = n_grams(tokens, counts, order, bits)
         learned = np.repeat(rows["trains"].to_numpy(), counts + 1)
         keys, at = np.unique(runs, return_inverse=True)
         return keys, np.bincount(at.ravel(), ((runs != 0) & learned).ravel(), len(keys))
 
     def read(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, counts = text_tokens(rows["body"])
-        runs, place = n_grams(tokens, counts, order)
+        runs, place = n_grams(tokens, counts, order, bits)
         seen = answered(answers)[np.unique(runs, return_inverse=True)[1].reshape(runs.shape)]
         inside, begins = place > 0, np.cumsum(counts) - counts
         single = seen[0, inside]
