@@ -386,3 +386,20 @@ def test_landing_account_names_every_message(spark, scratch):
         SS.stream_receipts(stream, receipts, os.path.join(scratch, "b"), available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in SS.landing_account(L.read_landing(spark, landing), receipts).collect())
     assert got == [(T0, "msgs_20260202_1000.json", 8, 0, 8, 3), (T0 + timedelta(minutes=1), None, 1, 1, 0, 0)]
+
+
+def _parses_after_dealing(plan):
+    """Whether a plan, printed from its last step to its first, parses JSON only after it deals rows by ranges."""
+    last, dealt, first = plan.lower().partition("repartitionbyexpression")
+    return bool(dealt) and "variant_get" in last and "variant_get" not in first
+
+
+def test_landing_stream_parses_each_message_once(spark, scratch):
+    """Spark reads what it deals by ranges twice, so messages are dealt before they are parsed."""
+    src = os.path.join(scratch, "src")
+    spark.createDataFrame(_messages(20), MSG_SCHEMA).coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(MSG_SCHEMA).parquet(src)
+    query = SS.stream_landing(stream, os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt"), available_now=True)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(True)
+    assert _parses_after_dealing(plan[plan.index("== Optimized Logical Plan =="):plan.index("== Physical Plan ==")])
