@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattframe.operators import readings as R
 from wattframe.plans import medallion as M
+from wattframe.plans import stream_jobs
 from wattframe.sources import export as X
 from wattframe.sources import landing as L
 from wattframe.streaming import flows as SF
@@ -403,3 +404,16 @@ def test_landing_stream_parses_each_message_once(spark, scratch):
     query.awaitTermination()
     plan = query._jsq.explainInternal(True)
     assert _parses_after_dealing(plan[plan.index("== Optimized Logical Plan =="):plan.index("== Physical Plan ==")])
+
+
+def test_medallion_stream_parses_each_message_once_to_land_it(spark, data_dir, monkeypatch):
+    plans, write = [], L.write_bundles
+
+    def watched(lines, *args):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        write(lines, *args)
+
+    monkeypatch.setattr(L, "write_bundles", watched)
+    gold = stream_jobs.sensor_medallion_stream(spark, os.path.join(data_dir, "odd"), files=4, files_per_batch=4)
+    assert gold.count() > 0
+    assert [_parses_after_dealing(p) for p in plans] == [True]
